@@ -71,3 +71,42 @@ def account_anomaly_scores(transactions: DataFrame, recent_days: int = 7,
                          "score", (F.col("score") > F.lit(threshold)).alias("anomalous"))
 
 
+
+
+def issue_close_classifier(issues: DataFrame, holdout_share: float = 0.2, seed: int = 7) -> DataFrame:
+    """Predict from an issue's first title and pull-request flag whether it is
+    closed by the end of the period.
+
+    Features: hashed title words (TF-IDF) and the pull-request flag; model:
+    logistic regression (MLlib). Issues are split into training and held-out sets
+    by a hash of their key, so the split is stable across runs. Output: one row per
+    issue with the label, the split, the predicted probability and class.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VectorAssembler
+
+    key = ["owner", "repository", "number"]
+    ok = issues.filter(F.col("error").isNull())
+    order = F.struct("updated_at", "page_id", "position")
+    per_issue = (ok.groupBy(*key)
+                 .agg(F.min_by(F.struct("title", "pr_url"), order).alias("_first"),
+                      F.max_by("state", order).alias("_state"))
+                 .select(*key, F.col("_first.title").alias("title"),
+                         F.col("_first.pr_url").isNotNull().cast("double").alias("is_pull_request"),
+                         (F.col("_state") == "closed").cast("double").alias("label")))
+    bucket = F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1000)) / F.lit(1000.0)
+    data = per_issue.withColumn("split", F.when(bucket < holdout_share, "test").otherwise("train"))
+    pipeline = Pipeline(stages=[
+        RegexTokenizer(inputCol="title", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 14),
+        IDF(inputCol="_tf", outputCol="_tfidf"),
+        VectorAssembler(inputCols=["_tfidf", "is_pull_request"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+    ])
+    model = pipeline.fit(data.filter(F.col("split") == "train"))
+    scored = model.transform(data)
+    from pyspark.ml.functions import vector_to_array
+    return scored.select(*key, "is_pull_request", "label", "split",
+                         vector_to_array("probability")[1].alias("probability_closed"),
+                         F.col("prediction").alias("predicted_closed"))

@@ -16,6 +16,7 @@ from logtide.functions import (
     json_is_object,
     parse_z_instant,
 )
+from logtide.operators.common import evaluate_once
 from logtide.sources.records import distinct_records
 
 # Reject reasons, in the order they are tested.
@@ -33,7 +34,8 @@ def decode_transactions(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     src = distinct_records(records) if dedupe else records
     text = F.col("value").cast("string")
-    fields = F.from_json(text, "amount STRING, time STRING")
+    src = evaluate_once(src, {"_fields": F.from_json(text, "amount STRING, time STRING")})
+    fields = F.col("_fields")
     staged = src.select(
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("key"),
