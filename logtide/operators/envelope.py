@@ -44,9 +44,9 @@ def value_schema(name: str = "IssueValue", version: int = 2, user_name: str = "U
         _field("number", "int32"), _field("state", "string"), user, pr]}
 
 
-def issue_records(issues: DataFrame) -> DataFrame:
+def issue_records(issues: DataFrame, keep=()) -> DataFrame:
     """Accepted typed issues as records: ``key`` and ``value`` structs and
-    ``timestamp`` = ``updated_at``."""
+    ``timestamp`` = ``updated_at`` (plus the ``keep`` columns)."""
     pr = F.when(F.col("pr_url").isNotNull(),
                 F.struct(F.col("pr_url").alias("url"), F.col("pr_html_url").alias("html_url")))
     return issues.select(
@@ -55,7 +55,7 @@ def issue_records(issues: DataFrame) -> DataFrame:
                  F.struct(F.col("user_url").alias("url"), F.col("user_id").alias("id"),
                           F.col("user_login").alias("login")).alias("user"),
                  pr.alias("pull_request")).alias("value"),
-        F.col("updated_at").alias("timestamp"))
+        F.col("updated_at").alias("timestamp"), *keep)
 
 
 def _envelope(schema: dict, payload) -> F.Column:
@@ -63,7 +63,8 @@ def _envelope(schema: dict, payload) -> F.Column:
                     payload, F.lit("}"))
 
 
-def export_enveloped(records: DataFrame, key_name: str = "IssueKey", value_name: str = "IssueValue") -> DataFrame:
+def export_enveloped(records: DataFrame, key_name: str = "IssueKey", value_name: str = "IssueValue",
+                     keep=()) -> DataFrame:
     """``key``, ``value`` as enveloped JSON text plus ``timestamp``; null fields are
     written as JSON nulls and times as epoch milliseconds."""
     v = F.col("value")
@@ -76,4 +77,4 @@ def export_enveloped(records: DataFrame, key_name: str = "IssueKey", value_name:
     return records.select(
         _envelope(key_schema(key_name), F.to_json(F.col("key"), opts)).alias("key"),
         _envelope(value_schema(value_name), F.to_json(payload_value, opts)).alias("value"),
-        "timestamp")
+        "timestamp", *keep)
