@@ -53,14 +53,15 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, buck
     before = Window.partitionBy(*keys).orderBy(*bucket_names).rowsBetween(
         Window.unboundedPreceding, -1)
     prefix = per_bucket.select(
-        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], *bucket_names,
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+        *[F.col(b).alias(f"_p{b}") for b in bucket_names],
         F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_bc"),
         *[F.coalesce(F.sum(f"_ps_{n}").over(before), F.lit(0)).alias(f"_bs_{n}") for n in sums],
         *[F.max(f"_pm_{n}").over(before).alias(f"_bm_{n}") for n in maxes],
     )
-    cond = [staged[k].eqNullSafe(prefix[f"_key_{i}"]) for i, k in enumerate(keys)]
-    cond += [staged[b] == prefix[b] for b in bucket_names]
-    joined = staged.join(prefix, cond, "inner").drop(*[prefix[b] for b in bucket_names])
+    cond = [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)]
+    cond += [F.col(b) == F.col(f"_p{b}") for b in bucket_names]
+    joined = staged.join(prefix, cond, "inner")
 
     frame_end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*keys, *bucket_names).orderBy(*[_col(o) for o in order]) \
