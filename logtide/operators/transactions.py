@@ -26,15 +26,15 @@ NULL_KEY, BAD_JSON, BAD_AMOUNT, BAD_TIME = "null_key", "bad_json", "bad_amount",
 def decode_transactions(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed transactions: ``topic, partition, offset, key, amount, time, error``.
 
+    Values are parsed where they are read; redelivered copies are removed afterwards.
     A record is accepted when key and value are present, the value is a JSON
     object, ``amount`` is a JSON number or a string holding a decimal number
     (truncated toward zero) and ``time`` is a ``...Z`` instant (truncated to
     milliseconds). Rejected records keep their id and key, with ``amount`` and
     ``time`` null and ``error`` naming the first failed check.
     """
-    src = distinct_records(records) if dedupe else records
     text = F.col("value").cast("string")
-    src = evaluate_once(src, {"_fields": F.from_json(text, "amount STRING, time STRING")})
+    src = evaluate_once(records, {"_fields": F.from_json(text, "amount STRING, time STRING")})
     fields = F.col("_fields")
     staged = src.select(
         "topic", "partition", "offset",
@@ -50,12 +50,15 @@ def decode_transactions(records: DataFrame, dedupe: bool = True) -> DataFrame:
              .when(F.col("_time").isNull(), F.lit(BAD_TIME)))
     staged = staged.withColumn("error", error)
     ok = F.col("error").isNull()
-    return staged.select(
+    decoded = staged.select(
         "topic", "partition", "offset", "key",
         F.when(ok, F.col("_amount")).alias("amount"),
         F.when(ok, F.col("_time")).alias("time"),
         "error",
     )
+    # Copies of a record decode identically, so redeliveries are removed after
+    # parsing: the shuffle then carries a few narrow columns, not raw values.
+    return distinct_records(decoded) if dedupe else decoded
 
 
 def accepted(transactions: DataFrame) -> DataFrame:

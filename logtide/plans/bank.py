@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from logtide.operators import balances as B
 from logtide.operators import models
 from logtide.operators import transactions as T
-from logtide.sources.records import read_table, redelivery_counts
+from logtide.sources.records import balanced, read_table, redelivery_counts
 
 TABLE = "bank_transactions"
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.decode_transactions(read_table(spark, tables_dir, TABLE))
+    return T.decode_transactions(balanced(read_table(spark, tables_dir, TABLE)))
 
 
 def decoded_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def encoded_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return redelivery_counts(read_table(spark, tables_dir, TABLE))
+    return redelivery_counts(balanced(read_table(spark, tables_dir, TABLE)))
 
 
 def balance_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "2025-04-01T00:00:00Z") -> DataFrame:
@@ -57,7 +57,7 @@ def top_accounts_by_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.account_key_skew(read_table(spark, tables_dir, TABLE))
+    return B.account_key_skew(balanced(read_table(spark, tables_dir, TABLE)))
 
 
 def approx_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtide.operators import colours as C
-from logtide.sources.records import read_table
+from logtide.sources.records import balanced, read_table
 
 TABLE = "colour_votes"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TABLE)
+    return balanced(read_table(spark, tables_dir, TABLE))
 
 
 def _votes(spark: SparkSession, tables_dir: str) -> DataFrame:

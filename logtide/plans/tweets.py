@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from logtide.operators import documents as D
 from logtide.operators import tweets as W
 from logtide.operators import similarity
-from logtide.sources.records import read_table
+from logtide.sources.records import balanced, read_table
 
 TABLE = "tweet_records"
 INDEX = "tweet_index"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TABLE)
+    return balanced(read_table(spark, tables_dir, TABLE))
 
 
 def _index(spark: SparkSession, tables_dir: str) -> DataFrame:
