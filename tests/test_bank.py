@@ -184,3 +184,27 @@ def test_key_skew_ranks_are_dense(spark, odd):
     for a, b in zip(rows, rows[1:]):
         assert a["records"] > b["records"] or (
             a["records"] == b["records"] and b["key"] is None or (a["key"] is not None and a["key"] < b["key"]))
+
+
+def test_offset_audit_brute_force(spark, odd_dir):
+    from logtide.operators.audit import topic_offset_audit
+    path = f"{odd_dir}/colour_votes.parquet"
+    raw = pq.read_table(path).to_pylist()
+    recs = distinct(raw)
+    parts = defaultdict(list)
+    for r in recs:
+        parts[(r["topic"], r["partition"])].append((r["offset"], r["timestamp"]))
+    rows = defaultdict(int)
+    for r in raw:
+        rows[(r["topic"], r["partition"])] += 1
+    expect = {}
+    for k, items in parts.items():
+        items.sort()
+        regress = sum(1 for a, b in zip(items, items[1:]) if b[1] < a[1])
+        offs = [o for o, _ in items]
+        expect[k] = (rows[k], len(items), rows[k] - len(items), min(offs), max(offs),
+                     max(offs) - min(offs) + 1 - len(items), regress)
+    got = {(r["topic"], r["partition"]): (r["rows"], r["records"], r["redelivered"], r["min_offset"],
+                                          r["max_offset"], r["gaps"], r["regressions"])
+           for r in topic_offset_audit(spark.read.parquet(path), offset_bucket=50).collect()}
+    assert got == expect
