@@ -6,7 +6,7 @@ import decimal
 import duckdb
 import pytest
 
-from logtide.plans import audit, bank, bank_sql, colours, colours_sql
+from logtide.plans import audit, bank, bank_sql, colours, colours_sql, issues, issues_sql, tweets, tweets_sql
 
 CASES = {
     "account_balances": (bank.account_balances, bank_sql.ACCOUNT_BALANCES_SQL),
@@ -31,6 +31,28 @@ CASES = {
     "user_alias_forms": (colours.user_alias_forms, colours_sql.USER_ALIAS_FORMS_SQL),
     "colour_votes_hourly": (colours.colour_votes_hourly, colours_sql.COLOUR_VOTES_HOURLY_SQL),
     "compact_topic": (colours.compact_topic, colours_sql.COMPACT_TOPIC_SQL),
+    "important_tweets": (tweets.important_tweets, tweets_sql.IMPORTANT_TWEETS_SQL),
+    "keyword_tweets": (tweets.keyword_tweets, tweets_sql.KEYWORD_TWEETS_SQL),
+    "route_statuses": (tweets.route_statuses, tweets_sql.ROUTE_STATUSES_SQL),
+    "important_share_by_day": (tweets.important_share_by_day, tweets_sql.IMPORTANT_SHARE_BY_DAY_SQL),
+    "keyword_mentions_hourly": (tweets.keyword_mentions_hourly, tweets_sql.KEYWORD_MENTIONS_HOURLY_SQL),
+    "author_follower_changes": (tweets.author_follower_changes, tweets_sql.AUTHOR_FOLLOWER_CHANGES_SQL),
+    "top_authors_by_reach": (tweets.top_authors_by_reach, tweets_sql.TOP_AUTHORS_BY_REACH_SQL),
+    "most_retweeted": (tweets.most_retweeted, tweets_sql.MOST_RETWEETED_SQL),
+    "tweet_feed_quality": (tweets.tweet_feed_quality, tweets_sql.TWEET_FEED_QUALITY_SQL),
+    "ingest_issue_pages": (issues.ingest_issue_pages, issues_sql.INGEST_ISSUE_PAGES_SQL),
+    "issue_reject_summary": (issues.issue_reject_summary, issues_sql.ISSUE_REJECT_SUMMARY_SQL),
+    "current_issues": (issues.current_issues, issues_sql.CURRENT_ISSUES_SQL),
+    "issue_state_counts": (issues.issue_state_counts, issues_sql.ISSUE_STATE_COUNTS_SQL),
+    "weekly_issue_activity": (issues.weekly_issue_activity, issues_sql.WEEKLY_ISSUE_ACTIVITY_SQL),
+    "issue_update_churn": (issues.issue_update_churn, issues_sql.ISSUE_UPDATE_CHURN_SQL),
+    "issue_close_latency": (issues.issue_close_latency, issues_sql.ISSUE_CLOSE_LATENCY_SQL),
+    "issues_since": (issues.issues_since, issues_sql.ISSUES_SINCE_SQL),
+    "paginate_issues": (issues.paginate_issues, issues_sql.PAGINATE_ISSUES_SQL),
+    "issue_cursors": (issues.issue_cursors, issues_sql.ISSUE_CURSORS_SQL),
+    "incremental_issue_load": (issues.incremental_issue_load, issues_sql.INCREMENTAL_ISSUE_LOAD_SQL),
+    "top_issue_authors": (issues.top_issue_authors, issues_sql.TOP_ISSUE_AUTHORS_SQL),
+    "page_fetch_audit": (issues.page_fetch_audit, issues_sql.PAGE_FETCH_AUDIT_SQL),
 }
 TABLES = ("bank_transactions", "colour_votes", "tweet_records", "tweet_index", "issue_pages", "issue_sources",
           "issue_offsets")
@@ -50,6 +72,19 @@ def normal(value):
     return value
 
 
+# Columns holding JSON texts whose spelling (escapes, spacing) is free.
+JSON_TEXT_COLUMNS = {"ingest_issue_pages": ("issue",)}
+
+
+def canonical(row, as_json):
+    import json
+    values = [normal(v) for v in row]
+    for i in as_json:
+        if values[i] is not None:
+            values[i] = json.dumps(json.loads(values[i]), sort_keys=True)
+    return tuple(values)
+
+
 def run_sql(folder, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -68,7 +103,8 @@ def test_job_equals_sql(spark, data_dir, folder_name, name):
     df = job(spark, folder)
     cols, rows = run_sql(folder, sql)
     assert [c.lower() for c in cols] == [c.lower() for c in df.columns]
-    got = sorted((tuple(normal(v) for v in r) for r in df.collect()), key=repr)
-    want = sorted((tuple(normal(v) for v in r) for r in rows), key=repr)
+    as_json = [i for i, c in enumerate(cols) if c in JSON_TEXT_COLUMNS.get(name, ())]
+    got = sorted((canonical(r, as_json) for r in df.collect()), key=repr)
+    want = sorted((canonical(r, as_json) for r in rows), key=repr)
     assert len(got) == len(want)
     assert got == want
