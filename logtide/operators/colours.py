@@ -30,22 +30,51 @@ def _position():
     return F.struct(*[F.col(c) for c in ORDER])
 
 
+def drop_blank(df: DataFrame, *cols: str) -> DataFrame:
+    """Drop rows where any of ``cols`` is null or empty after trimming U+0000..U+0020."""
+    keep = F.lit(True)
+    for c in cols:
+        keep = keep & F.col(c).isNotNull() & (F.length(ws_trim(F.col(c).cast("string"))) > 0)
+    return df.filter(keep)
+
+
+def normalize_keys(df: DataFrame, key: str = "key", to: str | None = None) -> DataFrame:
+    """Re-key by the trimmed, lower-cased key text."""
+    return df.withColumn(to or key, normalized(F.col(key).cast("string")))
+
+
+def normalize_values(df: DataFrame, value: str = "value", to: str | None = None) -> DataFrame:
+    """Trimmed, lower-cased value text."""
+    return df.withColumn(to or value, normalized(F.col(value).cast("string")))
+
+
+def keep_allowed(df: DataFrame, col: str = "colour", allowed: Sequence[str] = ALLOWED_COLOURS) -> DataFrame:
+    return df.filter(F.col(col).isin(*allowed))
+
+
 def normalize_votes(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Votes with null or blank user/colour removed, both trimmed and lower-cased;
     no allow-list. Columns ``partition, offset, timestamp, user, colour``."""
     src = distinct_records(records) if dedupe else records
-    key = F.col("key").cast("string")
-    value = F.col("value").cast("string")
-    return (src.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
-            .select("partition", "offset", "timestamp",
-                    normalized(key).alias("user"), normalized(value).alias("colour"))
-            .filter((F.length("user") > 0) & (F.length("colour") > 0)))
+    votes = normalize_values(normalize_keys(drop_blank(src, "key", "value"), "key", "user"), "value", "colour")
+    return votes.select("partition", "offset", "timestamp", "user", "colour")
 
 
 def clean_colour_votes(records: DataFrame, allowed: Sequence[str] = ALLOWED_COLOURS,
                        dedupe: bool = True) -> DataFrame:
-    """Normalised votes for allowed colours only."""
-    return normalize_votes(records, dedupe).filter(F.col("colour").isin(*allowed))
+    """Normalised votes for allowed colours only: ``drop_blank`` -> ``normalize_keys``
+    -> ``normalize_values`` -> ``keep_allowed``."""
+    return keep_allowed(normalize_votes(records, dedupe), "colour", allowed)
+
+
+def latest_by_key(df: DataFrame, key: str, value: str, order_by: Sequence[str]) -> DataFrame:
+    """Read a log as a table: the last ``value`` per ``key`` by ``order_by``; a key
+    whose last value is null is deleted. Works on batch frames and, in update mode,
+    on streaming frames (``max_by`` is a streaming aggregate)."""
+    pos = F.struct(*[F.col(c) for c in order_by])
+    last = F.max_by(F.struct(F.col(value).alias("_value"), *[F.col(c) for c in order_by]), pos)
+    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(last.alias("_l"))
+            .select(key, F.col("_l._value").alias(value), *[F.col(f"_l.{c}").alias(c) for c in order_by]))
 
 
 def vote_reasons(records: DataFrame, allowed: Sequence[str] = ALLOWED_COLOURS) -> DataFrame:
@@ -223,8 +252,5 @@ def compact_topic(records: DataFrame) -> DataFrame:
     """A keyed log read as a table: the last record per raw key (bytes), with keys
     whose last value is null deleted. ``max_by`` first, null filter after, so a
     later delete hides an earlier value."""
-    src = records.filter(F.col("key").isNotNull())
-    last = F.max_by(F.struct("value", *ORDER), _position())
-    return (src.groupBy("key").agg(last.alias("_l"))
-            .filter(F.col("_l.value").isNotNull())
-            .select("key", F.col("_l.value").alias("value"), "_l.partition", "_l.offset", "_l.timestamp"))
+    latest = latest_by_key(records, "key", "value", list(ORDER))
+    return latest.filter(F.col("value").isNotNull()).select("key", "value", "partition", "offset", "timestamp")

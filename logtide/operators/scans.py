@@ -36,35 +36,36 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, buck
     row is part of its own total; otherwise only strictly earlier rows are (and the
     first row of a key gets 0 for sums and counts and null for maxima).
     Rows with a null key are scanned as one key of their own.
+
+    The key travels as one struct column (struct equality treats nulls as equal),
+    so the join back to the bucket prefixes and the per-bucket window hash on the
+    same columns and share one exchange of the full data.
     """
     sums = dict(sums or {})
     maxes = dict(maxes or {})
     bucket_names = [f"_bk{i}" for i in range(len(buckets))]
     base_cols = df.columns
-    staged = df.select("*", *[_col(b).alias(n) for b, n in zip(buckets, bucket_names)],
+    staged = df.select("*", F.struct(*[F.col(k) for k in keys]).alias("_rk"),
+                       *[_col(b).alias(n) for b, n in zip(buckets, bucket_names)],
                        *[_col(c).alias(f"_vs_{n}") for n, c in sums.items()],
                        *[_col(c).alias(f"_vm_{n}") for n, c in maxes.items()])
 
-    per_bucket = staged.groupBy(*keys, *bucket_names).agg(
+    per_bucket = staged.groupBy("_rk", *bucket_names).agg(
         F.count(F.lit(1)).alias("_pc"),
         *[F.sum(f"_vs_{n}").alias(f"_ps_{n}") for n in sums],
         *[F.max(f"_vm_{n}").alias(f"_pm_{n}") for n in maxes],
     )
-    before = Window.partitionBy(*keys).orderBy(*bucket_names).rowsBetween(
-        Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_rk").orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(
-        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
-        *[F.col(b).alias(f"_p{b}") for b in bucket_names],
+        "_rk", *bucket_names,
         F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_bc"),
         *[F.coalesce(F.sum(f"_ps_{n}").over(before), F.lit(0)).alias(f"_bs_{n}") for n in sums],
         *[F.max(f"_pm_{n}").over(before).alias(f"_bm_{n}") for n in maxes],
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)]
-    cond += [F.col(b) == F.col(f"_p{b}") for b in bucket_names]
-    joined = staged.join(prefix, cond, "inner")
+    joined = staged.join(prefix, ["_rk", *bucket_names], "inner")
 
     frame_end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(*keys, *bucket_names).orderBy(*[_col(o) for o in order]) \
+    within = Window.partitionBy("_rk", *bucket_names).orderBy(*[_col(o) for o in order]) \
         .rowsBetween(Window.unboundedPreceding, frame_end)
     out = [F.col(c) for c in base_cols]
     if count:

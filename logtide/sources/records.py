@@ -83,3 +83,35 @@ def balanced(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def ingest_json_lines(spark: SparkSession, path: str, streaming: bool = False,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed line-delimited JSON as records with a null key: one record per
+    non-blank line, value = the line's bytes. Text files have no offsets; callers
+    order by a payload field or by ``_metadata`` (file name and modification time)."""
+    from logtide.functions import ws_trim
+    if streaming:
+        reader = spark.readStream.format("text")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        lines = reader.load(path)
+    else:
+        lines = spark.read.text(path)
+    return lines.filter(F.length(ws_trim("value")) > 0).select(
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+
+
+def read_issue_pages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Issue-tracker API responses landed as whole JSON files under
+    ``owner=<o>/repository=<r>/`` folders: one row per file with ``owner``,
+    ``repository``, ``page_id`` (a stable hash of the file path), ``fetched_at``
+    (file modification time) and ``body``. Partition pruning applies to the folders."""
+    reader = (spark.readStream if streaming else spark.read).format("text").option("wholetext", "true")
+    if streaming:
+        reader = reader.schema("value string, owner string, repository string")
+    df = reader.load(path)
+    return df.select(F.xxhash64(F.col("_metadata.file_path")).alias("page_id"), "owner", "repository",
+                     F.lit(None).cast("string").alias("since"), F.lit(None).cast("int").alias("page"),
+                     F.lit(None).cast("int").alias("per_page"),
+                     F.col("_metadata.file_modification_time").alias("fetched_at"), F.col("value").alias("body"))

@@ -93,3 +93,27 @@ def test_share_by_day_last_day_equals_counts(odd):
     last = share.agg({"day": "max"}).first()[0]
     assert {r["colour"]: r["users"] for r in share.filter(share.day == last).collect()} == \
         {r["colour"]: r["count"] for r in C.colour_counts(df).collect()}
+
+
+def test_latest_by_key_deletes_on_null(spark):
+    rows = [("a", "1", 0), ("a", None, 1), ("b", "2", 0), ("b", "3", 2), ("c", None, 0), ("c", "", 1)]
+    df = spark.createDataFrame(rows, "k string, v string, o int")
+    got = {r["k"]: r["v"] for r in C.latest_by_key(df, "k", "v", ["o"]).collect()}
+    assert got == {"a": None, "b": "3", "c": ""}
+
+
+def test_json_lines_and_page_files(spark, tmp_path):
+    from logtide.operators import issues as I
+    from logtide.sources.records import ingest_json_lines, read_issue_pages
+    (tmp_path / "lines").mkdir()
+    # Made-up feed lines, one blank.
+    (tmp_path / "lines" / "a.txt").write_text('{"text":"x"}\n \n{"text":"y"}\n')
+    assert ingest_json_lines(spark, str(tmp_path / "lines")).count() == 2
+    folder = tmp_path / "pages" / "owner=acme" / "repository=r1"
+    folder.mkdir(parents=True)
+    (folder / "p1.json").write_text('[{"number": 1}, {"number": 2}]')
+    (folder / "p2.json").write_text('{"message": "rate limited"}')
+    pages = read_issue_pages(spark, str(tmp_path / "pages"))
+    elements = I.ingest_issue_pages(pages).collect()
+    assert sorted((e["repository"], e["position"] is None) for e in elements) == \
+        [("r1", False), ("r1", False), ("r1", True)]
