@@ -59,10 +59,12 @@ def read_records(spark: SparkSession, source: str, streaming: bool = False,
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``: redelivered copies removed.
 
-    Copies are identical in every column, so any of them may be kept. The shuffle
-    is hashed on the record id, which spreads evenly whatever the key skew.
+    Redelivery repeats a record whole, so copies are identical in every column and
+    a row-level ``distinct`` removes exactly them. It plans as a hash aggregate
+    without buffers (combined map-side), and its shuffle hashes the record id among
+    the columns, which spreads evenly whatever the key skew.
     """
-    return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
 
 
 def redelivery_counts(records: DataFrame) -> DataFrame:
