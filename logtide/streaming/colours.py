@@ -129,3 +129,31 @@ def latest_colour_table(spark: SparkSession, sink: str) -> DataFrame:
     pos = F.struct(*[F.col(c) for c in ORDER])
     return rows.groupBy("user").agg(F.max_by(F.struct("colour", *ORDER), pos).alias("_l")) \
         .select("user", "_l.colour", "_l.timestamp", "_l.partition", "_l.offset")
+
+
+def stream_colour_votes_hourly(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                               max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    """Valid votes per colour in hourly tumbling windows, kept current as votes
+    stream in; no vote is dropped as late (no watermark).
+
+    Distinct voters are not a streaming aggregate, so the stream keeps a count per
+    ``(window, colour, user)`` in update mode; each micro-batch's changed groups
+    replace ``sink/batch_id=N``. :func:`hourly_vote_table` folds them into
+    ``window_start, colour, votes, voters``. Redelivered records are dropped by id."""
+    records = read_records(spark, source, streaming=True, max_per_trigger=max_files_per_trigger)
+    votes = clean_colour_votes(records.dropDuplicates(["topic", "partition", "offset"]), dedupe=False)
+    per_user = votes.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "colour", "user") \
+        .agg(F.count(F.lit(1)).alias("votes"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, sink, batch_id)
+
+    writer = per_user.writeStream.foreachBatch(publish).outputMode("update")
+    return start(writer, checkpoint, trigger)
+
+
+def hourly_vote_table(spark: SparkSession, sink: str) -> DataFrame:
+    rows = read_batches(spark, sink)
+    current = rows.groupBy("window_start", "colour", "user").agg(F.max_by("votes", "batch_id").alias("votes"))
+    return current.groupBy("window_start", "colour").agg(F.sum("votes").alias("votes"),
+                                                         F.count(F.lit(1)).alias("voters"))

@@ -100,3 +100,15 @@ def test_tweet_jobs_across_restart(spark, odd_tables):
         rows(D.upsert_documents(index, df), ["id", "source"])
     metrics = spark.read.parquet(f"{target}/metrics").agg(F.sum("received"), F.sum("skipped")).first()
     assert metrics[0] >= df.dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_hourly_votes_stream_equals_batch(spark, odd_tables):
+    df = odd_tables["colour_votes"]
+    src, sink, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("src-", "sink-", "ckpt-"))
+    land(df, src, 0.0, 0.5)
+    SC.stream_colour_votes_hourly(spark, src, sink, ckpt, max_files_per_trigger=1)
+    land(df, src, 0.5, 1.01)
+    SC.stream_colour_votes_hourly(spark, src, sink, ckpt, max_files_per_trigger=1)
+    cols = ["window_start", "colour", "votes", "voters"]
+    assert rows(SC.hourly_vote_table(spark, sink), cols) == \
+        rows(C.colour_votes_hourly(C.clean_colour_votes(df)), cols)
