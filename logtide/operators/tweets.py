@@ -130,7 +130,8 @@ def key_by_document_id(records: DataFrame, id_field: str = "id_str", dedupe: boo
     error = (F.when(F.col("value").isNull() | (F.length(ws_trim(doc)) == 0), F.lit("blank value"))
              .when(~F.col("is_object"), F.lit("not a JSON object"))
              .when(t.isNull(), F.lit(f"no {id_field}"))
-             .when(~usable, F.concat(F.lit(f"{id_field} is "), F.lower(F.split(t, "<")[0]))))
+             .when(~usable, F.concat(F.lit(f"{id_field} is "),
+                                     F.when(t == "VOID", F.lit("null")).otherwise(F.lower(F.split(t, "<")[0])))))
     return parsed.select("partition", "offset", "timestamp",
                          F.when(usable, F.try_variant_get(F.col("_v"), path, "string")).alias("id"),
                          doc.alias("doc"), error.alias("error"))

@@ -133,3 +133,61 @@ SELECT p.topic, p."partition", l.rows, count(*) AS records, l.rows - count(*) AS
 FROM prev p JOIN landed l USING (topic, "partition")
 GROUP BY p.topic, p."partition", l.rows
 """
+
+
+def _iso(col: str) -> str:
+    """``yyyy-MM-ddTHH:mm:ss[.SSS]Z`` text of a timestamp, milliseconds only when non-zero."""
+    ms = f"(((epoch_ms({col}) % 1000) + 1000) % 1000)"
+    return (f"strftime({col}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN {ms} = 0 THEN 'Z' "
+            f"ELSE '.' || lpad(CAST({ms} AS VARCHAR), 3, '0') || 'Z' END")
+
+
+DECODE_TRANSACTIONS_SQL = _DECODED + """
+SELECT topic, "partition", "offset", key, CASE WHEN error IS NULL THEN amt END AS amount,
+       CASE WHEN error IS NULL THEN tm END AS time, error
+FROM decoded
+"""
+
+ENCODE_TRANSACTIONS_SQL = _DECODED + f"""
+SELECT "partition", "offset", encode(key) AS key,
+       encode('{{"name":' || to_json(key) || ',"amount":' || CAST(amount AS VARCHAR) || ',"time":"'
+              || {_iso('time')} || '"}}') AS value
+FROM accepted
+"""
+
+BALANCE_UPDATE_RECORDS_SQL = BALANCE_CHANGELOG_SQL.replace(
+    "SELECT topic, \"partition\", \"offset\", key,\n       count(*) OVER w AS count",
+    ", changelog AS (SELECT topic, \"partition\", \"offset\", key,\n       count(*) OVER w AS count") + f""")
+SELECT "partition", "offset", encode(key) AS key,
+       encode('{{"count":' || CAST(count AS VARCHAR) || ',"balance":' || CAST(balance AS VARCHAR) || ',"time":"'
+              || {_iso('time')} || '"}}') AS value
+FROM changelog
+"""
+
+DAILY_BALANCE_SNAPSHOTS_SQL = _DECODED + """
+, d AS (
+    SELECT key, greatest(CAST(time AS DATE), DATE '2025-03-01') AS day, count(*) AS n, sum(amount) AS a
+    FROM accepted GROUP BY ALL
+), last AS (
+    SELECT max(CAST(time AS DATE)) AS last FROM accepted
+), firsts AS (
+    SELECT key, min(day) AS first FROM d GROUP BY key
+), grid AS (
+    SELECT key, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day
+    FROM firsts, last WHERE first <= last
+)
+SELECT g.day, g.key, CAST(sum(coalesce(n, 0)) OVER w AS BIGINT) AS count,
+       CAST(sum(coalesce(a, 0)) OVER w AS BIGINT) AS balance
+FROM grid g LEFT JOIN d USING (key, day)
+WINDOW w AS (PARTITION BY g.key ORDER BY g.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+AMOUNT_OUTLIERS_SQL = _DECODED + """
+, stats AS (
+    SELECT key, avg(CAST(amount AS DOUBLE)) AS mean, stddev_pop(CAST(amount AS DOUBLE)) AS stddev
+    FROM accepted GROUP BY key HAVING count(*) >= 20
+)
+SELECT topic, "partition", "offset", key, amount, mean, stddev
+FROM accepted JOIN stats USING (key)
+WHERE stddev > 0 AND abs(amount - mean) > 3 * stddev
+"""

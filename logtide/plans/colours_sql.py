@@ -89,3 +89,45 @@ FROM colour_votes WHERE key IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
     AND value IS NOT NULL
 """
+
+COLOUR_COUNT_CHANGELOG_SQL = _RECORDS + """
+, prev AS (
+    SELECT *, lag(colour) OVER (PARTITION BY user ORDER BY ts, "partition", "offset") AS previous FROM clean
+), deltas AS (
+    SELECT ts, "partition", "offset", 0 AS step, previous AS colour, -1 AS delta FROM prev WHERE previous IS NOT NULL
+    UNION ALL
+    SELECT ts, "partition", "offset", 1 AS step, colour, 1 AS delta FROM prev
+), changelog AS (
+    SELECT "partition", "offset", CAST(step AS INTEGER) AS step, colour,
+           CAST(sum(delta) OVER (PARTITION BY colour ORDER BY ts, "partition", "offset", step
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS count
+    FROM deltas
+)
+"""
+
+COLOUR_COUNT_RECORDS_SQL = COLOUR_COUNT_CHANGELOG_SQL + """
+SELECT "partition", "offset", step, encode(colour) AS key, from_hex(lpad(to_hex(count), 16, '0')) AS value
+FROM changelog
+"""
+
+COLOUR_COUNT_CHANGELOG_SQL = COLOUR_COUNT_CHANGELOG_SQL + """
+SELECT * FROM changelog
+"""
+
+COLOUR_SHARE_BY_DAY_SQL = _RECORDS + """
+, days AS (
+    SELECT CAST(unnest(generate_series(min(CAST(ts AS DATE)), max(CAST(ts AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM clean
+), seen AS (
+    SELECT d.day, c.* FROM days d JOIN clean c ON c.ts < d.day + INTERVAL 1 DAY
+), snap AS (
+    SELECT day, user, arg_max(colour, (ts, "partition", "offset")) AS colour FROM seen GROUP BY day, user
+), present AS (
+    SELECT DISTINCT day, colour FROM seen
+), cnt AS (
+    SELECT day, colour, count(*) AS n FROM snap GROUP BY ALL
+)
+SELECT p.day, p.colour, coalesce(n, 0) AS users,
+       coalesce(n, 0) / sum(coalesce(n, 0)) OVER (PARTITION BY p.day) AS share
+FROM present p LEFT JOIN cnt USING (day, colour)
+"""

@@ -199,3 +199,42 @@ SELECT owner, repository, pages, empty, bad, CAST(coalesce(refetched, 0) AS BIGI
        CAST(elements AS BIGINT) AS elements, coalesce(rejected, 0) AS rejected
 FROM per LEFT JOIN copies USING (owner, repository) LEFT JOIN rej USING (owner, repository)
 """
+
+PARSE_ISSUES_SQL = _ELEMENTS + """
+SELECT page_id, position, owner, repository,
+       CASE WHEN reason IS NULL THEN number END AS number, CASE WHEN reason IS NULL THEN url END AS url,
+       CASE WHEN reason IS NULL THEN title END AS title, CASE WHEN reason IS NULL THEN state END AS state,
+       CASE WHEN reason IS NULL THEN created_at END AS created_at,
+       CASE WHEN reason IS NULL THEN updated_at END AS updated_at,
+       CASE WHEN reason IS NULL THEN user_url END AS user_url, CASE WHEN reason IS NULL THEN user_id END AS user_id,
+       CASE WHEN reason IS NULL THEN user_login END AS user_login,
+       CASE WHEN reason IS NULL THEN pr_url END AS pr_url, CASE WHEN reason IS NULL THEN pr_html_url END AS pr_html_url,
+       CASE WHEN reason IS NOT NULL THEN 'invalid or missing ' || reason END AS error
+FROM checked
+"""
+
+_C0 = "||".join(f"chr({i})" for i in range(33))
+
+VALIDATE_CONNECTOR_CONFIG_SQL = f"""
+WITH s AS (
+    SELECT *, coalesce(batch_size, 100) AS bs, {_instant('since_timestamp')} AS parsed FROM issue_sources
+), c AS (
+    SELECT *, bs BETWEEN 1 AND 100 AS bs_ok, since_timestamp IS NULL OR parsed IS NOT NULL AS since_ok,
+           coalesce(length(trim(owner, {_C0})) > 0, false) AS owner_ok,
+           coalesce(length(trim(repository, {_C0})) > 0, false) AS repo_ok,
+           coalesce(length(trim(topic, {_C0})) > 0, false) AS topic_ok
+    FROM s
+), m AS (
+    SELECT *, concat_ws('; ',
+        CASE WHEN NOT bs_ok THEN 'batch size ' || CAST(bs AS VARCHAR) || ' outside 1-100' END,
+        CASE WHEN NOT since_ok THEN 'start time is not an ISO-8601 instant' END,
+        CASE WHEN NOT owner_ok THEN 'owner is empty' END,
+        CASE WHEN NOT repo_ok THEN 'repository is empty' END,
+        CASE WHEN NOT topic_ok THEN 'topic is empty' END) AS msgs
+    FROM c
+)
+SELECT source_id, CASE WHEN bs_ok THEN CAST(bs AS INTEGER) END AS batch_size,
+       CASE WHEN since_ok THEN parsed END AS since, msgs = '' AS valid,
+       CASE WHEN msgs <> '' THEN msgs END AS error
+FROM m
+"""

@@ -96,3 +96,61 @@ SELECT CAST(ts AS DATE) AS day,
        count(*) AS records
 FROM typed GROUP BY ALL
 """.replace("{t}", "||".join(f"chr({i})" for i in range(33)))
+
+_KEYED = _FEED.replace("), typed AS (", "), keyed0 AS (SELECT 1), typed AS (") + """
+, keyed AS (
+    SELECT *, CASE WHEN is_obj THEN json_type(v, '$.id_str') END AS id_type FROM typed
+), ids AS (
+    SELECT "partition", "offset", ts, v AS doc,
+        CASE WHEN id_type IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+             THEN json_extract_string(v, '$.id_str') END AS id,
+        CASE WHEN v IS NULL OR length(trim(v, {t})) = 0 THEN 'blank value'
+             WHEN NOT is_obj THEN 'not a JSON object'
+             WHEN id_type IS NULL THEN 'no id_str'
+             WHEN id_type NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+                  THEN 'id_str is ' || lower(id_type) END AS error
+    FROM keyed
+), ok AS (
+    SELECT * FROM ids WHERE error IS NULL
+), latest AS (
+    SELECT id, arg_max(doc, (ts, "partition", "offset")) AS source, max((ts, "partition", "offset")) AS pos
+    FROM ok GROUP BY id
+), current AS (
+    SELECT id, arg_max(source, (batch_id, indexed_at)) AS source, max(batch_id) AS batch_id
+    FROM tweet_index GROUP BY id
+), merged AS (
+    SELECT coalesce(l.id, c.id) AS id, CASE WHEN l.id IS NOT NULL THEN l.source ELSE c.source END AS source,
+           CASE WHEN l.id IS NOT NULL THEN CAST(9000000000 AS BIGINT) ELSE c.batch_id END AS batch_id
+    FROM latest l FULL JOIN current c ON l.id = c.id
+)
+""".replace("{t}", "||".join(f"chr({i})" for i in range(33)))
+
+KEY_BY_DOCUMENT_ID_SQL = _KEYED + """
+SELECT "partition", "offset", id, doc, error FROM ids
+"""
+
+UPSERT_DOCUMENTS_SQL = _KEYED + """
+SELECT id, source, batch_id FROM merged
+"""
+
+APPLY_DELETE_NOTICES_SQL = _KEYED + """
+, notices AS (
+    SELECT json_extract_string(v, '$.delete.status.id_str') AS id, max((ts, "partition", "offset")) AS pos
+    FROM typed WHERE is_delete AND json_type(v, '$.delete.status.id_str') = 'VARCHAR' GROUP BY 1
+), removed AS (
+    SELECT n.id FROM notices n LEFT JOIN latest l ON l.id = n.id WHERE l.id IS NULL OR n.pos > l.pos
+)
+SELECT id, source, batch_id FROM merged WHERE id NOT IN (SELECT id FROM removed)
+"""
+
+TWEET_VERSION_REPORT_SQL = _KEYED + """
+SELECT id, count(*) AS deliveries, count(DISTINCT doc) AS versions,
+       arg_max("partition", (ts, "partition", "offset")) AS last_partition,
+       arg_max("offset", (ts, "partition", "offset")) AS last_offset
+FROM ok GROUP BY id HAVING count(*) >= 2
+"""
+
+IMPORTANT_KEYWORD_TWEETS_SQL = _FEED + f"""
+SELECT key, value, 'important_tweets' AS topic, "partition", "offset", ts AS "timestamp" FROM typed
+WHERE is_status AND {_mentions(["aws", "kafka", "cnn"])} AND coalesce(followers, 0) > 1000
+"""

@@ -53,6 +53,20 @@ CASES = {
     "incremental_issue_load": (issues.incremental_issue_load, issues_sql.INCREMENTAL_ISSUE_LOAD_SQL),
     "top_issue_authors": (issues.top_issue_authors, issues_sql.TOP_ISSUE_AUTHORS_SQL),
     "page_fetch_audit": (issues.page_fetch_audit, issues_sql.PAGE_FETCH_AUDIT_SQL),
+    "parse_issues": (issues.parse_issues, issues_sql.PARSE_ISSUES_SQL),
+    "validate_connector_config": (issues.validate_connector_config, issues_sql.VALIDATE_CONNECTOR_CONFIG_SQL),
+    "decode_transactions": (bank.decoded_transactions, bank_sql.DECODE_TRANSACTIONS_SQL),
+    "encode_transactions": (bank.encoded_transactions, bank_sql.ENCODE_TRANSACTIONS_SQL),
+    "balance_update_records": (bank.balance_update_records, bank_sql.BALANCE_UPDATE_RECORDS_SQL),
+    "daily_balance_snapshots": (bank.daily_balance_snapshots, bank_sql.DAILY_BALANCE_SNAPSHOTS_SQL),
+    "amount_outliers": (bank.amount_outliers, bank_sql.AMOUNT_OUTLIERS_SQL),
+    "colour_count_changelog": (colours.colour_count_changelog, colours_sql.COLOUR_COUNT_CHANGELOG_SQL),
+    "colour_count_records": (colours.colour_count_records, colours_sql.COLOUR_COUNT_RECORDS_SQL),
+    "colour_share_by_day": (colours.colour_share_by_day, colours_sql.COLOUR_SHARE_BY_DAY_SQL),
+    "key_by_document_id": (tweets.key_by_document_id, tweets_sql.KEY_BY_DOCUMENT_ID_SQL),
+    "upsert_documents": (tweets.upsert_documents, tweets_sql.UPSERT_DOCUMENTS_SQL),
+    "apply_delete_notices": (tweets.apply_delete_notices, tweets_sql.APPLY_DELETE_NOTICES_SQL),
+    "tweet_version_report": (tweets.tweet_version_report, tweets_sql.TWEET_VERSION_REPORT_SQL),
 }
 TABLES = ("bank_transactions", "colour_votes", "tweet_records", "tweet_index", "issue_pages", "issue_sources",
           "issue_offsets")
@@ -64,7 +78,7 @@ def normal(value):
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, float):
-        return round(value, 9)
+        return float(f"{value:.10g}")
     if isinstance(value, decimal.Decimal):
         return int(value) if value == int(value) else float(value)
     if isinstance(value, (bytes, bytearray)):
