@@ -1,7 +1,7 @@
 """Near-duplicate grouping of texts with MinHash and locality-sensitive hashing.
 
 Each text becomes a set of word bigrams; ``num_hashes`` MinHash values are
-computed with seeded ``xxhash64`` inside the JVM. The signature is cut into bands
+computed with seeded ``xxhash64`` columns and per-document minima. The signature is cut into bands
 of ``rows_per_band`` values; texts sharing any band bucket are linked, and groups
 are the connected components of those links, found by iterative min-label
 propagation over (record, bucket) incidences. No pair list is ever built, so a
@@ -19,18 +19,22 @@ from logtide.session import shared_dir
 
 def minhash_bands(docs: DataFrame, text_col: str, num_hashes: int = 24,
                   rows_per_band: int = 4) -> DataFrame:
-    """``node`` plus ``bucket`` rows: one per (document, band)."""
+    """``node`` plus ``bucket`` rows: one per (document, band).
+
+    Shingles are exploded to rows and hashed with ``num_hashes`` seeded
+    ``xxhash64`` columns (code-generated expressions); the signature is the
+    per-document minimum of each column, a partially aggregated group-by."""
     toks = tokens_of(F.col(text_col))
     shingles = F.when(F.size(toks) < 2, toks).otherwise(
         F.transform(F.sequence(F.lit(0), F.size(toks) - 2),
                     lambda i: F.concat_ws(" ", F.element_at(toks, i + 1), F.element_at(toks, i + 2))))
-    staged = docs.withColumn("_sh", shingles).filter(F.size("_sh") > 0)
-    sig = F.array(*[F.array_min(F.transform(F.col("_sh"), lambda s, k=k: F.xxhash64(F.lit(k), s)))
-                    for k in range(num_hashes)])
+    rows = docs.select("node", F.explode(F.array_distinct(shingles)).alias("_s"))
+    hashed = rows.select("node", *[F.xxhash64(F.lit(k), F.col("_s")).alias(f"_h{k}") for k in range(num_hashes)])
+    sig = hashed.groupBy("node").agg(*[F.min(f"_h{k}").alias(f"_h{k}") for k in range(num_hashes)])
     bands = num_hashes // rows_per_band
-    band_keys = F.array(*[F.xxhash64(F.lit(b), F.slice(F.col("_sig"), b * rows_per_band + 1, rows_per_band))
+    band_keys = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"_h{b * rows_per_band + j}") for j in range(rows_per_band)])
                           for b in range(bands)])
-    return staged.withColumn("_sig", sig).select("node", F.posexplode(band_keys).alias("band", "hash")) \
+    return sig.select("node", F.posexplode(band_keys).alias("band", "hash")) \
         .select("node", F.struct("band", "hash").alias("bucket"))
 
 
@@ -48,12 +52,11 @@ def connected_groups(incidence: DataFrame, max_rounds: int = 30) -> DataFrame:
     for _ in range(max_rounds):
         per_bucket = edges.join(labels, "node").groupBy("bucket").agg(F.min("group").alias("_g"))
         proposed = edges.join(per_bucket, "bucket").groupBy("node").agg(F.min("_g").alias("_g"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least("group", F.coalesce("_g", F.col("group"))).alias("group")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("group", "_old"), "node") \
-            .filter(F.col("group") != F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+        step = labels.join(proposed, "node", "left").select(
+            "node", F.least("group", F.coalesce("_g", F.col("group"))).alias("group"),
+            F.coalesce(F.col("_g") < F.col("group"), F.lit(False)).alias("_changed")).checkpoint()
+        labels = step.select("node", "group")
+        if step.filter("_changed").limit(1).count() == 0:
             break
     return labels
 
