@@ -2,8 +2,8 @@
 
 Accepted form: ``YYYY-MM-DDTHH:MM:SS`` with an optional fraction of 1 to 9 digits
 and a literal ``Z``. The calendar part is checked strictly (no 30 February, no hour
-24), and the fraction is truncated to milliseconds, which is how the reference
-feed stores times.
+24), and the fraction is truncated to milliseconds, the precision balances and
+published records keep.
 """
 
 from pyspark.sql import Column

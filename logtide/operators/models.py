@@ -97,14 +97,14 @@ def issue_close_classifier(issues: DataFrame, holdout_share: float = 0.2, seed:
                          (F.col("_state") == "closed").cast("double").alias("label")))
     bucket = F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1000)) / F.lit(1000.0)
     data = per_issue.withColumn("split", F.when(bucket < holdout_share, "test").otherwise("train"))
-    pipeline = Pipeline(stages=[
+    estimator = Pipeline(stages=[
         RegexTokenizer(inputCol="title", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 14),
         IDF(inputCol="_tf", outputCol="_tfidf"),
         VectorAssembler(inputCols=["_tfidf", "is_pull_request"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(data.filter(F.col("split") == "train"))
+    model = estimator.fit(data.filter(F.col("split") == "train"))
     scored = model.transform(data)
     from pyspark.ml.functions import vector_to_array
     return scored.select(*key, "is_pull_request", "label", "split",

@@ -8,7 +8,7 @@ from pyspark.sql import Row
 from logtide.operators import balances as B
 from logtide.operators import transactions as T
 from logtide.sources.records import RECORD_SCHEMA
-from tests.reference import EPOCH, decode, distinct
+from tests.brute_force import EPOCH, decode, distinct
 
 UTC = dt.timezone.utc
 

@@ -7,7 +7,7 @@ import pytest
 from logtide.functions import int64_from_be
 from logtide.operators import colours as C
 from logtide.sources.records import RECORD_SCHEMA
-from tests.reference import distinct, java_trim
+from tests.brute_force import distinct, java_trim
 
 UTC = dt.timezone.utc
 

@@ -2,7 +2,6 @@ import itertools
 import random
 import re
 
-
 from logtide.operators.similarity import connected_groups, minhash_bands
 
 
