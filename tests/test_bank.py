@@ -208,3 +208,23 @@ def test_offset_audit_brute_force(spark, odd_dir):
                                           r["max_offset"], r["gaps"], r["regressions"])
            for r in topic_offset_audit(spark.read.parquet(path), offset_bucket=50).collect()}
     assert got == expect
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from pyspark.sql import functions as F
+    df = records(spark, WORKED)
+
+    def snapshot():
+        tx = T.decode_transactions(df)
+        enc = sorted(r["value"] for r in T.encode_transactions(T.accepted(tx)).collect())
+        bal = sorted((r["key"], r["t"]) for r in B.account_balances(tx).select("key", F.unix_micros("time").alias("t"))
+                     .collect())
+        days = sorted(tuple(r) for r in B.daily_account_totals(tx).collect())
+        return enc, bal, days
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
