@@ -20,7 +20,7 @@ def topic_offset_audit(records: DataFrame, offset_bucket: int = OFFSET_BUCKET) -
     partition is never sorted inside one task."""
     part = ["topic", "partition"]
     landed = records.groupBy(*part).agg(F.count(F.lit(1)).alias("rows"))
-    distinct = distinct_records(records).select(*RECORD_ID, "timestamp")
+    distinct = distinct_records(records.select(*RECORD_ID, "timestamp"))
     previous = running_aggregates(
         distinct, keys=part, order=["offset"], buckets=[F.floor(F.col("offset") / F.lit(offset_bucket))],
         maxes={"_prev": F.struct("offset", "timestamp")}, inclusive=False)

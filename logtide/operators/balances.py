@@ -101,7 +101,8 @@ def top_accounts_by_balance(balances: DataFrame, n: int = 100) -> DataFrame:
 def account_key_skew(records: DataFrame) -> DataFrame:
     """Share of distinct records per raw key (null keys form one row), ranked."""
     from logtide.sources.records import distinct_records
-    per_key = (distinct_records(records).select(F.col("key").cast("string").alias("key"))
+    ids = distinct_records(records.select("key", "topic", "partition", "offset"))
+    per_key = (ids.select(F.col("key").cast("string").alias("key"))
                .groupBy("key").agg(F.count(F.lit(1)).alias("records")))
     total = per_key.agg(F.sum("records").alias("_total")).withColumn("_one", F.lit(1))
     # The total is a single row: a bounded broadcast.

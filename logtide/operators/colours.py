@@ -240,7 +240,7 @@ def colour_votes_hourly(votes: DataFrame) -> DataFrame:
 
 def user_alias_forms(records: DataFrame) -> DataFrame:
     """Users written in several raw forms that normalisation merges."""
-    src = distinct_records(records).filter(F.col("key").isNotNull())
+    src = distinct_records(records.select("key", "topic", "partition", "offset")).filter(F.col("key").isNotNull())
     users = src.select(F.col("key").alias("raw"), normalized(F.col("key").cast("string")).alias("user")) \
         .filter(F.length("user") > 0)
     per_form = users.groupBy("user", "raw").agg(F.count(F.lit(1)).alias("_n"))
