@@ -389,3 +389,28 @@ def load_increment(pages: DataFrame, starts: DataFrame, current: DataFrame | Non
     cursors = starts.join(moved, PAIR, "full").select(
         *PAIR, F.greatest(F.col("start"), F.col("_m")).alias("start"))
     return new_current, cursors
+
+
+def run_increment(spark, pages: DataFrame, state_dir: str, run_id: int,
+                  first_starts: DataFrame | None = None) -> tuple[str, str]:
+    """One stored run of the incremental load.
+
+    Reads the current-issue table and cursors stored by the previous run (under
+    ``state_dir/current/run_id=N-1`` and ``state_dir/cursors/run_id=N-1``), or
+    ``first_starts`` for the first run, loads ``pages`` with :func:`load_increment`
+    and writes both tables for ``run_id`` as new folders (a replayed run rewrites
+    its own folders only). Returns the two folders written."""
+    base = state_dir.rstrip("/")
+    previous = run_id - 1
+    if previous >= 0:
+        current = spark.read.parquet(f"{base}/current/run_id={previous}")
+        starts = spark.read.parquet(f"{base}/cursors/run_id={previous}")
+    else:
+        if first_starts is None:
+            raise ValueError("the first run needs first_starts")
+        current, starts = None, first_starts
+    new_current, cursors = load_increment(pages, starts, current)
+    cur_path, cursor_path = f"{base}/current/run_id={run_id}", f"{base}/cursors/run_id={run_id}"
+    new_current.write.mode("overwrite").parquet(cur_path)
+    cursors.write.mode("overwrite").parquet(cursor_path)
+    return cur_path, cursor_path

@@ -11,10 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def as_records(df: DataFrame, key=None, value=None, topic: str | None = None) -> DataFrame:
-    """Project to the record frame's payload: ``key, value`` as bytes, optional topic."""
+def encode_value(col, value_format: str = "string") -> F.Column:
+    """Record value bytes: ``string`` (UTF-8 text), ``json`` (compact JSON of a
+    struct or value) or ``int64`` (8 big-endian bytes)."""
+    from logtide.functions import int64_be
+    c = F.col(col) if isinstance(col, str) else col
+    if value_format == "string":
+        return c.cast("string").cast("binary")
+    if value_format == "json":
+        return F.to_json(c).cast("binary")
+    if value_format == "int64":
+        return int64_be(c.cast("bigint"))
+    raise ValueError(f"unknown value format {value_format!r}")
+
+
+def as_records(df: DataFrame, key=None, value=None, topic: str | None = None,
+               value_format: str | None = None) -> DataFrame:
+    """Project to the record frame's payload: ``key, value`` as bytes, optional topic.
+    With ``value_format`` the value is encoded by :func:`encode_value` first."""
     k = F.col(key) if isinstance(key, str) else (key if key is not None else F.lit(None))
     v = F.col(value) if isinstance(value, str) else (value if value is not None else F.col("value"))
+    if value_format is not None:
+        v = encode_value(v, value_format)
     carried = [c for c in ("partition", "offset", "timestamp") if c in df.columns]
     cols = [k.cast("binary").alias("key"), v.cast("binary").alias("value"), *carried]
     if topic is not None:

@@ -117,3 +117,15 @@ def test_json_lines_and_page_files(spark, tmp_path):
     elements = I.ingest_issue_pages(pages).collect()
     assert sorted((e["repository"], e["position"] is None) for e in elements) == \
         [("r1", False), ("r1", False), ("r1", True)]
+
+
+def test_record_sink_encodings(spark):
+    from logtide.functions import int64_from_be
+    from logtide.sources.sinks import as_records
+    df = spark.createDataFrame([("red", 5, -2)], "colour string, n bigint, m bigint")
+    out = as_records(df, key="colour", value="n", value_format="int64").first()
+    assert out["key"] == b"red" and out["value"] == bytes([0, 0, 0, 0, 0, 0, 0, 5])
+    neg = as_records(df, key="colour", value="m", value_format="int64")
+    assert neg.select(int64_from_be("value")).first()[0] == -2
+    js = as_records(df.selectExpr("colour", "struct(n, m) AS v"), key="colour", value="v", value_format="json")
+    assert js.first()["value"] == b'{"n":5,"m":-2}'

@@ -85,3 +85,17 @@ def test_cursors_never_move_back(spark):
     assert got == {"r1": dt.datetime(2024, 3, 1), "r2": dt.datetime(2024, 5, 1)}
     again = {r["repository"]: r["updated_at"] for r in I.issue_cursors(issues, I.issue_cursors(issues, prev)).collect()}
     assert again == got
+
+
+def test_stored_daily_runs_equal_one_pass(spark, odd_dir, tmp_path):
+    all_pages = spark.read.parquet(f"{odd_dir}/issue_pages.parquet")
+    starts = I.source_starts(spark.read.parquet(f"{odd_dir}/issue_sources.parquet"),
+                             spark.read.parquet(f"{odd_dir}/issue_offsets.parquet"))
+    days = sorted(r[0] for r in all_pages.select(I.fetch_day(all_pages)).distinct().collect())[:6]
+    for run, day in enumerate(days):
+        todays = all_pages.filter(I.fetch_day(all_pages) == F.lit(day))
+        cur_path, _ = I.run_increment(spark, todays, str(tmp_path), run, starts)
+    subset = all_pages.filter(I.fetch_day(all_pages) <= F.lit(days[-1]))
+    want = {tuple(r) for r in I.incremental_issue_load(subset, starts).collect()}
+    got = {tuple(r) for r in spark.read.parquet(cur_path).select(*I.ISSUE, "updated_at", "state").collect()}
+    assert got == want
