@@ -113,10 +113,11 @@ def account_key_skew(records: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_accounts(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct accounts per UTC day, estimated with HyperLogLog++ (``rsd`` is the
-    relative standard deviation; memory per day is fixed)."""
-    return (accepted(transactions).groupBy(utc_date("time").alias("day"))
-            .agg(F.approx_count_distinct("key", rsd).cast("double").alias("accounts")))
+    """Distinct accounts per UTC day: HyperLogLog++ (``rsd`` is its relative
+    standard deviation), exact for days with few accounts."""
+    from logtide.operators.sketches import approx_distinct
+    days = accepted(transactions).select(utc_date("time").alias("day"), "key")
+    return approx_distinct(days, ["day"], "key", "accounts", rsd)
 
 
 def approx_amount_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -215,8 +215,10 @@ def colour_share_by_day(votes: DataFrame) -> DataFrame:
 
 
 def approx_voters_per_colour(votes: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Distinct users who ever voted for each colour (HyperLogLog++, fixed memory)."""
-    return votes.groupBy("colour").agg(F.approx_count_distinct("user", rsd).cast("double").alias("voters"))
+    """Distinct users who ever voted for each colour (HyperLogLog++, exact for
+    colours with few voters)."""
+    from logtide.operators.sketches import approx_distinct
+    return approx_distinct(votes, ["colour"], "user", "voters", rsd)
 
 
 def user_vote_history(votes: DataFrame) -> DataFrame:

@@ -318,8 +318,8 @@ def issue_update_churn(issues: DataFrame, n: int = 100) -> DataFrame:
 
 
 def approx_distinct_issue_authors(issues: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return (accepted_issues(issues).groupBy(*PAIR)
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("authors")))
+    from logtide.operators.sketches import approx_distinct
+    return approx_distinct(accepted_issues(issues), PAIR, "user_id", "authors", rsd)
 
 
 def page_fetch_audit(pages: DataFrame, elements: DataFrame) -> DataFrame:

@@ -73,12 +73,14 @@ def account_anomaly_scores(transactions: DataFrame, recent_days: int = 7,
 
 
 
-def issue_close_classifier(issues: DataFrame, holdout_share: float = 0.2, seed: int = 7) -> DataFrame:
+def issue_close_classifier(issues: DataFrame, holdout_share: float = 0.2, seed: int = 7,
+                           reg_param: float = 0.3) -> DataFrame:
     """Predict from an issue's first title and pull-request flag whether it is
-    closed by the end of the period.
+    seen closed within the period (any version with state ``closed``).
 
     Features: hashed title words (TF-IDF) and the pull-request flag; model:
-    logistic regression (MLlib). Issues are split into training and held-out sets
+    logistic regression (MLlib) with L2 strength ``reg_param``, so titles without
+    signal fall back to the prior instead of being memorised. Issues are split into training and held-out sets
     by a hash of their key, so the split is stable across runs. Output: one row per
     issue with the label, the split, the predicted probability and class.
     """
@@ -91,10 +93,9 @@ def issue_close_classifier(issues: DataFrame, holdout_share: float = 0.2, seed:
     order = F.struct("updated_at", "page_id", "position")
     per_issue = (ok.groupBy(*key)
                  .agg(F.min_by(F.struct("title", "pr_url"), order).alias("_first"),
-                      F.max_by("state", order).alias("_state"))
+                      F.max((F.col("state") == "closed").cast("double")).alias("label"))
                  .select(*key, F.col("_first.title").alias("title"),
-                         F.col("_first.pr_url").isNotNull().cast("double").alias("is_pull_request"),
-                         (F.col("_state") == "closed").cast("double").alias("label")))
+                         F.col("_first.pr_url").isNotNull().cast("double").alias("is_pull_request"), "label"))
     bucket = F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1000)) / F.lit(1000.0)
     data = per_issue.withColumn("split", F.when(bucket < holdout_share, "test").otherwise("train"))
     estimator = Pipeline(stages=[
@@ -102,7 +103,7 @@ def issue_close_classifier(issues: DataFrame, holdout_share: float = 0.2, seed:
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 14),
         IDF(inputCol="_tf", outputCol="_tfidf"),
         VectorAssembler(inputCols=["_tfidf", "is_pull_request"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg_param),
     ])
     model = estimator.fit(data.filter(F.col("split") == "train"))
     scored = model.transform(data)
