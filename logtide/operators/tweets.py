@@ -244,7 +244,8 @@ def tweet_version_report(records: DataFrame) -> DataFrame:
 
 def tokens_of(text: Column) -> Column:
     """Maximal runs of letters, digits, underscore, ``#`` and ``@``, lower-cased."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}_#@]+)"), 1)
+    runs = F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}_#@]+)"), 1)
+    return F.transform(runs, lambda token: F.lower(token))
 
 
 def trending_terms(records: DataFrame, top: int = 50, min_share: float = 0.01) -> DataFrame:
