@@ -29,6 +29,7 @@ def json_has_field(text, name: str) -> Column:
 
 
 def is_decimal_text(text) -> Column:
+    """True when the text is a decimal number (optional sign, fraction, exponent)."""
     return F.coalesce(_c(text).rlike(DECIMAL_PATTERN), F.lit(False))
 
 

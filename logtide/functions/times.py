@@ -18,6 +18,7 @@ def _c(col) -> Column:
 
 
 def is_z_instant_text(text) -> Column:
+    """True when the text has the ``YYYY-MM-DDTHH:MM:SS[.f]Z`` shape (calendar not checked)."""
     return F.coalesce(_c(text).rlike(Z_INSTANT_PATTERN), F.lit(False))
 
 

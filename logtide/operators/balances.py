@@ -29,6 +29,7 @@ def utc_date(ts) -> F.Column:
 
 
 def floored_time(col) -> F.Column:
+    """A time, or the epoch when it is earlier."""
     c = F.col(col) if isinstance(col, str) else col
     return F.greatest(c, F.lit(EPOCH).cast("timestamp"))
 

@@ -49,6 +49,7 @@ def normalize_values(df: DataFrame, value: str = "value", to: str | None = None)
 
 
 def keep_allowed(df: DataFrame, col: str = "colour", allowed: Sequence[str] = ALLOWED_COLOURS) -> DataFrame:
+    """Keep rows whose colour is on the allow-list."""
     return df.filter(F.col(col).isin(*allowed))
 
 
@@ -91,6 +92,7 @@ def vote_reasons(records: DataFrame, allowed: Sequence[str] = ALLOWED_COLOURS) -
 
 
 def vote_rejects_by_reason(records: DataFrame, allowed: Sequence[str] = ALLOWED_COLOURS) -> DataFrame:
+    """Distinct votes per cleaning outcome: a quarantine report."""
     return vote_reasons(records, allowed).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -128,6 +130,7 @@ def colour_counts_filter_after(records: DataFrame, allowed: Sequence[str] = ALLO
 
 
 def colour_counts_as_of(votes: DataFrame, cutoff: str | _dt.datetime = "2025-04-01T00:00:00Z") -> DataFrame:
+    """Users per colour over the votes strictly before ``cutoff``."""
     limit = F.to_timestamp(F.lit(cutoff)) if isinstance(cutoff, str) else F.lit(cutoff).cast("timestamp")
     return counts_of_latest(votes.filter(F.col("timestamp") < limit))
 

@@ -29,12 +29,14 @@ def _ts_field(field: str) -> dict:
 
 
 def key_schema(name: str = "IssueKey", version: int = 1) -> dict:
+    """Connect schema of the issue key struct."""
     return {"type": "struct", "optional": False, "name": name, "version": version, "fields": [
         _field("owner", "string"), _field("repository", "string"), _field("number", "int32")]}
 
 
 def value_schema(name: str = "IssueValue", version: int = 2, user_name: str = "UserValue",
                  pr_name: str = "PrValue") -> dict:
+    """Connect schema of the issue value struct (author required, pull request optional)."""
     user = {"type": "struct", "optional": False, "field": "user", "name": user_name, "version": 1,
             "fields": [_field("url", "string"), _field("id", "int64"), _field("login", "string")]}
     pr = {"type": "struct", "optional": True, "field": "pull_request", "name": pr_name, "version": 1,

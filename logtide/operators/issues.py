@@ -141,6 +141,7 @@ def parse_issues(elements: DataFrame) -> DataFrame:
 
 
 def accepted_issues(issues: DataFrame) -> DataFrame:
+    """Rows of :func:`parse_issues` that passed validation."""
     return issues.filter(F.col("error").isNull())
 
 
@@ -155,6 +156,7 @@ def issue_reject_reasons(elements: DataFrame) -> DataFrame:
 
 
 def issue_reject_summary(elements: DataFrame) -> DataFrame:
+    """Elements per first failing field, ``ok`` or ``bad_page``."""
     return issue_reject_reasons(elements).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -175,11 +177,13 @@ def current_issue_versions(issues: DataFrame) -> DataFrame:
 
 
 def current_issues(issues: DataFrame) -> DataFrame:
+    """Latest accepted version per issue: the columns of the current-issue table."""
     return current_issue_versions(issues).select(
         *ISSUE, "title", "state", "created_at", "updated_at", "user_login", "is_pull_request")
 
 
 def issue_state_counts(current: DataFrame) -> DataFrame:
+    """Current issues and pull requests per repository and state."""
     return current.groupBy(*PAIR, "state", "is_pull_request").agg(F.count(F.lit(1)).alias("issues"))
 
 
@@ -307,6 +311,7 @@ def top_issue_authors(current: DataFrame, n: int = 10) -> DataFrame:
 
 
 def issue_update_churn(issues: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` issues with the most distinct update times."""
     per_version = accepted_issues(issues).select(*ISSUE, "updated_at").dropDuplicates([*ISSUE, "updated_at"])
     per = per_version.groupBy(*ISSUE).agg(F.count(F.lit(1)).alias("updates"),
                                           F.min("updated_at").alias("first_seen"),
@@ -318,6 +323,7 @@ def issue_update_churn(issues: DataFrame, n: int = 100) -> DataFrame:
 
 
 def approx_distinct_issue_authors(issues: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Distinct authors per repository (estimate, exact for small repositories)."""
     from logtide.operators.sketches import approx_distinct
     return approx_distinct(accepted_issues(issues), PAIR, "user_id", "authors", rsd)
 
@@ -345,6 +351,7 @@ def page_fetch_audit(pages: DataFrame, elements: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- incremental loads
 
 def fetch_day(pages: DataFrame) -> Column:
+    """UTC day a page was fetched: the unit of a daily incremental run."""
     return utc_date("fetched_at")
 
 

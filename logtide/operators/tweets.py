@@ -59,6 +59,7 @@ def term_pattern(terms: Sequence[str]) -> str:
 
 
 def mentions(text: Column, terms: Sequence[str]) -> Column:
+    """True when the text mentions any of ``terms`` as a whole word (case ignored)."""
     return F.coalesce(text.rlike(term_pattern(terms)), F.lit(False))
 
 
@@ -83,6 +84,7 @@ def followers(parsed: DataFrame) -> Column:
 
 
 def status_text(parsed: DataFrame) -> Column:
+    """The ``text`` field when it is a JSON string."""
     return json_string(F.col("_v"), "$.text")
 
 
@@ -186,6 +188,7 @@ def author_follower_changes(records: DataFrame) -> DataFrame:
 
 
 def important_share_by_day(records: DataFrame, threshold: int = IMPORTANT_THRESHOLD) -> DataFrame:
+    """Statuses per UTC day and the share whose author passes the follower threshold."""
     parsed = parse_feed(records)
     important = (followers(parsed) > F.lit(threshold)).cast("int")
     return (parsed.filter("is_status").groupBy(utc_date("timestamp").alias("day"))
@@ -211,6 +214,7 @@ def feed_kinds(records: DataFrame) -> DataFrame:
 
 
 def tweet_feed_quality(records: DataFrame) -> DataFrame:
+    """Distinct records per UTC day and kind."""
     return (feed_kinds(records).groupBy(utc_date("timestamp").alias("day"), "kind")
             .agg(F.count(F.lit(1)).alias("records")))
 

@@ -13,5 +13,6 @@ RECORD_TABLES = ("bank_transactions", "colour_votes", "tweet_records")
 
 
 def offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition of the landed logs: offsets, gaps, redeliveries, time regressions."""
     logs = [read_table(spark, tables_dir, t).select(*RECORD_SCHEMA.fieldNames()) for t in RECORD_TABLES]
     return topic_offset_audit(balanced(reduce(DataFrame.unionByName, logs)))

@@ -102,6 +102,7 @@ def _totals_before(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
 
 
 def current_colour_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Totals after the last micro-batch of :func:`favourite_colour_job`."""
     rows = read_batches(spark, f"{sink}/counts")
     last = rows.agg(F.max("batch_id").alias("_b"))
     return rows.join(F.broadcast(last), rows["batch_id"] == last["_b"]).select("colour", "count")
@@ -125,6 +126,7 @@ def stream_latest_colour(spark: SparkSession, source: str, sink: str, checkpoint
 
 
 def latest_colour_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest-colour table kept by :func:`stream_latest_colour`."""
     rows = read_batches(spark, sink)
     pos = F.struct(*[F.col(c) for c in ORDER])
     return rows.groupBy("user").agg(F.max_by(F.struct("colour", *ORDER), pos).alias("_l")) \
@@ -153,6 +155,7 @@ def stream_colour_votes_hourly(spark: SparkSession, source: str, sink: str, chec
 
 
 def hourly_vote_table(spark: SparkSession, sink: str) -> DataFrame:
+    """Votes and voters per colour and hour from :func:`stream_colour_votes_hourly`."""
     rows = read_batches(spark, sink)
     current = rows.groupBy("window_start", "colour", "user").agg(F.max_by("votes", "batch_id").alias("votes"))
     return current.groupBy("window_start", "colour").agg(F.sum("votes").alias("votes"),
