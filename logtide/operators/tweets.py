@@ -253,18 +253,14 @@ def tokens_of(text: Column) -> Column:
 
 
 def trending_terms(records: DataFrame, top: int = 50, min_share: float = 0.01) -> DataFrame:
-    """Per UTC day the most frequent tokens of status texts.
-
-    Counts are exact (a partially aggregated group-by that spills rather than
-    holding a day in memory); a token is reported when it holds at least
-    ``min_share`` of the day's tokens, at most ``top`` per day."""
+    """Per UTC day the most frequent tokens of status texts, found with bounded
+    memory (mergeable Misra-Gries summaries, see
+    :func:`logtide.operators.sketches.heavy_hitters`): every token above 2 % of the
+    day's tokens, none below ``min_share``, counts at most 1 % of the day above
+    the exact ones and never below."""
+    from logtide.operators.sketches import heavy_hitters
     parsed = parse_feed(records)
-    toks = parsed.filter("is_status").select(
-        utc_date("timestamp").alias("day"), F.explode(tokens_of(status_text(parsed))).alias("token"))
-    counts = toks.groupBy("day", "token").agg(F.count(F.lit(1)).alias("count"))
-    totals = counts.groupBy("day").agg(F.sum("count").alias("_total"))
-    # One row per day: small enough to broadcast.
-    ranked = counts.join(F.broadcast(totals), "day") \
-        .filter(F.col("count") >= F.lit(min_share) * F.col("_total")) \
-        .withColumn("_r", F.row_number().over(Window.partitionBy("day").orderBy(F.col("count").desc(), "token")))
-    return ranked.filter(F.col("_r") <= top).select("day", "token", "count")
+    days = parsed.filter("is_status").select(
+        utc_date("timestamp").cast("string").alias("day"), tokens_of(status_text(parsed)).alias("tokens"))
+    found = heavy_hitters(days, "day", "tokens", top, min_share)
+    return found.select(F.col("day").cast("date").alias("day"), F.col("item").alias("token"), "count")

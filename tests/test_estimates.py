@@ -132,3 +132,29 @@ def test_close_classifier_scores_every_issue(spark, small_dir):
     assert scored.count() == I.current_issues(issues).count()
     assert scored.filter(F.col("probability_closed").isNull()).count() == 0
     assert not math.isnan(scored.agg(F.avg("probability_closed")).first()[0])
+
+
+def test_heavy_hitters_bounds_under_pruning(spark):
+    import random
+    from logtide.operators.sketches import heavy_hitters
+    rnd = random.Random(9)
+    # Made-up Zipf-like item streams over two groups, far more distinct items than counters.
+    items = [f"t{i}" for i in range(3000)]
+    weights = [1.0 / (i + 1) ** 1.1 for i in range(3000)]
+    rows = [(g, rnd.choices(items, weights, k=40)) for g in ("a", "b") for _ in range(1500)]
+    df = spark.createDataFrame(rows, "grp string, items array<string>").repartition(6)
+    k = 150
+    got = {(r["grp"], r["item"]): r["count"]
+           for r in heavy_hitters(df, "grp", "items", top=1000, min_share=0.01, k=k).collect()}
+    exact = {}
+    totals = Counter()
+    for g, its in rows:
+        totals[g] += len(its)
+        for t in its:
+            exact[(g, t)] = exact.get((g, t), 0) + 1
+    for (g, t), count in got.items():
+        n = totals[g]
+        assert exact[(g, t)] <= count <= exact[(g, t)] + n / (k + 1) * 1.0001
+    for (g, t), e in exact.items():
+        if e > 0.01 * totals[g] + totals[g] / (k + 1):
+            assert (g, t) in got
