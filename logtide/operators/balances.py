@@ -133,18 +133,35 @@ def approx_amount_quantiles(transactions: DataFrame, accuracy: int = 10_000) ->
 
 def account_sessions(transactions: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Activity sessions per account: maximal runs of transactions (in time order)
-    where each follows the previous within ``gap`` (inclusive)."""
+    where each follows the previous within ``gap`` (inclusive).
+
+    One bucketed scan (buckets = UTC days of each account): inside a bucket a
+    window finds each row's predecessor; per bucket, the first and last time and
+    the last session start found inside it are aggregated; a prefix over the
+    account's buckets (one row per active day) carries the latest time and the
+    session in effect into the next bucket. No account is sorted in one task."""
     acc = accepted(transactions).select("key", "time", "amount", "partition", "offset")
-    order = ["time", "partition", "offset"]
-    day = [F.floor(F.unix_micros("time") / F.lit(MICROS_PER_DAY))]
-    with_prev = running_aggregates(acc, keys=["key"], order=order, buckets=day,
-                                   maxes={"_prev": F.col("time")}, inclusive=False)
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev").isNull()
-                         | ((F.unix_micros("time") - F.unix_micros("_prev")) > F.lit(gap_micros)),
-                         F.col("time")))
-    labelled = running_aggregates(starts.drop("_prev"), keys=["key"], order=order, buckets=day,
-                                  maxes={"session_start": F.col("_start")})
+    gap = F.lit(gap_micros)
+    staged = acc.withColumn("_rk", F.struct("key")) \
+        .withColumn("_bk", F.floor(F.unix_micros("time") / F.lit(MICROS_PER_DAY)))
+    in_bucket = Window.partitionBy("_rk", "_bk").orderBy("time", "partition", "offset")
+    local = staged.withColumn("_prev", F.lag("time").over(in_bucket))
+    local_start = F.when(F.col("_prev").isNotNull()
+                         & ((F.unix_micros("time") - F.unix_micros("_prev")) > gap), F.col("time"))
+    per_bucket = local.groupBy("_rk", "_bk").agg(
+        F.min("time").alias("_first"), F.max("time").alias("_last"), F.max(local_start).alias("_inner_start"))
+    before = Window.partitionBy("_rk").orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = per_bucket.withColumn("_before", F.max("_last").over(before))
+    opens = F.col("_before").isNull() | ((F.unix_micros("_first") - F.unix_micros("_before")) > gap)
+    with_start = with_prev.withColumn(
+        "_bucket_start", F.coalesce(F.col("_inner_start"), F.when(opens, F.col("_first"))))
+    carried = with_start.select("_rk", "_bk", "_before",
+                                F.max("_bucket_start").over(before).alias("_carried"))
+    joined = local.join(carried, ["_rk", "_bk"])
+    prev = F.coalesce(F.col("_prev"), F.col("_before"))
+    start = F.when(prev.isNull() | ((F.unix_micros("time") - F.unix_micros(prev)) > gap), F.col("time"))
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    labelled = joined.withColumn("session_start", F.coalesce(F.max(start).over(upto), F.col("_carried")))
     return (labelled.groupBy("key", "session_start")
             .agg(F.max("time").alias("session_end"), F.count(F.lit(1)).alias("transactions"),
                  F.sum("amount").alias("amount")))
