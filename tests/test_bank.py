@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from logtide.operators import balances as B
 from logtide.operators import transactions as T
@@ -67,9 +67,8 @@ def test_encoded_records_round_trip(spark):
     assert encoded[0] == '{"name":"john","amount":10,"time":"2024-01-01T00:00:05Z"}'
     assert encoded[2] == '{"name":"john","amount":-2,"time":"2024-01-01T00:00:09.120Z"}'
     back = T.decode_transactions(T.encode_transactions(tx).select(
-        "key", "value", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("t").alias("topic"),
-        "partition", "offset", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast(
-            "timestamp").alias("timestamp")))
+        "key", "value", F.lit("t").alias("topic"), "partition", "offset",
+        F.lit(None).cast("timestamp").alias("timestamp")))
     assert sorted((r["key"], r["amount"], r["time"]) for r in back.collect()) == \
         sorted((r["key"], r["amount"], r["time"]) for r in tx.collect())
 
