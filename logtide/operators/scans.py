@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtide.session import shared_dir
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -93,6 +95,10 @@ def global_rank(df: DataFrame, order: Sequence, name: str = "rank",
         .withColumn("_rid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_rid", 33)) \
         .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)))
+    # Positions come from task partition ids, so both uses below must read the
+    # same materialised rows: a reliable checkpoint in the shared folder.
+    shared_dir(spark)
+    ordered = ordered.checkpoint()
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
