@@ -129,3 +129,13 @@ def test_record_sink_encodings(spark):
     assert neg.select(int64_from_be("value")).first()[0] == -2
     js = as_records(df.selectExpr("colour", "struct(n, m) AS v"), key="colour", value="v", value_format="json")
     assert js.first()["value"] == b'{"n":5,"m":-2}'
+
+
+def test_record_sink_and_source_round_trip(spark, odd_dir, tmp_path):
+    from logtide.sources.records import read_records
+    from logtide.sources.sinks import write_records
+    src = spark.read.parquet(f"{odd_dir}/colour_votes.parquet")
+    write_records(src, str(tmp_path / "topic"))
+    back = read_records(spark, str(tmp_path / "topic"))
+    assert back.columns == src.columns
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, src.collect()))
