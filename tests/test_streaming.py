@@ -112,3 +112,14 @@ def test_hourly_votes_stream_equals_batch(spark, odd_tables):
     cols = ["window_start", "colour", "votes", "voters"]
     assert rows(SC.hourly_vote_table(spark, sink), cols) == \
         rows(C.colour_votes_hourly(C.clean_colour_votes(df)), cols)
+
+
+def test_important_tweets_with_a_redelivery_horizon(spark, odd_tables):
+    df = odd_tables["tweet_records"]
+    src, sink, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("src-", "sink-", "ckpt-"))
+    land(df, src, 0.0, 0.5)
+    ST.important_tweets_job(spark, src, sink, ckpt, max_files_per_trigger=1, redelivery_horizon="3650 days")
+    land(df, src, 0.5, 1.01)
+    ST.important_tweets_job(spark, src, sink, ckpt, max_files_per_trigger=1, redelivery_horizon="3650 days")
+    cols = ["key", "value", "partition", "offset", "timestamp"]
+    assert rows(spark.read.parquet(sink), cols) == rows(W.important_tweets(W.keyword_tweets(df)), cols)
