@@ -28,10 +28,13 @@ CHECK_ORDER = ("url", "html_url", "title", "created_at", "updated_at", "number",
                "user.url", "user.html_url", "user.id", "user.login", "pull_request")
 
 
-def _small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a configuration table after checking its size; larger tables are
-    joined with a shuffle instead."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def _small(df: DataFrame) -> DataFrame:
+    """A per-repository configuration table on the build side of a join.
+
+    No hint and no eager count: adaptive execution measures the table once it is
+    materialised and broadcasts it when it is below
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``, else keeps a shuffle join."""
+    return df
 
 
 # ---------------------------------------------------------------- ingestion
