@@ -3,9 +3,8 @@
 Each text becomes a set of word bigrams; ``num_hashes`` MinHash values are
 computed with seeded ``xxhash64`` columns and per-document minima. The signature is cut into bands
 of ``rows_per_band`` values; texts sharing any band bucket are linked, and groups
-are the connected components of those links, found by iterative min-label
-propagation over (record, bucket) incidences. No pair list is ever built, so a
-text repeated a million times costs a million incidences, not 10^12 pairs.
+are the connected components of those links. No pair list is ever built, so a
+text repeated a million times costs a million links, not 10^12 pairs.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtide.operators.components import connected_components
 from logtide.operators.tweets import parse_feed, status_text, tokens_of, json_string
-from logtide.session import shared_dir
 
 
 def minhash_bands(docs: DataFrame, text_col: str, num_hashes: int = 24,
@@ -38,27 +37,15 @@ def minhash_bands(docs: DataFrame, text_col: str, num_hashes: int = 24,
         .select("node", F.struct("band", "hash").alias("bucket"))
 
 
-def connected_groups(incidence: DataFrame, max_rounds: int = 30) -> DataFrame:
+def connected_groups(incidence: DataFrame) -> DataFrame:
     """``node, group``: connected components of nodes linked through shared buckets.
 
-    Labels start as the node itself and each round takes the smallest label over
-    every bucket a node is in. Rounds are checkpointed to the session's shared
-    checkpoint folder; the loop ends when no label changes."""
-    spark = incidence.sparkSession
-    shared_dir(spark)
-    shared = incidence.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("bucket")
-    edges = incidence.join(shared, "bucket", "left_semi").checkpoint()
-    labels = edges.select("node").distinct().withColumn("group", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        per_bucket = edges.join(labels, "node").groupBy("bucket").agg(F.min("group").alias("_g"))
-        proposed = edges.join(per_bucket, "bucket").groupBy("node").agg(F.min("_g").alias("_g"))
-        step = labels.join(proposed, "node", "left").select(
-            "node", F.least("group", F.coalesce("_g", F.col("group"))).alias("group"),
-            F.coalesce(F.col("_g") < F.col("group"), F.lit(False)).alias("_changed")).checkpoint()
-        labels = step.select("node", "group")
-        if step.filter("_changed").limit(1).count() == 0:
-            break
-    return labels
+    Every node of a bucket is linked to the bucket's smallest node, so a bucket costs as
+    many links as it has nodes. The group is named after its smallest node. A node
+    that shares no bucket has no row."""
+    first = incidence.groupBy("bucket").agg(F.min("node").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    links = incidence.join(first, "bucket").select("node", "_first")
+    return connected_components(links).withColumnRenamed("component", "group")
 
 
 def tweet_near_duplicates(records: DataFrame, num_hashes: int = 24, rows_per_band: int = 4) -> DataFrame:

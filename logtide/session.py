@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,8 +33,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder for one run of a job."""
-    base = shared_dir(spark)
-    path = f"{base}/logtide-{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    path = f"{shared_dir(spark)}/logtide-{name}-{uuid.uuid4().hex[:12]}"
+    if path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table in the shared folder and read back.
+
+    Later reads neither repeat the work before it nor depend on any executor's disk."""
+    path = f"{scratch_path(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
