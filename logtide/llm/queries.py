@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import decontamination, length_histogram, packing, quality_rules, secrets, simhash
+from logtide.llm import (decontamination, length_histogram, packing, quality_model, quality_rules, secrets, simhash, toxicity,
+                         warc)
+from logtide.session import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +56,30 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents contain to at least four fifths."""
     return decontamination.contained_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"),
                                            shingle_words=5, threshold=0.8)
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from learning, by the CRC-32 of its id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs, held = _table(spark, tables_dir, "documents").select("doc_id", "text"), _held_out(5, 0)
+    model = toxicity.fit(docs, _table(spark, tables_dir, "labels").filter(~held))
+    return toxicity.score(docs, model).select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labelled ones."""
+    docs, held = _table(spark, tables_dir, "documents").select("doc_id", "text"), _held_out(4, 2)
+    weights = quality_model.fit(docs, _table(spark, tables_dir, "labels").filter(~held))
+    return quality_model.score(docs, weights).select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, then report what the archives hold for each."""
+    archives = warc.write_archives(_table(spark, tables_dir, "pages"), scratch_path(spark, "warc"))
+    return warc.read_archives(spark, archives).select(
+        F.col("id").alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "digest").alias("payload_digest"), "record_type", "refers_to")
