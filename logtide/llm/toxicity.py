@@ -24,6 +24,7 @@ from logtide.llm.training import labelled_sample
 from logtide.session import stored
 
 DECAY = 0.6
+POWER = 3
 LONGEST = 16
 #: Letters, and places for all other characters.
 ALPHABET = 64
@@ -65,27 +66,54 @@ def subsequences(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray,
             yield np.array(at[part:part + 4096]), (x[:, i] * ALPHABET + x[:, j]) * ALPHABET + x[:, k], weights
 
 
-def vectors(words: Sequence[str]) -> np.ndarray:
-    """The words in the kernel's own space; their products are the kernel."""
-    out = np.zeros((len(words), ALPHABET ** 3), np.float32)
-    for at, codes, weights in subsequences(words):
-        np.add.at(out, (at[:, None], codes), weights.astype(np.float32))
-    return out
+class Landmarks:
+    """A few words that others are compared with."""
+
+    def __init__(self, words: Sequence[str]):
+        self.words = list(words)
+        entries = [(code, i, w) for at, codes, weights in subsequences(self.words) for i, row in zip(at.tolist(), codes.tolist(), strict=True)
+                   for code, w in zip(row, weights.tolist(), strict=True)]
+        known = {code: n + 1 for n, code in enumerate(sorted({e[0] for e in entries}))}
+        self.index = np.zeros(ALPHABET ** 3, np.int32)
+        self.index[list(known)] = list(known.values())
+        self.weights = np.zeros((len(known) + 1, len(self.words)), np.float32)
+        for code, i, w in entries:
+            self.weights[known[code], i] += w
+
+    def kernel(self, words: Sequence[str]) -> np.ndarray:
+        """The kernel of each word with each landmark, raised to ``POWER`` so that only close words count."""
+        out = np.zeros((len(words), len(self.words)), np.float32)
+        for at, codes, weights in subsequences(words):
+            found = self.index[codes]
+            row, triple = np.nonzero(found)
+            if len(row):
+                first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
+                parts = self.weights[found[row, triple]] * weights[triple, None].astype(np.float32)
+                out[at[row[first]]] = np.add.reduceat(parts, first)
+        return out ** POWER
+
+
+def diverse(words: Sequence[str], count: int, alike: float = 0.5) -> list[str]:
+    """The first ``count`` words of which none is too close to an earlier one."""
+    kernel, chosen = Landmarks(words).kernel(words), []
+    for i in range(len(words)):
+        if len(chosen) < count and all(kernel[i, j] < alike ** POWER for j in chosen):
+            chosen.append(i)
+    return [words[i] for i in chosen]
 
 
 class WordModel:
-    """A support vector machine over landmark words, folded into one weight per letter triple."""
+    """A support vector machine in the space that the Nyström method spans over landmark words."""
 
-    def __init__(self, landmarks: Sequence[str], toxic: Sequence[str], clean: Sequence[str], ridge: float = 0.1):
-        marks = vectors(landmarks)
-        values, axes = np.linalg.eigh(marks @ marks.T)
+    def __init__(self, landmarks: Sequence[str], toxic: Sequence[str], clean: Sequence[str], counts: Sequence[int], ridge: float = 0.1):
+        """``counts`` tells how much each toxic word weighs."""
+        self.marks = Landmarks(landmarks)
+        values, axes = np.linalg.eigh(self.marks.kernel(landmarks).astype(float))
         good = values > 1e-4
         project = axes[:, good] / np.sqrt(values[good])
-        words = [*toxic, *clean]
-        kernel = np.concatenate([vectors(words[i:i + 500]) @ marks.T for i in range(0, len(words), 500)])
-        x = np.hstack([kernel @ project, np.ones((len(words), 1))])
+        x = np.hstack([self.marks.kernel([*toxic, *clean]) @ project, np.ones((len(toxic) + len(clean), 1))])
         y = np.array([1.0] * len(toxic) + [-1.0] * len(clean))
-        cost = np.where(y > 0, 1 / max(1, len(toxic)), 1 / max(1, len(clean))) * len(words) / 2
+        cost = np.r_[np.sqrt(counts) / np.sqrt(counts).sum(), np.full(len(clean), 1 / max(1, len(clean)))] * len(y) / 2
         w = np.zeros(x.shape[1])
         for _ in range(30):  # Newton steps for the squared hinge loss
             inside = y * (x @ w) < 1
@@ -94,15 +122,12 @@ class WordModel:
             if np.allclose(new, w, atol=1e-6):
                 break
             w = new
-        self.table, self.bias = (project @ w[:-1] @ marks).astype(np.float32), float(w[-1])
-        self.slope, self.offset = 4.0, 0.0
+        self.weights, self.bias = (project @ w[:-1]).astype(np.float32), float(w[-1])
+        self.boundary = 0.0
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """Above zero for insults, about one for those learned."""
-        out = np.zeros(len(words), np.float32)
-        for at, codes, weights in subsequences(words):
-            out[at] = self.table[codes] @ weights.astype(np.float32)
-        return out + self.bias
+        return self.marks.kernel(words) @ self.weights + self.bias
 
 
 def _margins(docs: DataFrame, model: WordModel) -> DataFrame:
@@ -124,35 +149,41 @@ def _margins(docs: DataFrame, model: WordModel) -> DataFrame:
     return docs.select("id", "text").mapInArrow(most, f"id {docs.schema['id'].dataType.simpleString()}, margin double")
 
 
-def _vocabulary(sample: DataFrame) -> DataFrame:
-    """``word, toxic, clean``: in how many toxic and clean documents each word stands."""
+def _words(sample: DataFrame) -> DataFrame:
+    """``id, word, label`` for every distinct word of each document."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1), strict=True):
+            for i, text in enumerate(batch.column(1)):
                 words = list(words_of(text.as_py()))
-                yield pa.record_batch([pa.array(words, pa.string()), pa.array([label.as_py()] * len(words), pa.int32())], names=["word", "label"])
+                at = pa.array([i] * len(words), pa.int64())
+                yield pa.record_batch([batch.column(0).take(at), pa.array(words, pa.string()), batch.column(2).take(at)], names=["id", "word", "label"])
 
-    return sample.select("text", "label").mapInArrow(split, "word string, label int").groupBy("word") \
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    return sample.select("id", "text", "label").mapInArrow(split, f"id {sample.schema['id'].dataType.simpleString()}, word string, label int")
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, landmarks: int = 160, clean_words: int = 6_000,
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, landmarks: int = 64, clean_words: int = 6_000,
         id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> WordModel | None:
     """A model learned from at most about ``max_rows`` labelled documents; None if they show no insults.
 
-    Insults are words that stand in toxic documents far more often than chance allows, given how many
-    words were looked at. Each is also learned with a mark or a letter put in. Clean examples are a sample of
-    ``clean_words`` words, then as many that the first model takes for insults although they are in clean documents."""
+    Words that stand in toxic documents far more often than chance allows, given how many words were looked at, are
+    suspects. Each toxic document names its strongest suspects, so that words which only come along in copied texts drop
+    out. Words named are learned as insults, also with a mark or a letter put in. Clean examples are a sample of
+    ``clean_words`` words, then as many that a first model takes for insults although they are in clean documents; the
+    closest of these become landmarks too."""
     sample = stored(labelled_sample(docs, labels, label_col, max_rows, id_col, text_col), "labelled")
-    words = stored(_vocabulary(sample), "words")
+    words = stored(_words(sample).groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")), "words")
     n, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < n:
         return None
     base, seen, rate = toxic / n, words.count(), F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(rate / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - rate) / (1 - base))).otherwise(0)
     strange = words.filter(rate > max(0.5, base)).withColumn("surprise", surprise).filter(F.col("surprise") > math.log(100 * seen))
-    insults = [r["word"] for r in strange.orderBy(F.desc("surprise"), "word").limit(landmarks * 3 // 4 * 4).collect()]
+    strange = strange.orderBy(F.desc("surprise"), "word").limit(2000)
+    said = _words(sample.filter("label = 1")).join(F.broadcast(strange), "word").groupBy("id") \
+        .agg(F.collect_list(F.struct("surprise", "word")).alias("suspects"))
+    telling = said.select(F.explode(F.filter("suspects", lambda s: 2 * s["surprise"] >= F.array_max("suspects")["surprise"])).alias("s")).select("s.word")
+    insults = dict(telling.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "word").collect())
     if not insults:
         return None
     is_clean = words.filter((F.col("toxic") <= F.col("clean") * 2 * base / (1 - base)) & (F.col("clean") > 0))
@@ -160,29 +191,34 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, landmarks: i
     clean = sorted(r["word"] for r in is_clean.filter(F.pmod(F.xxhash64("word"), F.lit(1_000_000)) < int(1_000_000 * share)).select("word").collect())
     rnd = np.random.default_rng(0)
     changed = [w[:i] + c + w[i:] for w in insults for i, c in [(int(rnd.integers(1, len(w))), "-.*x1"[int(rnd.integers(5))])]]
-    model = None
+    marks, alike, model = diverse(list(insults), landmarks), [], None
     for _ in range(3):
-        marks = [*insults[:landmarks * 3 // 4], *clean[::max(1, len(clean) // (landmarks // 4))][:landmarks // 4]]
-        model = WordModel(marks, [*insults, *changed], clean or ["the"])
+        model = WordModel([*marks, *alike], [*insults, *changed], clean, [*insults.values()] * 2)
         wrong = _margins(is_clean.select(F.col("word").alias("id"), F.col("word").alias("text")), model).filter("margin > -0.5")
         hard = [r["id"] for r in wrong.orderBy(F.desc("margin"), "id").limit(clean_words).collect()]
         if not (new := set(hard).difference(clean)):
             break
         clean = sorted({*clean, *new})
-    # The boundary between documents: scaled margins of the sample, by logistic regression.
-    rows = np.array(_margins(sample, model).join(F.broadcast(sample.select("id", "label")), "id").select("margin", "label").collect(), float)
-    x, y, w = np.column_stack([np.clip(rows[:, 0], -2, 2), np.ones(len(rows))]), rows[:, 1], np.zeros(2)
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-x @ w))
-        w = w + np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 0.1 * np.eye(2), x.T @ (y - p) - 0.1 * w)
-    model.slope, model.offset = w.tolist()
+        alike = diverse([*alike, *hard[:2000]], 2 * landmarks)
+    known = np.array(_margins(sample, model).join(F.broadcast(sample.select("id", "label")), "id").select("margin", "label").collect(), float)
+    model.boundary = boundary(known[:, 0], known[:, 1])
     return model
 
 
+def boundary(margins: np.ndarray, labels: np.ndarray) -> float:
+    """The margin that parts toxic from clean documents with the fewest errors, nearer to the clean side of the gap."""
+    order = np.argsort(margins)
+    m, y = margins[order], labels[order]
+    wrong = np.cumsum(y)[:-1] + (1 - y)[::-1].cumsum()[::-1][1:]
+    wrong = np.where(m[1:] > m[:-1], wrong, len(m))
+    at = int(np.argmin(wrong)) if len(wrong) else 0
+    return float(m[at] + (m[min(at + 1, len(m) - 1)] - m[at]) / 3)
+
+
 def score(docs: DataFrame, model: WordModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``<id_col>, score`` for every row: how likely the text is toxic. Texts without words, and all texts without a model, are not."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     if model is None:
         return rows.select(F.col("id").alias(id_col), F.lit(0.0).alias("score"))
-    scaled = F.greatest(F.lit(-2.0), F.least(F.lit(2.0), F.col("margin"))) * model.slope + model.offset
-    return _margins(rows, model).select(F.col("id").alias(id_col), (1 / (1 + F.exp(-scaled))).alias("score"))
+    over = F.col("margin") - model.boundary
+    return _margins(rows, model).select(F.col("id").alias(id_col), (1 / (1 + F.exp(-2 * over))).alias("score"))
