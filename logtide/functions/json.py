@@ -11,16 +11,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Spark's JSON parsers stop after the first value. A text is one whole value when, put into
+# an array, it is followed at once by this mark.
+END_MARK = "~end~"
+
+
+def json_in_array(text) -> Column:
+    """The text as the first element of a JSON array that ends with ``END_MARK``."""
+    return F.concat(F.lit("["), _c(text), F.lit(f',"{END_MARK}"]'))
+
+
+def json_whole(text) -> Column:
+    """The text itself when it is exactly one JSON value, else null."""
+    parts = F.from_json(json_in_array(text), "array<string>")
+    return F.when((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == END_MARK), _c(text))
+
+
 def json_is_object(text) -> Column:
-    """True when the text is one JSON object, false otherwise (never null)."""
-    return F.coalesce(F.json_object_keys(_c(text)).isNotNull(), F.lit(False))
+    """True when the text is one JSON object and nothing more, false otherwise (never null)."""
+    return F.coalesce(F.json_object_keys(_c(text)).isNotNull() & json_whole(text).isNotNull(), F.lit(False))
 
 
 def json_has_field(text, name: str) -> Column:
@@ -39,4 +55,6 @@ def json_decimal_text(text) -> Column:
     Null when the text is not a decimal number or does not fit in BIGINT.
     """
     t = _c(text)
-    return F.when(is_decimal_text(t), t.try_cast("decimal(38,9)").try_cast("bigint"))
+    plain = F.regexp_extract(t, r"^(-?[0-9]+)(\.[0-9]+)?\z", 1)
+    return F.when(is_decimal_text(t), F.when(plain != "", plain.try_cast("bigint"))
+                  .otherwise(t.try_cast("decimal(38,9)").try_cast("bigint")))

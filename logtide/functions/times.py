@@ -9,7 +9,7 @@ published records keep.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Z_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+Z_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 EPOCH = "1970-01-01T00:00:00Z"
 
 

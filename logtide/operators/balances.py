@@ -113,12 +113,11 @@ def account_key_skew(records: DataFrame) -> DataFrame:
     return ranked.select("key", "records", "share", F.col("rank").cast("bigint").alias("rank"))
 
 
-def approx_daily_active_accounts(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct accounts per UTC day: HyperLogLog++ (``rsd`` is its relative
-    standard deviation), exact for days with few accounts."""
+def approx_daily_active_accounts(transactions: DataFrame) -> DataFrame:
+    """Estimated distinct accounts with an accepted transaction per UTC day."""
     from logtide.operators.sketches import approx_distinct
     days = accepted(transactions).select(utc_date("time").alias("day"), "key")
-    return approx_distinct(days, ["day"], "key", "accounts", rsd)
+    return approx_distinct(days, ["day"], "key", "accounts")
 
 
 def approx_amount_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -217,11 +217,10 @@ def colour_share_by_day(votes: DataFrame) -> DataFrame:
                           F.when(total > 0, F.col("users") / total).otherwise(F.lit(0.0)).alias("share"))
 
 
-def approx_voters_per_colour(votes: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Distinct users who ever voted for each colour (HyperLogLog++, exact for
-    colours with few voters)."""
+def approx_voters_per_colour(votes: DataFrame) -> DataFrame:
+    """Estimated distinct users who ever voted for each colour."""
     from logtide.operators.sketches import approx_distinct
-    return approx_distinct(votes, ["colour"], "user", "voters", rsd)
+    return approx_distinct(votes, ["colour"], "user", "voters")
 
 
 def user_vote_history(votes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions import parse_z_instant, ws_trim
+from logtide.functions.json import json_whole
 from logtide.operators.balances import utc_date, MICROS_PER_DAY
 from logtide.operators.common import evaluate_once
 from logtide.operators.scans import running_aggregates
@@ -42,7 +43,7 @@ def _small(df: DataFrame) -> DataFrame:
 def _parsed_bodies(pages: DataFrame) -> DataFrame:
     """Pages with ``_a``: the body's elements as JSON texts, or null when the body is
     not a JSON array. The body is parsed once."""
-    staged = pages.withColumn("_arr", F.from_json("body", "array<string>"))
+    staged = pages.withColumn("_arr", F.from_json(json_whole("body"), "array<string>"))
     is_array = F.col("_arr").isNotNull() & F.coalesce(F.col("body").rlike(r"^\s*\["), F.lit(False))
     return staged.withColumn("_a", F.when(is_array, F.col("_arr"))).drop("_arr")
 
@@ -325,10 +326,10 @@ def issue_update_churn(issues: DataFrame, n: int = 100) -> DataFrame:
                       *ISSUE, "updates", "first_seen", "last_seen")
 
 
-def approx_distinct_issue_authors(issues: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_issue_authors(issues: DataFrame) -> DataFrame:
     """Distinct authors per repository (estimate, exact for small repositories)."""
     from logtide.operators.sketches import approx_distinct
-    return approx_distinct(accepted_issues(issues), PAIR, "user_id", "authors", rsd)
+    return approx_distinct(accepted_issues(issues), PAIR, "user_id", "authors")
 
 
 def page_fetch_audit(pages: DataFrame, elements: DataFrame) -> DataFrame:

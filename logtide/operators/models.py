@@ -19,10 +19,11 @@ def account_anomaly_scores(transactions: DataFrame, recent_days: int = 7,
                            prior_weight: float = 5.0, threshold: float = 3.0) -> DataFrame:
     """Score each account's last ``recent_days`` UTC days against its own history.
 
-    Learned per account from the days before the recent window: mean and standard
-    deviation of the daily transaction count and daily amount, shrunk toward the
+    Learned per account from the calendar days between its first transaction and the recent
+    window: mean and standard deviation of the daily transaction count and daily amount, where
+    quiet days count as zero, shrunk toward the
     population's values with weight ``prior_weight`` days so that short histories
-    borrow strength. The recent window's average daily count and amount become
+    borrow strength. Deviations are taken to be at least those of random arrivals. The recent window's average daily count and amount become
     z-scores; ``score`` is the larger absolute z-score and ``anomalous`` marks
     scores above ``threshold``. Accounts active only in the recent window are
     scored against the population.
@@ -36,13 +37,19 @@ def account_anomaly_scores(transactions: DataFrame, recent_days: int = 7,
     daily = daily.withColumn("_one", F.lit(1)).join(F.broadcast(last_day), "_one") \
         .withColumn("recent", F.col("day") > F.date_sub("_last", recent_days))
     base = daily.filter(~F.col("recent"))
-    per_acct = base.groupBy("key").agg(
-        F.count(F.lit(1)).cast("double").alias("base_days"),
-        F.avg("n").alias("mu_n"), F.stddev_pop("n").alias("sd_n"),
-        F.avg("amt").alias("mu_a"), F.stddev_pop("amt").alias("sd_a"))
-    pop = base.agg(F.avg("n").alias("pmu_n"), F.stddev_pop("n").alias("psd_n"),
-                   F.avg("amt").alias("pmu_a"), F.stddev_pop("amt").alias("psd_a")) \
-        .withColumn("_one", F.lit(1))
+    span = F.datediff(F.date_sub(F.max("_last"), recent_days), F.min("day")) + 1
+    sums = base.groupBy("key").agg(span.cast("double").alias("base_days"), F.sum("n").alias("n"), F.sum(F.col("n") ** 2).alias("nn"),
+                                   F.sum("amt").alias("a"), F.sum(F.col("amt") ** 2).alias("aa"))
+
+    def moments(days, prefix: str) -> list:
+        """Mean and standard deviation per calendar day, where days without transactions count as zero."""
+        return [f(total, squares, days).alias(f"{prefix}{name}") for total, squares, tail in (("n", "nn", "n"), ("a", "aa", "a"))
+                for f, name in ((lambda t, q, d: F.col(t) / d, f"mu_{tail}"),
+                                (lambda t, q, d: F.sqrt(F.greatest(F.col(q) / d - (F.col(t) / d) ** 2, F.lit(0.0))), f"sd_{tail}"))]
+
+    per_acct = sums.select("key", "base_days", *moments(F.col("base_days"), ""))
+    pop = sums.agg(*[F.sum(c).alias(c) for c in ("base_days", "n", "nn", "a", "aa")]) \
+        .select(*moments(F.col("base_days"), "p")).withColumn("_one", F.lit(1))
     recent = daily.filter(F.col("recent")).groupBy("key").agg(
         (F.sum("n") / F.lit(float(recent_days))).alias("recent_daily_count"),
         (F.sum("amt") / F.lit(float(recent_days))).alias("recent_daily_amount"))
@@ -57,9 +64,9 @@ def account_anomaly_scores(transactions: DataFrame, recent_days: int = 7,
              .withColumn("_one", F.lit(1)).join(F.broadcast(pop), "_one")
              .select("key", d.cast("bigint").alias("history_days"),
                      shrunk("mu_n", "pmu_n").alias("expected_daily_count"),
-                     F.greatest(shrunk("sd_n", "psd_n"), F.lit(1e-9)).alias("_sd_n"),
+                     F.greatest(shrunk("sd_n", "psd_n"), F.sqrt(shrunk("mu_n", "pmu_n")), F.lit(1 / recent_days)).alias("_sd_n"),
                      shrunk("mu_a", "pmu_a").alias("expected_daily_amount"),
-                     F.greatest(shrunk("sd_a", "psd_a"), F.lit(1e-9)).alias("_sd_a"),
+                     F.greatest(shrunk("sd_a", "psd_a"), F.abs(shrunk("mu_a", "pmu_a")), F.lit(1.0)).alias("_sd_a"),
                      F.coalesce("recent_daily_count", F.lit(0.0)).alias("recent_daily_count"),
                      F.coalesce("recent_daily_amount", F.lit(0.0)).alias("recent_daily_amount")))
     z_n = (F.col("recent_daily_count") - F.col("expected_daily_count")) / F.col("_sd_n")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions import ws_trim
-from logtide.functions.json import DECIMAL_PATTERN
+from logtide.functions.json import DECIMAL_PATTERN, END_MARK, json_decimal_text, json_in_array
 from logtide.operators.balances import utc_date
 from logtide.operators.common import evaluate_once
 from logtide.sources.records import distinct_records
@@ -47,7 +47,7 @@ def json_integer(v: Column, path: str) -> Column:
     s = F.try_variant_get(v, path, "string")
     numeric = t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL")
     ok = numeric | ((t == "STRING") & F.coalesce(s.rlike(DECIMAL_PATTERN), F.lit(False)))
-    return F.when(ok, s.try_cast("decimal(38,9)").try_cast("bigint"))
+    return F.when(ok, json_decimal_text(s))
 
 
 def term_pattern(terms: Sequence[str]) -> str:
@@ -70,7 +70,9 @@ def parse_feed(records: DataFrame, dedupe: bool = True) -> DataFrame:
     top-level ``delete`` field) and ``is_status`` (object without one)."""
     src = distinct_records(records) if dedupe else records
     text = F.col("value").cast("string")
-    staged = evaluate_once(src, {"_v": F.try_parse_json(text)})
+    parts = evaluate_once(src, {"_p": F.try_parse_json(json_in_array(text))})
+    whole = F.try_variant_get(F.col("_p"), "$[1]", "string") == END_MARK
+    staged = parts.withColumn("_v", F.when(whole, F.try_variant_get(F.col("_p"), "$[0]", "variant"))).drop("_p")
     obj = F.col("_v").isNotNull() & F.coalesce(text.rlike(r"^[\s]*\{"), F.lit(False))
     staged = staged.withColumn("is_object", obj)
     deleted = F.col("is_object") & F.try_variant_get(F.col("_v"), "$.delete", "variant").isNotNull()
@@ -90,14 +92,15 @@ def status_text(parsed: DataFrame) -> Column:
 
 def important_tweets(records: DataFrame, threshold: int = IMPORTANT_THRESHOLD) -> DataFrame:
     """Records whose author has more than ``threshold`` followers, unchanged."""
-    parsed = parse_feed(records)
-    return parsed.filter(followers(parsed) > F.lit(threshold)).select(*RECORD_COLUMNS)
+    parsed = parse_feed(records, dedupe=False)
+    kept = parsed.filter(F.col("is_status") & (followers(parsed) > F.lit(threshold)))
+    return distinct_records(kept.select(*RECORD_COLUMNS))
 
 
 def keyword_tweets(records: DataFrame, terms: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
     """Records whose JSON ``text`` mentions any term as a whole word, unchanged."""
-    parsed = parse_feed(records)
-    return parsed.filter(F.col("is_object") & mentions(status_text(parsed), terms)).select(*RECORD_COLUMNS)
+    parsed = parse_feed(records, dedupe=False)
+    return distinct_records(parsed.filter(F.col("is_object") & mentions(status_text(parsed), terms)).select(*RECORD_COLUMNS))
 
 
 def important_keyword_tweets(records: DataFrame, terms: Sequence[str] = DEFAULT_TERMS,

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from logtide.operators.audit import topic_offset_audit
-from logtide.sources.records import RECORD_SCHEMA, balanced, read_table
+from logtide.sources.records import RECORD_SCHEMA, read_table
 
 RECORD_TABLES = ("bank_transactions", "colour_votes", "tweet_records")
 
@@ -15,4 +15,4 @@ RECORD_TABLES = ("bank_transactions", "colour_votes", "tweet_records")
 def offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition of the landed logs: offsets, gaps, redeliveries, time regressions."""
     logs = [read_table(spark, tables_dir, t).select(*RECORD_SCHEMA.fieldNames()) for t in RECORD_TABLES]
-    return topic_offset_audit(balanced(reduce(DataFrame.unionByName, logs)))
+    return topic_offset_audit(reduce(DataFrame.unionByName, logs))

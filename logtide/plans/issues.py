@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from logtide.operators import issues as I
 from logtide.operators import envelope
 from logtide.operators import models
-from logtide.sources.records import balanced, read_table
+from logtide.sources.records import read_table
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return balanced(read_table(spark, tables_dir, "issue_pages"))
+    return read_table(spark, tables_dir, "issue_pages")
 
 
 def _elements(spark: SparkSession, tables_dir: str) -> DataFrame:

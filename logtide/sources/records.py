@@ -75,18 +75,6 @@ def redelivery_counts(records: DataFrame) -> DataFrame:
             .select("key", "value", "topic", "partition", "offset", "timestamp", "copies"))
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has task
-    slots (one small file holding pages that fan out into many elements, say).
-
-    Large inputs already split into many partitions are returned unchanged, so no
-    shuffle is added where the scan itself gives enough parallelism."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def ingest_json_lines(spark: SparkSession, path: str, streaming: bool = False,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed line-delimited JSON as records with a null key: one record per

@@ -1,10 +1,8 @@
 """Streaming account balances: one update per accepted transaction, exactly once.
 
-Per account the state holds ``(count, balance, time_ms)`` and, per log partition,
-the highest offset already counted. Records of a partition arrive in offset order,
-so a redelivered copy (same partition, offset not above the stored one) is
-recognised without keeping every record id. Each accepted record yields one
-changelog row, not one per micro-batch.
+Redelivered copies are recognised by their record id ``(topic, partition, offset)``, so
+records may land in any order. Per account the state holds ``(count, balance,
+time_ms)``. Each accepted record yields one changelog row, not one per micro-batch.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logtide.operators.balances import balance_update_records
 from logtide.operators.transactions import decode_transactions
-from logtide.sources.records import read_records
+from logtide.sources.records import RECORD_ID, read_records
 from logtide.streaming.common import read_batches, start, write_batch
 
 from logtide.operators.shipping import ship_by_value
@@ -27,28 +25,18 @@ ship_by_value(__name__)
 
 CHANGELOG_SCHEMA = ("topic string, partition int, offset bigint, key string, count bigint, "
                     "balance bigint, time timestamp")
-STATE_SCHEMA = "count bigint, balance bigint, time_ms bigint, parts array<int>, offs array<bigint>"
+STATE_SCHEMA = "count bigint, balance bigint, time_ms bigint"
 
 
 def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        count, balance, time_ms, parts, offs = state.get
-        seen = dict(zip(parts, offs))
-    else:
-        count, balance, time_ms, seen = 0, 0, 0, {}
-    pdf = pdf.drop_duplicates(["partition", "offset"]).sort_values(["partition", "offset"])
-    floor = pdf["partition"].map(lambda p: seen.get(int(p), -1))
-    pdf = pdf[pdf["offset"] > floor]
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset"])
     if pdf.empty:
         return
+    count, balance, time_ms = state.get if state.exists else (0, 0, 0)
     counts = count + pd.Series(range(1, len(pdf) + 1), index=pdf.index, dtype="int64")
     balances = balance + pdf["amount"].astype("int64").cumsum()
     times = pdf["time_ms"].astype("int64").cummax().clip(lower=time_ms)
-    for p, o in pdf.groupby("partition")["offset"].max().items():
-        seen[int(p)] = int(o)
-    state.update((int(counts.iloc[-1]), int(balances.iloc[-1]), int(times.iloc[-1]),
-                  list(seen.keys()), list(seen.values())))
+    state.update((int(counts.iloc[-1]), int(balances.iloc[-1]), int(times.iloc[-1])))
     yield pd.DataFrame({
         "topic": pdf["topic"], "partition": pdf["partition"].astype("int32"), "offset": pdf["offset"],
         "key": key[0], "count": counts, "balance": balances,
@@ -57,10 +45,12 @@ def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]
 
 
 def balance_changelog_stream(records: DataFrame) -> DataFrame:
-    """Streaming changelog of running balances (append mode)."""
+    """Streaming changelog of running balances (append mode).
+
+    The ids of all records are kept as state, so a RocksDB state store suits long logs."""
     tx = decode_transactions(records, dedupe=False).filter(F.col("error").isNull())
     staged = tx.select("topic", "partition", "offset", "key", "amount",
-                       F.unix_millis("time").alias("time_ms"))
+                       F.unix_millis("time").alias("time_ms")).dropDuplicates(RECORD_ID)
     return staged.groupBy("key").applyInPandasWithState(
         _fold, outputStructType=CHANGELOG_SCHEMA, stateStructType=STATE_SCHEMA,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)

@@ -88,10 +88,11 @@ def test_enveloped_records_round_trip(spark, small_dir):
 def test_anomaly_scores_flag_a_spike(spark):
     base = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
     rows, o = [], 0
-    # Made-up accounts: steady ones, and one that spends far more in the last week.
+    # Made-up accounts: steady ones, one active once a week, and one that spends far more in the last week.
     for day in range(40):
-        for acct in ("steady-a", "steady-b", "spiky"):
+        for acct in ("steady-a", "steady-b", "spiky", "weekly"):
             n = 3 if not (acct == "spiky" and day >= 34) else 30
+            n = n if acct != "weekly" or day % 7 == 0 else 0
             for i in range(n):
                 when = (base + dt.timedelta(days=day, minutes=i)).strftime("%Y-%m-%dT%H:%M:%SZ")
                 value = json.dumps({"name": acct, "amount": 10 + i % 3, "time": when})
@@ -101,6 +102,7 @@ def test_anomaly_scores_flag_a_spike(spark):
     scores = {r["key"]: r for r in models.account_anomaly_scores(tx).collect()}
     assert scores["spiky"]["anomalous"] and scores["spiky"]["score"] > 3
     assert not scores["steady-a"]["anomalous"] and not scores["steady-b"]["anomalous"]
+    assert not scores["weekly"]["anomalous"]
 
 
 def test_close_classifier_learns_a_planted_signal(spark):

@@ -40,3 +40,9 @@ def test_near_copies_group_together_and_strangers_do_not(spark):
     for g in groups.values():
         sizes[g] = sizes.get(g, 0) + 1
     assert max(sizes.values()) <= 3
+
+
+def test_long_chains_are_one_group(spark):
+    links = [(f"b{i}", n) for i in range(60) for n in (i, i + 1)] + [("x", 100), ("x", 101), ("y", 200)]
+    groups = {r["node"]: r["group"] for r in connected_groups(spark.createDataFrame(links, "bucket string, node int")).collect()}
+    assert groups == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}

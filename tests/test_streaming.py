@@ -51,6 +51,16 @@ def test_balances_across_restart(spark, odd_tables):
     assert updates.count() == B.balance_changelog(T.decode_transactions(df)).count()
 
 
+def test_balances_when_records_land_out_of_order(spark, odd_tables):
+    df = odd_tables["bank_transactions"]
+    src, sink, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("src-", "sink-", "ckpt-"))
+    for lo, hi in ((0.5, 1.01), (0.0, 0.6)):  # the second part redelivers some of the first
+        land(df, src, lo, hi, pieces=1)
+        SB.transaction_balance_job(spark, src, sink, ckpt)
+    cols = ["key", "count", "balance", "time"]
+    assert rows(SB.current_balances(spark, sink), cols) == rows(B.account_balances(T.decode_transactions(df)), cols)
+
+
 def test_changelog_stream_has_one_row_per_record(spark, odd_tables):
     df = odd_tables["bank_transactions"]
     src, sink, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("src-", "sink-", "ckpt-"))
@@ -114,12 +124,12 @@ def test_hourly_votes_stream_equals_batch(spark, odd_tables):
         rows(C.colour_votes_hourly(C.clean_colour_votes(df)), cols)
 
 
-def test_important_tweets_with_a_redelivery_horizon(spark, odd_tables):
+def test_important_tweets_across_a_restart(spark, odd_tables):
     df = odd_tables["tweet_records"]
     src, sink, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("src-", "sink-", "ckpt-"))
     land(df, src, 0.0, 0.5)
-    ST.important_tweets_job(spark, src, sink, ckpt, max_files_per_trigger=1, redelivery_horizon="3650 days")
+    ST.important_tweets_job(spark, src, sink, ckpt, max_files_per_trigger=1)
     land(df, src, 0.5, 1.01)
-    ST.important_tweets_job(spark, src, sink, ckpt, max_files_per_trigger=1, redelivery_horizon="3650 days")
+    ST.important_tweets_job(spark, src, sink, ckpt, max_files_per_trigger=1)
     cols = ["key", "value", "partition", "offset", "timestamp"]
     assert rows(spark.read.parquet(sink), cols) == rows(W.important_tweets(W.keyword_tweets(df)), cols)
