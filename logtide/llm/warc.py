@@ -95,6 +95,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open(folder)
+        files.create_dir(root, recursive=True)
 
         def close(held: list[bytes]) -> pa.RecordBatch:
             name = f"pages-{uuid.uuid4().hex}.warc.zst"
