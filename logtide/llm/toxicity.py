@@ -59,7 +59,7 @@ def subsequences(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray,
         by_length[len(w)].append(i)
     for length, at in by_length.items():
         points = np.array([words[i] for i in at], f"<U{length}").view(np.uint32).reshape(-1, length)
-        letters = np.where((points >= 97) & (points <= 122), points - 97, 26 + points % (ALPHABET - 26)).astype(np.int64)
+        letters = np.where((points >= 97) & (points <= 122), points - 97, 26 + points % (ALPHABET - 26)).astype(np.int32)
         i, j, k, weights = _triples(length)
         for part in range(0, len(at), 4096):
             x = letters[part:part + 4096]
@@ -73,24 +73,28 @@ class Landmarks:
         self.words = list(words)
         entries = [(code, i, w) for at, codes, weights in subsequences(self.words) for i, row in zip(at.tolist(), codes.tolist(), strict=True)
                    for code, w in zip(row, weights.tolist(), strict=True)]
-        known = {code: n + 1 for n, code in enumerate(sorted({e[0] for e in entries}))}
+        entries.sort()
+        codes, marks, weights = (np.array(c) for c in zip(*entries, strict=True)) if entries else (np.zeros(0, np.int64),) * 3
+        known, first, count = np.unique(codes, return_index=True, return_counts=True)
         self.index = np.zeros(ALPHABET ** 3, np.int32)
-        self.index[list(known)] = list(known.values())
-        self.weights = np.zeros((len(known) + 1, len(self.words)), np.float32)
-        for code, i, w in entries:
-            self.weights[known[code], i] += w
+        self.index[known] = np.arange(1, len(known) + 1)
+        #: Where the entries of each known triple start, how many there are, and the landmark and weight of each entry.
+        self.first, self.count, self.marks, self.weights = first, count, marks, weights
 
     def kernel(self, words: Sequence[str]) -> np.ndarray:
         """The kernel of each word with each landmark, raised to ``POWER`` so that only close words count."""
-        out = np.zeros((len(words), len(self.words)), np.float32)
+        out, width = np.zeros((len(words), len(self.words)), np.float32), len(self.words)
         for at, codes, weights in subsequences(words):
             found = self.index[codes]
             row, triple = np.nonzero(found)
-            if len(row):
-                first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
-                parts = self.weights[found[row, triple]] * weights[triple, None].astype(np.float32)
-                out[at[row[first]]] = np.add.reduceat(parts, first)
-        return out ** POWER
+            known = found[row, triple] - 1
+            count = self.count[known]
+            # One line for each landmark that has the triple; most triples are in one or two landmarks.
+            line = np.repeat(np.arange(len(known)), count)
+            entry = np.arange(len(line)) + np.repeat(self.first[known] - np.cumsum(count) + count, count)
+            sums = np.bincount(row[line] * width + self.marks[entry], self.weights[entry] * weights[triple[line]], len(at) * width)
+            out[at] = sums.reshape(len(at), width)
+        return np.prod([out] * POWER, axis=0)
 
 
 def diverse(words: Sequence[str], count: int, alike: float = 0.5) -> list[str]:
@@ -127,7 +131,8 @@ class WordModel:
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """Above zero for insults, about one for those learned."""
-        return self.marks.kernel(words) @ self.weights + self.bias
+        parts = [self.marks.kernel(words[i:i + 8192]) @ self.weights for i in range(0, len(words), 8192)]
+        return np.concatenate([np.zeros(0, np.float32), *parts]) + self.bias
 
 
 def _margins(docs: DataFrame, model: WordModel) -> DataFrame:
