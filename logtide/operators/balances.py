@@ -19,6 +19,7 @@ from logtide.operators.transactions import accepted
 # Offsets per scan bucket: bounds the rows any single window task sorts.
 OFFSET_BUCKET = 1 << 16
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_MINUTE = 60_000_000
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 
@@ -134,15 +135,15 @@ def account_sessions(transactions: DataFrame, gap_micros: int = SESSION_GAP_MICR
     """Activity sessions per account: maximal runs of transactions (in time order)
     where each follows the previous within ``gap`` (inclusive).
 
-    One bucketed scan (buckets = UTC days of each account): inside a bucket a
+    One bucketed scan (buckets = minutes of each account): inside a bucket a
     window finds each row's predecessor; per bucket, the first and last time and
     the last session start found inside it are aggregated; a prefix over the
-    account's buckets (one row per active day) carries the latest time and the
+    account's buckets (one row per active minute) carries the latest time and the
     session in effect into the next bucket. No account is sorted in one task."""
     acc = accepted(transactions).select("key", "time", "amount", "partition", "offset")
     gap = F.lit(gap_micros)
     staged = acc.withColumn("_rk", F.struct("key")) \
-        .withColumn("_bk", F.floor(F.unix_micros("time") / F.lit(MICROS_PER_DAY)))
+        .withColumn("_bk", F.floor(F.unix_micros("time") / F.lit(MICROS_PER_MINUTE)))
     in_bucket = Window.partitionBy("_rk", "_bk").orderBy("time", "partition", "offset")
     local = staged.withColumn("_prev", F.lag("time").over(in_bucket))
     local_start = F.when(F.col("_prev").isNotNull()
@@ -204,3 +205,19 @@ def daily_balance_snapshots(transactions: DataFrame, first_day: str = "2025-03-0
     return filled.select("day", "key",
                          F.sum(F.coalesce("_n", F.lit(0))).over(w).alias("count"),
                          F.sum(F.coalesce("_amount", F.lit(0))).over(w).alias("balance"))
+
+
+def account_statements(transactions: DataFrame) -> DataFrame:
+    """Monthly statements: ``key, month, transactions, opening, money_in, money_out, closing``.
+
+    A transaction belongs to the UTC month of its own time, however late it arrived. Months are
+    summed before the window, so an account is one row per active month there."""
+    amount, zero = F.col("amount"), F.lit(0).cast("bigint")
+    monthly = (accepted(transactions).groupBy("key", F.trunc(utc_date("time"), "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("transactions"), F.sum(F.greatest(amount, zero)).alias("money_in"),
+                    F.sum(F.least(amount, zero)).alias("money_out")))
+    earlier = Window.partitionBy("key").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.sum(F.col("money_in") + F.col("money_out")).over(earlier), zero)
+    return monthly.withColumn("opening", opening).select(
+        "key", "month", "transactions", "opening", "money_in", "money_out",
+        (F.col("opening") + F.col("money_in") + F.col("money_out")).alias("closing"))

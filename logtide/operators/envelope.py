@@ -14,8 +14,13 @@ import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TIMESTAMP_LOGICAL = "org.apache.kafka.connect.data.Timestamp"
+DATE_LOGICAL = "org.apache.kafka.connect.data.Date"
+#: Spark types and the names that the envelope gives them. Types not listed travel as text.
+PLAIN_TYPES = {"tinyint": "int8", "smallint": "int16", "int": "int32", "bigint": "int64", "float": "float", "double": "double",
+               "boolean": "boolean", "string": "string", "binary": "bytes"}
 
 
 def _field(field: str, type_: str, optional: bool = False) -> dict:
@@ -80,3 +85,46 @@ def export_enveloped(records: DataFrame, key_name: str = "IssueKey", value_name:
         _envelope(key_schema(key_name), F.to_json(F.col("key"), opts)).alias("key"),
         _envelope(value_schema(value_name), F.to_json(payload_value, opts)).alias("value"),
         "timestamp", *keep)
+
+
+def _typed(col: F.Column, type_: T.DataType) -> tuple[dict, F.Column]:
+    """How a column is described in a schema, and its value as written in a payload."""
+    if isinstance(type_, T.StructType):
+        parts = {f.name: _typed(col[f.name], f.dataType) for f in type_}
+        fields = [{**parts[f.name][0], "optional": f.nullable, "field": f.name} for f in type_]
+        return {"type": "struct", "fields": fields}, F.when(col.isNotNull(), F.struct(*[c.alias(n) for n, (_, c) in parts.items()]))
+    if isinstance(type_, T.ArrayType):
+        items = {**_typed(F.lit(None).cast(type_.elementType), type_.elementType)[0], "optional": type_.containsNull}
+        return {"type": "array", "items": items}, F.transform(col, lambda x: _typed(x, type_.elementType)[1])
+    if isinstance(type_, T.TimestampType):
+        return {"type": "int64", "name": TIMESTAMP_LOGICAL, "version": 1}, F.unix_millis(col)
+    if isinstance(type_, T.DateType):
+        return {"type": "int32", "name": DATE_LOGICAL, "version": 1}, F.unix_date(col)
+    name = PLAIN_TYPES.get(type_.simpleString())
+    return {"type": name or "string"}, col if name else col.cast("string")
+
+
+def table_payloads(table: DataFrame, name: str, key_columns: list[str]) -> DataFrame:
+    """Every row of any typed table as JSON: ``source, key_schema, key_payload, value_schema, value_payload``.
+
+    The value holds all columns in their order, the key those in ``key_columns``. Nulls are written as nulls."""
+
+    def described(columns: list[str]) -> tuple[F.Column, F.Column]:
+        parts = {c: _typed(F.col(f"`{c}`"), table.schema[c].dataType) for c in columns}
+        fields = [{**parts[c][0], "optional": table.schema[c].nullable, "field": c} for c in columns]
+        schema = json.dumps({"type": "struct", "optional": False, "fields": fields}, separators=(",", ":"), ensure_ascii=False)
+        return F.lit(schema), F.to_json(F.struct(*[v.alias(c) for c, (_, v) in parts.items()]), {"ignoreNullFields": "false"})
+
+    key, value = described(key_columns), described(table.columns)
+    return table.select(F.lit(name).alias("source"), key[0].alias("key_schema"), key[1].alias("key_payload"),
+                        value[0].alias("value_schema"), value[1].alias("value_payload"))
+
+
+def enveloped_table(table: DataFrame, name: str, key_columns: list[str]) -> DataFrame:
+    """The table as records for a sink: ``key`` and ``value`` each hold a schema and a payload; the topic is ``name``."""
+
+    def joined(part: str) -> F.Column:
+        text = F.concat(F.lit('{"schema":'), f"{part}_schema", F.lit(',"payload":'), f"{part}_payload", F.lit("}"))
+        return text.cast("binary").alias(part)
+
+    return table_payloads(table, name, key_columns).select(joined("key"), joined("value"), F.col("source").alias("topic"))

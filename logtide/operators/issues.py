@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions import parse_z_instant, ws_trim
 from logtide.functions.json import json_whole
-from logtide.operators.balances import utc_date, MICROS_PER_DAY
+from logtide.operators.balances import MICROS_PER_MINUTE, utc_date
 from logtide.operators.common import evaluate_once
 from logtide.operators.scans import running_aggregates
 
@@ -229,14 +229,14 @@ def issue_cursors(issues: DataFrame, previous: DataFrame) -> DataFrame:
 
 def paginate_issues(increment: DataFrame, page_size: int = 100) -> DataFrame:
     """Number each repository's increment by ``(updated_at, number)`` and cut it into
-    pages of ``page_size`` (1..100). The running count is bucketed by day, so a
+    pages of ``page_size`` (1..100). The running count is bucketed by minute, so a
     repository with a large share of issues is never numbered in one task."""
     if not isinstance(page_size, int) or not 1 <= page_size <= 100:
         raise ValueError(f"page_size must be within 1..100, got {page_size!r}")
     versions = increment.select(*ISSUE, "updated_at").dropDuplicates([*ISSUE, "updated_at"])
     numbered = running_aggregates(
         versions, keys=PAIR, order=["updated_at", "number"],
-        buckets=[F.floor(F.unix_micros("updated_at") / F.lit(MICROS_PER_DAY))], count="_n")
+        buckets=[F.floor(F.unix_micros("updated_at") / F.lit(MICROS_PER_MINUTE))], count="_n")
     return numbered.select(*ISSUE, "updated_at",
                            (F.floor((F.col("_n") - 1) / F.lit(page_size)) + 1).cast("int").alias("page"))
 
@@ -302,6 +302,29 @@ def weekly_issue_activity(issues: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(F.col("_cweek") == F.col("week"), F.col("number"))).alias("created")))
 
 
+def issue_backlog_by_day(issues: DataFrame) -> DataFrame:
+    """Per repository and UTC day, the open issues, open pull requests and closed ones at the end of the day.
+
+    Days run from the repository's first update to the last update anywhere. Each issue's last version of a day
+    counts until the day of its next one, so a day's numbers are running sums of the changes."""
+    kinds = ("open_issues", "open_pull_requests", "closed")
+    is_open, plain = F.col("state") == "open", F.col("pr_url").isNull()
+    kind = F.when(is_open & plain, kinds[0]).when(is_open, kinds[1]).when(F.col("state") == "closed", kinds[2])
+    ends = (accepted_issues(issues).withColumn("kind", kind).groupBy(*ISSUE, utc_date("updated_at").alias("day"))
+            .agg(F.max_by(F.struct("kind"), _version_order())["kind"].alias("kind")))
+    until = F.lead("day").over(Window.partitionBy(*ISSUE).orderBy("day"))
+    changes = ends.withColumn("until", until).select(*PAIR, "kind", F.explode(F.array(
+        F.struct("day", F.lit(1).alias("by")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("by")))).alias("c"))
+    daily = changes.filter("c.day IS NOT NULL").groupBy(*PAIR, "c.day").agg(
+        *[F.sum(F.when(F.col("kind") == k, F.col("c.by")).otherwise(0)).alias(k) for k in kinds])
+    first = daily.groupBy(*PAIR).agg(F.min("day").alias("first"))
+    last = daily.agg(F.max("day").alias("last"))  # one row
+    days = first.join(F.broadcast(last)).select(*PAIR, F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.join(daily, [*PAIR, "day"], "left").select(
+        *PAIR, "day", *[F.coalesce(F.sum(k).over(so_far), F.lit(0)).cast("bigint").alias(k) for k in kinds])
+
+
 def top_issue_authors(current: DataFrame, n: int = 10) -> DataFrame:
     """Per repository the ``n`` authors with most current issues (ties by id).
 

@@ -104,3 +104,8 @@ def daily_balance_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's recent daily activity scored against its own learned history."""
     return models.account_anomaly_scores(_decoded(spark, tables_dir))
+
+
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly statement per account: opening balance, money in, money out and closing balance."""
+    return B.account_statements(_decoded(spark, tables_dir))

@@ -191,3 +191,15 @@ SELECT topic, "partition", "offset", key, amount, mean, stddev
 FROM accepted JOIN stats USING (key)
 WHERE stddev > 0 AND abs(amount - mean) > 3 * stddev
 """
+
+ACCOUNT_STATEMENTS_SQL = _DECODED + """
+, months AS (
+    SELECT key, CAST(date_trunc('month', time) AS DATE) AS month, count(*) AS transactions, sum(amount) AS net,
+           coalesce(sum(amount) FILTER (amount > 0), 0) AS money_in, coalesce(sum(amount) FILTER (amount < 0), 0) AS money_out
+    FROM accepted GROUP BY ALL
+)
+SELECT m.key, m.month, m.transactions, CAST(coalesce(sum(e.net), 0) AS BIGINT) AS opening, CAST(m.money_in AS BIGINT) AS money_in,
+       CAST(m.money_out AS BIGINT) AS money_out, CAST(coalesce(sum(e.net), 0) + m.net AS BIGINT) AS closing
+FROM months m LEFT JOIN months e ON e.key = m.key AND e.month < m.month
+GROUP BY m.key, m.month, m.transactions, m.money_in, m.money_out, m.net
+"""

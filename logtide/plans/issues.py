@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logtide.operators import issues as I
 from logtide.operators import envelope
 from logtide.operators import models
+from logtide.operators.balances import account_balances
+from logtide.operators.transactions import decode_transactions
 from logtide.sources.records import read_table
 
 
@@ -118,3 +120,16 @@ def export_enveloped_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 def issue_close_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per issue: the learned probability that it is closed within the period."""
     return models.issue_close_classifier(_issues(spark, tables_dir))
+
+
+def issue_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open issues, open pull requests and closed ones of every repository at the end of each day."""
+    return I.issue_backlog_by_day(_issues(spark, tables_dir))
+
+
+def export_enveloped_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account balances and connector sources as JSON payloads with their schema."""
+    balances = account_balances(decode_transactions(read_table(spark, tables_dir, "bank_transactions")))
+    tables = [envelope.table_payloads(balances, "account_balances", ["key"]),
+              envelope.table_payloads(read_table(spark, tables_dir, "issue_sources"), "issue_sources", ["source_id"])]
+    return tables[0].unionByName(tables[1]).select("source", "key_payload", "value_schema", "value_payload")

@@ -238,3 +238,19 @@ SELECT source_id, CASE WHEN bs_ok THEN CAST(bs AS INTEGER) END AS batch_size,
        CASE WHEN msgs <> '' THEN msgs END AS error
 FROM m
 """
+
+ISSUE_BACKLOG_BY_DAY_SQL = _ELEMENTS + """
+, days AS (
+    SELECT owner, repository, CAST(unnest(generate_series(CAST(min(CAST(updated_at AS DATE)) AS TIMESTAMP),
+        (SELECT CAST(max(CAST(updated_at AS DATE)) AS TIMESTAMP) FROM accepted), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM accepted GROUP BY owner, repository
+), latest AS (
+    SELECT d.owner, d.repository, d.day, a.state, a.pr_url IS NOT NULL AS is_pr
+    FROM days d JOIN accepted a ON a.owner = d.owner AND a.repository = d.repository AND CAST(a.updated_at AS DATE) <= d.day
+    QUALIFY row_number() OVER (PARTITION BY d.owner, d.repository, d.day, a.number
+                               ORDER BY a.updated_at DESC, a.page_id DESC, a.position DESC) = 1
+)
+SELECT owner, repository, day, count(*) FILTER (state = 'open' AND NOT is_pr) AS open_issues,
+       count(*) FILTER (state = 'open' AND is_pr) AS open_pull_requests, count(*) FILTER (state = 'closed') AS closed
+FROM latest GROUP BY owner, repository, day
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtide.operators import documents as D
 from logtide.operators import tweets as W
-from logtide.operators import similarity
+from logtide.operators import search, similarity
 from logtide.sources.records import read_table
 
 TABLE = "tweet_records"
@@ -99,3 +99,8 @@ def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statuses grouped with their near copies (retweets, repeated spam)."""
     return similarity.tweet_near_duplicates(_records(spark, tables_dir))
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most relevant stored documents for each search."""
+    return search.search_documents(_index(spark, tables_dir))

@@ -40,13 +40,14 @@ def as_records(df: DataFrame, key=None, value=None, topic: str | None = None,
     return df.select(*cols)
 
 
-def write_records(df: DataFrame, sink: str, fmt: str = "parquet", mode: str = "append",
+def write_records(df: DataFrame, sink: str | None, fmt: str = "parquet", mode: str = "append",
                   options: dict | None = None) -> None:
     """Write a batch of records to a topic (``fmt="kafka"``, ``topic=sink``) or to a
-    Parquet directory (snappy)."""
+    Parquet directory (snappy). Without ``sink``, Kafka records go to the topic each row names."""
     opts = dict(options or {})
     if fmt == "kafka":
-        opts.setdefault("topic", sink)
-        df.select("key", "value").write.format("kafka").options(**opts).save()
+        if sink is not None:
+            opts.setdefault("topic", sink)
+        df.select("key", "value", *([] if "topic" in opts else ["topic"])).write.format("kafka").options(**opts).save()
         return
     df.write.mode(mode).option("compression", "snappy").options(**opts).parquet(sink)

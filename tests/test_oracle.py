@@ -9,6 +9,8 @@ import pytest
 from logtide.plans import audit, bank, bank_sql, colours, colours_sql, issues, issues_sql, tweets, tweets_sql
 
 CASES = {
+    "account_statements": (bank.account_statements, bank_sql.ACCOUNT_STATEMENTS_SQL),
+    "issue_backlog_by_day": (issues.issue_backlog_by_day, issues_sql.ISSUE_BACKLOG_BY_DAY_SQL),
     "account_balances": (bank.account_balances, bank_sql.ACCOUNT_BALANCES_SQL),
     "balance_as_of": (bank.balance_as_of, bank_sql.BALANCE_AS_OF_SQL),
     "daily_account_totals": (bank.daily_account_totals, bank_sql.DAILY_ACCOUNT_TOTALS_SQL),
