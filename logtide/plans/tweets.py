@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtide.operators import documents as D
 from logtide.operators import tweets as W
-from logtide.operators import search, similarity
+from logtide.operators import influence, search, similarity
 from logtide.sources.records import read_table
 
 TABLE = "tweet_records"
@@ -104,3 +104,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most relevant stored documents for each search."""
     return search.search_documents(_index(spark, tables_dir))
+
+
+def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors scored by how much they are retweeted by authors who are retweeted themselves."""
+    return influence.author_influence(_records(spark, tables_dir).unionByName(read_table(spark, tables_dir, "tweet_reposts")))
