@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions import int64_be, normalized, ws_trim
 from logtide.operators.balances import utc_date
+from logtide.operators.common import quarantine
 from logtide.operators.scans import running_aggregates
 from logtide.sources.records import distinct_records
 
@@ -91,9 +92,9 @@ def vote_reasons(records: DataFrame, allowed: Sequence[str] = ALLOWED_COLOURS) -
     return distinct_records(records).withColumn("reason", reason)
 
 
-def vote_rejects_by_reason(records: DataFrame, allowed: Sequence[str] = ALLOWED_COLOURS) -> DataFrame:
-    """Distinct votes per cleaning outcome: a quarantine report."""
-    return vote_reasons(records, allowed).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+def vote_rejects_by_reason(records: DataFrame, allowed: Sequence[str] = ALLOWED_COLOURS, folder: str | None = None) -> DataFrame:
+    """Distinct votes per cleaning outcome. Dropped votes are written with their reason to the quarantine table in ``folder``."""
+    return quarantine(vote_reasons(records, allowed), folder).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 
 def latest_colour_per_user(votes: DataFrame) -> DataFrame:

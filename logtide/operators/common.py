@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def quarantine(classified: DataFrame, folder: str | None) -> DataFrame:
+    """Write the rows whose ``reason`` isn't ``ok`` to the new table ``rejected`` in ``folder``, if one is given, and return all rows."""
+    if folder is not None:
+        classified.filter("reason != 'ok'").write.parquet(f"{folder.rstrip('/')}/rejected")
+    return classified
+
+
 def evaluate_once(df: DataFrame, columns: dict) -> DataFrame:
     """Add ``columns`` (name -> Column), each evaluated exactly once per row.
 

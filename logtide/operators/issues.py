@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logtide.functions import parse_z_instant, ws_trim
 from logtide.functions.json import json_whole
 from logtide.operators.balances import MICROS_PER_MINUTE, utc_date
-from logtide.operators.common import evaluate_once
+from logtide.operators.common import evaluate_once, quarantine
 from logtide.operators.scans import running_aggregates
 
 DEFAULT_SINCE = "2025-01-01T00:00:00Z"
@@ -159,9 +159,10 @@ def issue_reject_reasons(elements: DataFrame) -> DataFrame:
     return checked.select(*cols).unionByName(bad.select(*cols))
 
 
-def issue_reject_summary(elements: DataFrame) -> DataFrame:
-    """Elements per first failing field, ``ok`` or ``bad_page``."""
-    return issue_reject_reasons(elements).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+def issue_reject_summary(elements: DataFrame, folder: str | None = None) -> DataFrame:
+    """Elements per first failing field, ``ok`` or ``bad_page``. Rejected ones are written with their page and reason to
+    the quarantine table in ``folder``."""
+    return quarantine(issue_reject_reasons(elements), folder).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 
 # ---------------------------------------------------------------- current state
@@ -211,6 +212,12 @@ def source_starts(sources: DataFrame, offsets: DataFrame, since: str = DEFAULT_S
     return both.select(*PAIR, F.coalesce("_cur", "_cfg", F.to_timestamp(F.lit(since))).alias("start"))
 
 
+def refused_repositories(sources: DataFrame) -> DataFrame:
+    """``owner, repository`` of those for which every configured source has a batch size outside 1-100; null means 100."""
+    allowed = F.coalesce("batch_size", F.lit(100)).between(1, 100)
+    return sources.groupBy(*PAIR).agg(F.bool_or(allowed).alias("_allowed")).filter("NOT _allowed").select(*PAIR)
+
+
 def issues_since(issues: DataFrame, starts: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
     """Accepted issues updated at or after their repository's start (inclusive)."""
     default = F.to_timestamp(F.lit(since))
@@ -409,6 +416,21 @@ def incremental_issue_load(pages: DataFrame, starts: DataFrame) -> DataFrame:
             .select(*ISSUE, "_c.updated_at", "_c.state"))
 
 
+def store_daily_loads(pages: DataFrame, starts: DataFrame, folder: str) -> DataFrame:
+    """:func:`incremental_issue_load`, with what every daily run leaves behind stored in ``folder``.
+
+    ``issues/day=D`` holds the current version of each issue that the run of day D loaded, and ``cursors/day=D`` the
+    cursors that it moved. The state after a run is the latest row per issue or repository of the days
+    up to it, so all runs together store each change once."""
+    best = F.max_by(F.struct("updated_at", "state", "page_id", "position"), _version_order())
+    changed = incremental_replay(pages, starts).groupBy(*ISSUE, "day").agg(best.alias("_c")).select(*ISSUE, "_c.*", "day")
+    changed.write.partitionBy("day").parquet(f"{folder}/issues")
+    loaded = pages.sparkSession.read.schema(changed.schema).parquet(f"{folder}/issues")
+    loaded.groupBy(*PAIR, "day").agg(F.max("updated_at").alias("updated_at")).write.partitionBy("day").parquet(f"{folder}/cursors")
+    return (loaded.groupBy(*ISSUE).agg(F.max_by(F.struct("updated_at", "state"), _version_order()).alias("_c"))
+            .select(*ISSUE, "_c.updated_at", "_c.state"))
+
+
 def load_increment(pages: DataFrame, starts: DataFrame, current: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """One run of the incremental load: keep the increment's accepted issues at or
     after each start, merge them into ``current`` (latest version wins) and return

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators.balances import utc_date
 from logtide.operators.transactions import accepted
+from logtide.session import stored
 
 
 def account_anomaly_scores(transactions: DataFrame, recent_days: int = 7,
@@ -80,31 +81,39 @@ def account_anomaly_scores(transactions: DataFrame, recent_days: int = 7,
 
 
 
-def issue_close_classifier(issues: DataFrame, holdout_share: float = 0.2, seed: int = 7,
-                           reg_param: float = 0.3) -> DataFrame:
+def issue_close_classifier(issues: DataFrame, new_issues: DataFrame | None = None, holdout_share: float = 0.2, seed: int = 7,
+                           reg_param: float = 0.05) -> DataFrame:
     """Predict from an issue's first title and pull-request flag whether it is
     seen closed within the period (any version with state ``closed``).
 
+    The model learns from ``issues`` and also scores ``new_issues``, whose ``split`` is ``new``.
+
     Features: hashed title words (TF-IDF) and the pull-request flag; model:
     logistic regression (MLlib) with L2 strength ``reg_param``, so titles without
     signal fall back to the prior instead of being memorised. Issues are split into training and held-out sets
     by a hash of their key, so the split is stable across runs. Output: one row per
-    issue with the label, the split, the predicted probability and class.
+    issue with the label, the split, the predicted probability and class. Every row also tells how far to trust
+    them: ``holdout_auc``, the area under the ROC curve on held-out issues (0.5 is chance), and ``holdout_accuracy``
+    beside ``holdout_base_rate``, the accuracy of always naming the more frequent class.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
     key = ["owner", "repository", "number"]
-    ok = issues.filter(F.col("error").isNull())
     order = F.struct("updated_at", "page_id", "position")
-    per_issue = (ok.groupBy(*key)
-                 .agg(F.min_by(F.struct("title", "pr_url"), order).alias("_first"),
-                      F.max((F.col("state") == "closed").cast("double")).alias("label"))
-                 .select(*key, F.col("_first.title").alias("title"),
-                         F.col("_first.pr_url").isNotNull().cast("double").alias("is_pull_request"), "label"))
+
+    def outcomes(versions: DataFrame) -> DataFrame:
+        first = versions.filter(F.col("error").isNull()).groupBy(*key).agg(
+            F.min_by(F.struct("title", "pr_url"), order).alias("_first"), F.max((F.col("state") == "closed").cast("double")).alias("label"))
+        return first.select(*key, F.col("_first.title").alias("title"),
+                            F.col("_first.pr_url").isNotNull().cast("double").alias("is_pull_request"), "label")
+
     bucket = F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(1000)) / F.lit(1000.0)
-    data = per_issue.withColumn("split", F.when(bucket < holdout_share, "test").otherwise("train"))
+    known = outcomes(issues).withColumn("split", F.when(bucket < holdout_share, "test").otherwise("train"))
+    data = stored(known if new_issues is None else known.unionByName(outcomes(new_issues).withColumn("split", F.lit("new"))), "outcomes")
     estimator = Pipeline(stages=[
         RegexTokenizer(inputCol="title", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 14),
@@ -114,7 +123,10 @@ def issue_close_classifier(issues: DataFrame, holdout_share: float = 0.2, seed:
     ])
     model = estimator.fit(data.filter(F.col("split") == "train"))
     scored = model.transform(data)
-    from pyspark.ml.functions import vector_to_array
+    held_out = scored.filter(F.col("split") == "test")
+    closed, right, n = held_out.agg(F.avg("label"), F.avg((F.col("label") == F.col("prediction")).cast("double")), F.count(F.lit(1))).first()
+    auc = BinaryClassificationEvaluator().evaluate(held_out) if n else None
+    trust = {"holdout_auc": auc, "holdout_accuracy": right, "holdout_base_rate": max(closed, 1 - closed) if n else None}
     return scored.select(*key, "is_pull_request", "label", "split",
                          vector_to_array("probability")[1].alias("probability_closed"),
-                         F.col("prediction").alias("predicted_closed"))
+                         F.col("prediction").alias("predicted_closed"), *[F.lit(v).cast("double").alias(c) for c, v in trust.items()])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.operators.components import connected_components
-from logtide.operators.tweets import parse_feed, status_text, tokens_of, json_string
+from logtide.operators.tweets import distinct_statuses, json_string, tokens_of
 
 
 def minhash_bands(docs: DataFrame, text_col: str, num_hashes: int = 24,
@@ -53,10 +53,8 @@ def tweet_near_duplicates(records: DataFrame, num_hashes: int = 24, rows_per_ban
 
     One row per status in a group of two or more: ``group_id`` (smallest member's
     ``partition:offset``), ``group_size``, the record position and tweet id."""
-    parsed = parse_feed(records)
-    docs = parsed.filter("is_status").select(
-        "partition", "offset", json_string(F.col("_v"), "$.id_str").alias("id"),
-        status_text(parsed).alias("text")).filter(F.col("text").isNotNull()) \
+    statuses = distinct_statuses(records, id=json_string(F.col("_v"), "$.id_str"), text=json_string(F.col("_v"), "$.text"))
+    docs = statuses.select("partition", "offset", "id", "text").filter(F.col("text").isNotNull()) \
         .withColumn("node", F.struct("partition", "offset"))
     groups = connected_groups(minhash_bands(docs, "text", num_hashes, rows_per_band))
     sized = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))

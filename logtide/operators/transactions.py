@@ -17,7 +17,7 @@ from logtide.functions import (
     parse_z_instant,
 )
 from logtide.operators.common import evaluate_once
-from logtide.sources.records import distinct_records
+from logtide.sources.records import RECORD_ID, distinct_records
 
 # Reject reasons, in the order they are tested.
 NULL_KEY, BAD_JSON, BAD_AMOUNT, BAD_TIME = "null_key", "bad_json", "bad_amount", "bad_time"
@@ -74,10 +74,9 @@ def reject_summary(transactions: DataFrame) -> DataFrame:
 
 def rejected_with_reason(records: DataFrame) -> DataFrame:
     """Raw rejected records with their reason, for a quarantine table."""
-    decoded = decode_transactions(records).filter(F.col("error").isNotNull()) \
-        .select("topic", "partition", "offset", F.col("error").alias("reason"))
-    raw = distinct_records(records)
-    return raw.join(decoded, ["topic", "partition", "offset"], "inner")
+    rejected = decode_transactions(records).filter(F.col("error").isNotNull()) \
+        .select(*RECORD_ID, F.col("error").alias("reason"))
+    return distinct_records(records.join(rejected, RECORD_ID))
 
 
 def encode_transactions(transactions: DataFrame) -> DataFrame:

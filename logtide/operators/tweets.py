@@ -17,7 +17,7 @@ from logtide.functions import ws_trim
 from logtide.functions.json import DECIMAL_PATTERN, END_MARK, json_decimal_text, json_in_array
 from logtide.operators.balances import utc_date
 from logtide.operators.common import evaluate_once
-from logtide.sources.records import distinct_records
+from logtide.sources.records import RECORD_ID, distinct_records
 
 # Terms tracked by the feed filter, and the extra term of the music ingest.
 DEFAULT_TERMS = ("aws", "kafka", "cnn")
@@ -90,6 +90,14 @@ def status_text(parsed: DataFrame) -> Column:
     return json_string(F.col("_v"), "$.text")
 
 
+def distinct_statuses(records: DataFrame, **fields: Column) -> DataFrame:
+    """Every status once: its record id, ``timestamp`` and ``fields``, expressions over :func:`parse_feed`.
+
+    Redelivered copies are removed after parsing, so the shuffle carries these columns and no raw value."""
+    statuses = parse_feed(records, dedupe=False).filter("is_status")
+    return distinct_records(statuses.select(*RECORD_ID, "timestamp", *[c.alias(name) for name, c in fields.items()]))
+
+
 def important_tweets(records: DataFrame, threshold: int = IMPORTANT_THRESHOLD) -> DataFrame:
     """Records whose author has more than ``threshold`` followers, unchanged."""
     parsed = parse_feed(records, dedupe=False)
@@ -107,21 +115,20 @@ def important_keyword_tweets(records: DataFrame, terms: Sequence[str] = DEFAULT_
                              threshold: int = IMPORTANT_THRESHOLD, dedupe: bool = True) -> DataFrame:
     """Statuses that mention a term and whose author passes the follower threshold,
     re-addressed to the important-tweets topic."""
-    parsed = parse_feed(records, dedupe)
+    parsed = parse_feed(records, dedupe=False)
     keep = F.col("is_status") & mentions(status_text(parsed), terms) & (followers(parsed) > F.lit(threshold))
-    return parsed.filter(keep).select("key", "value", F.lit(IMPORTANT_TOPIC).alias("topic"),
-                                      "partition", "offset", "timestamp")
+    kept = parsed.filter(keep).select(*RECORD_COLUMNS)
+    return (distinct_records(kept) if dedupe else kept).withColumn("topic", F.lit(IMPORTANT_TOPIC))
 
 
 def route_statuses(records: DataFrame, process_deletes: bool = False) -> DataFrame:
     """Statuses to the status topic; delete notices to the delete topic when
     ``process_deletes``, else dropped; unparsable values dropped."""
-    parsed = parse_feed(records)
-    topic = F.when(F.col("is_status"), F.lit(STATUS_TOPIC))
-    if process_deletes:
-        topic = topic.when(F.col("is_delete"), F.lit(DELETE_TOPIC))
-    return parsed.select("partition", "offset", topic.alias("topic"),
-                         F.col("value").cast("string").alias("value")).filter(F.col("topic").isNotNull())
+    parsed = parse_feed(records, dedupe=False)
+    wanted = F.col("is_status") | F.col("is_delete") if process_deletes else F.col("is_status")
+    routed = F.when(F.col("is_status"), F.lit(STATUS_TOPIC)).otherwise(F.lit(DELETE_TOPIC))
+    kept = distinct_records(parsed.filter(wanted).select(*RECORD_ID, routed.alias("routed"), F.col("value").cast("string").alias("value")))
+    return kept.select("partition", "offset", F.col("routed").alias("topic"), "value")
 
 
 def key_by_document_id(records: DataFrame, id_field: str = "id_str", dedupe: bool = True) -> DataFrame:
@@ -144,25 +151,21 @@ def key_by_document_id(records: DataFrame, id_field: str = "id_str", dedupe: boo
 
 def keyword_mentions_hourly(records: DataFrame, terms: Sequence[str] = MENTION_TERMS) -> DataFrame:
     """Per term and UTC hour: statuses mentioning it and distinct authors."""
-    parsed = parse_feed(records)
-    text = status_text(parsed)
-    matched = F.array(*[F.when(mentions(text, [t]), F.lit(t)) for t in terms])
+    text = json_string(F.col("_v"), "$.text")
+    matched = F.array_compact(F.array(*[F.when(mentions(text, [t]), F.lit(t)) for t in terms]))
     hour = F.timestamp_micros(F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
-    rows = parsed.filter("is_status").select(
-        F.explode(matched).alias("term"), hour.alias("hour"),
-        json_string(F.col("_v"), "$.user.id_str").alias("author")).filter(F.col("term").isNotNull())
+    statuses = distinct_statuses(records, terms=matched, author=json_string(F.col("_v"), "$.user.id_str"))
+    rows = statuses.filter(F.size("terms") > 0).select(F.explode("terms").alias("term"), hour.alias("hour"), "author")
     return rows.groupBy("term", "hour").agg(F.count(F.lit(1)).alias("statuses"),
                                             F.count_distinct("author").alias("authors"))
 
 
 def author_statuses(records: DataFrame) -> DataFrame:
     """Statuses with a string ``user.id_str``: author, screen name, followers."""
-    parsed = parse_feed(records)
-    return parsed.filter("is_status").select(
-        *ORDER, json_string(F.col("_v"), "$.user.id_str").alias("author"),
-        json_string(F.col("_v"), "$.user.screen_name").alias("screen_name"),
-        json_integer(F.col("_v"), "$.user.followers_count").alias("followers")) \
-        .filter(F.col("author").isNotNull())
+    v = F.col("_v")
+    statuses = distinct_statuses(records, author=json_string(v, "$.user.id_str"), screen_name=json_string(v, "$.user.screen_name"),
+                                 followers=json_integer(v, "$.user.followers_count"))
+    return statuses.filter(F.col("author").isNotNull())
 
 
 def top_authors_by_reach(records: DataFrame, n: int = 50) -> DataFrame:
@@ -192,17 +195,15 @@ def author_follower_changes(records: DataFrame) -> DataFrame:
 
 def important_share_by_day(records: DataFrame, threshold: int = IMPORTANT_THRESHOLD) -> DataFrame:
     """Statuses per UTC day and the share whose author passes the follower threshold."""
-    parsed = parse_feed(records)
-    important = (followers(parsed) > F.lit(threshold)).cast("int")
-    return (parsed.filter("is_status").groupBy(utc_date("timestamp").alias("day"))
-            .agg(F.count(F.lit(1)).alias("statuses"), F.sum(important).cast("bigint").alias("important"))
+    statuses = distinct_statuses(records, passes=followers(records) > F.lit(threshold))
+    return (statuses.groupBy(utc_date("timestamp").alias("day"))
+            .agg(F.count(F.lit(1)).alias("statuses"), F.count_if("passes").alias("important"))
             .withColumn("share", F.col("important") / F.col("statuses")))
 
 
 def feed_kinds(records: DataFrame) -> DataFrame:
-    """Each distinct record with its kind: blank, malformed, delete, no_id,
+    """Each distinct record's id and time with its kind: blank, malformed, delete, no_id,
     no_followers or ok (first that applies)."""
-    parsed = parse_feed(records)
     v = F.col("_v")
     id_t = _type(v, "$.id_str")
     id_ok = (id_t == "STRING") | id_t.isin(*NUMERIC_TYPES) | id_t.startswith("DECIMAL")
@@ -213,7 +214,7 @@ def feed_kinds(records: DataFrame) -> DataFrame:
             .when(~F.coalesce(id_ok, F.lit(False)), "no_id")
             .when(json_integer(v, "$.user.followers_count").isNull(), "no_followers")
             .otherwise("ok"))
-    return parsed.withColumn("kind", kind)
+    return distinct_records(parse_feed(records, dedupe=False).select(*RECORD_ID, "timestamp", kind.alias("kind")))
 
 
 def tweet_feed_quality(records: DataFrame) -> DataFrame:
@@ -224,12 +225,9 @@ def tweet_feed_quality(records: DataFrame) -> DataFrame:
 
 def most_retweeted(records: DataFrame, n: int = 100) -> DataFrame:
     """Original tweets by number of distinct retweet records in the feed."""
-    parsed = parse_feed(records)
-    rt_type = _type(F.col("_v"), "$.retweeted_status")
-    rows = parsed.filter(F.col("is_status") & F.coalesce(rt_type.startswith("OBJECT"), F.lit(False))).select(
-        json_string(F.col("_v"), "$.retweeted_status.id_str").alias("id"),
-        json_string(F.col("_v"), "$.user.id_str").alias("retweeter")).filter(F.col("id").isNotNull())
-    per = rows.groupBy("id").agg(F.count(F.lit(1)).alias("retweets"),
+    v = F.col("_v")
+    rows = distinct_statuses(records, id=json_string(v, "$.retweeted_status.id_str"), retweeter=json_string(v, "$.user.id_str"))
+    per = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("retweets"),
                                  F.count_distinct("retweeter").alias("retweeters"))
     order = [F.col("retweets").desc(), F.col("id").asc()]
     top = per.orderBy(*order).limit(n)
@@ -262,8 +260,7 @@ def trending_terms(records: DataFrame, top: int = 50, min_share: float = 0.01) -
     day's tokens, none below ``min_share``, counts at most 1 % of the day above
     the exact ones and never below."""
     from logtide.operators.sketches import heavy_hitters
-    parsed = parse_feed(records)
-    days = parsed.filter("is_status").select(
-        utc_date("timestamp").cast("string").alias("day"), tokens_of(status_text(parsed)).alias("tokens"))
+    days = distinct_statuses(records, text=json_string(F.col("_v"), "$.text")).select(
+        utc_date("timestamp").cast("string").alias("day"), tokens_of(F.col("text")).alias("tokens"))
     found = heavy_hitters(days, "day", "tokens", top, min_share)
     return found.select(F.col("day").cast("date").alias("day"), F.col("item").alias("token"), "count")

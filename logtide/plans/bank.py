@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logtide.operators import balances as B
 from logtide.operators import models
 from logtide.operators import transactions as T
+from logtide.operators.common import quarantine
+from logtide.session import scratch_path
 from logtide.sources.records import read_table, redelivery_counts
 
 TABLE = "bank_transactions"
@@ -82,7 +84,8 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transaction_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records per reject reason (or ok): the quarantine report of the feed."""
+    """Records per reject reason (or ok). The rejected records are kept with their reason in a quarantine table."""
+    quarantine(T.rejected_with_reason(read_table(spark, tables_dir, TABLE)), scratch_path(spark, "rejected-transactions"))
     return T.reject_summary(_decoded(spark, tables_dir))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtide.operators import colours as C
+from logtide.session import scratch_path
 from logtide.sources.records import read_table
 
 TABLE = "colour_votes"
@@ -64,8 +65,8 @@ def colour_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vote_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Votes per cleaning outcome (null, blank, disallowed colour or ok)."""
-    return C.vote_rejects_by_reason(_records(spark, tables_dir))
+    """Votes per cleaning outcome (null, blank, disallowed colour or ok), with a quarantine table of those dropped."""
+    return C.vote_rejects_by_reason(_records(spark, tables_dir), folder=scratch_path(spark, "rejected-votes"))
 
 
 def approx_voters_per_colour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from logtide.operators import envelope
 from logtide.operators import models
 from logtide.operators.balances import account_balances
 from logtide.operators.transactions import decode_transactions
+from logtide.session import scratch_path, stored
 from logtide.sources.records import read_table
 
 
@@ -61,9 +62,9 @@ def paginate_issues(spark: SparkSession, tables_dir: str, page_size: int = 100)
 
 
 def issue_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each repository's advanced high-water mark of update time."""
+    """Each repository's advanced high-water mark of update time, stored for the next run."""
     previous = I.stored_cursors(read_table(spark, tables_dir, "issue_offsets"))
-    return I.issue_cursors(_issues(spark, tables_dir), previous)
+    return stored(I.issue_cursors(_issues(spark, tables_dir), previous), "issue-cursors")
 
 
 def validate_connector_config(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,13 +104,13 @@ def page_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def issue_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Elements per first failing field (or ok), unreadable pages as bad_page."""
-    return I.issue_reject_summary(_elements(spark, tables_dir))
+    """Elements per first failing field (or ok), unreadable pages as bad_page, with a quarantine table of those rejected."""
+    return I.issue_reject_summary(_elements(spark, tables_dir), scratch_path(spark, "rejected-issues"))
 
 
 def incremental_issue_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-issue table after loading the pages day by day from stored cursors."""
-    return I.incremental_issue_load(_pages(spark, tables_dir), _starts(spark, tables_dir))
+    """The current-issue table after loading the pages day by day from stored cursors. Every day's state is stored."""
+    return I.store_daily_loads(_pages(spark, tables_dir), _starts(spark, tables_dir), scratch_path(spark, "issue-loads"))
 
 
 def export_enveloped_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +119,9 @@ def export_enveloped_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def issue_close_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per issue: the learned probability that it is closed within the period."""
-    return models.issue_close_classifier(_issues(spark, tables_dir))
+    """Per issue: the probability that it will be closed, learned from the archive of an earlier period."""
+    archive = I.parse_issues(I.ingest_issue_pages(read_table(spark, tables_dir, "issue_archive")))
+    return models.issue_close_classifier(archive, _issues(spark, tables_dir))
 
 
 def issue_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logtide.operators import documents as D
 from logtide.operators import tweets as W
 from logtide.operators import influence, search, similarity
+from logtide.session import stored
 from logtide.sources.records import read_table
 
 TABLE = "tweet_records"
@@ -82,8 +83,8 @@ def trending_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored index merged with the feed: one current document per id, last write wins."""
-    return D.upsert_documents(_index(spark, tables_dir), _records(spark, tables_dir))
+    """The stored index merged with the feed as a new table: one current document per id, last write wins."""
+    return stored(D.upsert_documents(_index(spark, tables_dir), _records(spark, tables_dir)), "document-index")
 
 
 def bulk_index_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,9 @@ RECORD_SCHEMA = T.StructType([
 
 RECORD_ID = ["topic", "partition", "offset"]
 
+#: What a micro-batch takes at most unless told otherwise: files, or offsets of a Kafka topic.
+PER_TRIGGER = {"parquet": 200, "kafka": 5_000_000}
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables (``<dir>/<name>.parquet``)."""
@@ -38,20 +41,20 @@ def read_records(spark: SparkSession, source: str, streaming: bool = False,
     ``fmt="parquet"`` reads landed record files; ``fmt="kafka"`` passes
     ``subscribe=source`` and any ``kafka.*`` options to Spark's Kafka source (needs the
     Kafka connector on the classpath). ``max_per_trigger`` bounds a micro-batch in
-    files (Parquet) or offsets (Kafka).
+    files (Parquet) or offsets (Kafka), by default by ``PER_TRIGGER``.
     """
     opts = dict(options or {})
+    max_per_trigger = max_per_trigger or PER_TRIGGER[fmt]
     if fmt == "kafka":
         opts.setdefault("subscribe", source)
         opts.setdefault("startingOffsets", "earliest")
-        if max_per_trigger and streaming:
+        if streaming:
             opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
         reader = spark.readStream if streaming else spark.read
         df = reader.format("kafka").options(**opts).load()
         return df.select(*RECORD_SCHEMA.fieldNames())
     if streaming:
-        if max_per_trigger:
-            opts["maxFilesPerTrigger"] = str(max_per_trigger)
+        opts["maxFilesPerTrigger"] = str(max_per_trigger)
         return spark.readStream.schema(RECORD_SCHEMA).options(**opts).parquet(source)
     return spark.read.schema(RECORD_SCHEMA).options(**opts).parquet(source)
 

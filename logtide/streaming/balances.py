@@ -57,17 +57,19 @@ def balance_changelog_stream(records: DataFrame) -> DataFrame:
 
 
 def stream_balance_changelog(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None, trigger: dict | None = None):
+                             max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                             fmt: str = "parquet", options: dict | None = None):
     """Write the running-balance changelog of a landed transaction topic to ``sink``
     (Parquet, Spark's exactly-once file sink)."""
-    records = read_records(spark, source, streaming=True, max_per_trigger=max_files_per_trigger)
+    records = read_records(spark, source, streaming=True, fmt=fmt, max_per_trigger=max_files_per_trigger, options=options)
     writer = balance_changelog_stream(records).writeStream.format("parquet").option("path", sink) \
         .outputMode("append")
     return start(writer, checkpoint, trigger)
 
 
 def transaction_balance_job(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None, trigger: dict | None = None):
+                            max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                            fmt: str = "parquet", options: dict | None = None):
     """Keep every account's balance current, exactly once.
 
     Per micro-batch (``foreachBatch``, idempotent on ``batch_id``):
@@ -75,7 +77,7 @@ def transaction_balance_job(spark: SparkSession, source: str, sink: str, checkpo
     account, value = ``{"count","balance","time"}``), ``sink/balances`` the latest
     row of each account touched, and ``sink/rejects`` the rejected records with
     their reason. Read the current table with :func:`current_balances`."""
-    records = read_records(spark, source, streaming=True, max_per_trigger=max_files_per_trigger)
+    records = read_records(spark, source, streaming=True, fmt=fmt, max_per_trigger=max_files_per_trigger, options=options)
     changelog = balance_changelog_stream(records)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -61,14 +61,15 @@ def colour_deltas(votes: DataFrame) -> DataFrame:
 
 
 def favourite_colour_job(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, trigger: dict | None = None):
+                         max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                         fmt: str = "parquet", options: dict | None = None):
     """Count users per favourite colour from a vote topic, across restarts.
 
     Writes ``sink/by_user`` (cleaned votes re-keyed by user, an intermediate
     topic), ``sink/changes`` (count changes: key colour, value 8-byte big-endian
     count) and ``sink/counts`` (totals after each batch). Read the totals with
     :func:`current_colour_counts`."""
-    records = read_records(spark, source, streaming=True, max_per_trigger=max_files_per_trigger)
+    records = read_records(spark, source, streaming=True, fmt=fmt, max_per_trigger=max_files_per_trigger, options=options)
     votes = clean_colour_votes(records, dedupe=False)
     by_user = votes.select(F.col("user").cast("binary").alias("key"), F.col("colour").cast("binary").alias("value"),
                            "partition", "offset", "timestamp")
@@ -109,10 +110,11 @@ def current_colour_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_latest_colour(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, trigger: dict | None = None):
+                         max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                         fmt: str = "parquet", options: dict | None = None):
     """Keep each user's latest valid vote as a table: after each micro-batch the
     changed user rows go to ``sink/batch_id=N``; read with :func:`latest_colour_table`."""
-    records = read_records(spark, source, streaming=True, max_per_trigger=max_files_per_trigger)
+    records = read_records(spark, source, streaming=True, fmt=fmt, max_per_trigger=max_files_per_trigger, options=options)
     votes = clean_colour_votes(records, dedupe=False)
     pos = F.struct(*[F.col(c) for c in ORDER])
     latest = votes.groupBy("user").agg(F.max_by(F.struct("colour", *ORDER), pos).alias("_l")) \
@@ -134,7 +136,8 @@ def latest_colour_table(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_colour_votes_hourly(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None, trigger: dict | None = None):
+                               max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                               fmt: str = "parquet", options: dict | None = None):
     """Valid votes per colour in hourly tumbling windows, kept current as votes
     stream in; no vote is dropped as late (no watermark).
 
@@ -142,7 +145,7 @@ def stream_colour_votes_hourly(spark: SparkSession, source: str, sink: str, chec
     ``(window, colour, user)`` in update mode; each micro-batch's changed groups
     replace ``sink/batch_id=N``. :func:`hourly_vote_table` folds them into
     ``window_start, colour, votes, voters``. Redelivered records are dropped by id."""
-    records = read_records(spark, source, streaming=True, max_per_trigger=max_files_per_trigger)
+    records = read_records(spark, source, streaming=True, fmt=fmt, max_per_trigger=max_files_per_trigger, options=options)
     votes = clean_colour_votes(records.dropDuplicates(["topic", "partition", "offset"]), dedupe=False)
     per_user = votes.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "colour", "user") \
         .agg(F.count(F.lit(1)).alias("votes"))

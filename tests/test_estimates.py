@@ -125,6 +125,7 @@ def test_close_classifier_learns_a_planted_signal(spark):
     assert len(scored) == 600 and 60 <= len(test) <= 180
     accuracy = sum(r["predicted_closed"] == r["label"] for r in test) / len(test)
     assert accuracy > 0.95
+    assert scored[0]["holdout_accuracy"] == accuracy and scored[0]["holdout_auc"] > 0.95 and scored[0]["holdout_base_rate"] < 0.65
     assert all(0.0 <= r["probability_closed"] <= 1.0 for r in scored)
 
 

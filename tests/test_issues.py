@@ -76,6 +76,39 @@ def test_one_pass_load_equals_daily_runs(spark, odd_dir):
     assert one_pass == daily
 
 
+def test_daily_loads_are_stored(spark, odd_dir, tmp_path):
+    all_pages = spark.read.parquet(f"{odd_dir}/issue_pages.parquet")
+    starts = I.source_starts(spark.read.parquet(f"{odd_dir}/issue_sources.parquet"),
+                             spark.read.parquet(f"{odd_dir}/issue_offsets.parquet"))
+    final = {tuple(r) for r in I.store_daily_loads(all_pages, starts, str(tmp_path)).collect()}
+    assert final == {tuple(r) for r in I.incremental_issue_load(all_pages, starts).collect()}
+    # The state after any day is what loading only the pages up to it gives.
+    days = sorted(r[0] for r in spark.read.parquet(f"{tmp_path}/issues").select("day").distinct().collect())
+    middle = days[len(days) // 2]
+    early = I.incremental_issue_load(all_pages.filter(I.fetch_day(all_pages) <= F.lit(middle)), starts)
+    then = spark.read.parquet(f"{tmp_path}/issues").filter(F.col("day") <= F.lit(middle)).groupBy(*I.ISSUE) \
+        .agg(F.max_by(F.struct("updated_at", "state"), F.struct("updated_at", "page_id", "position")).alias("c"))
+    assert {tuple(r) for r in then.select(*I.ISSUE, "c.*").collect()} == {tuple(r) for r in early.collect()}
+    cursors = spark.read.parquet(f"{tmp_path}/cursors").groupBy(*I.PAIR).agg(F.max("updated_at").alias("at"))
+    newest = spark.createDataFrame(list(final), "owner string, repository string, number int, updated_at timestamp, state string") \
+        .groupBy(*I.PAIR).agg(F.max("updated_at").alias("at"))
+    assert {tuple(r) for r in cursors.collect()} == {tuple(r) for r in newest.collect()}
+
+
+def test_refused_repositories(spark):
+    # Made-up settings: a repository is refused when none of its sources has an allowed batch size.
+    sources = spark.createDataFrame([("a", "all-bad", 0), ("a", "all-bad", 101), ("a", "one-good", 0), ("a", "one-good", 1), ("a", "none-set", None)],
+                                    "owner string, repository string, batch_size int")
+    assert [tuple(r) for r in I.refused_repositories(sources).collect()] == [("a", "all-bad")]
+
+
+def test_rejected_issues_are_kept_aside(spark, odd_dir, tmp_path):
+    elements = I.ingest_issue_pages(spark.read.parquet(f"{odd_dir}/issue_pages.parquet"))
+    counts = {r["reason"]: r["records"] for r in I.issue_reject_summary(elements, str(tmp_path)).collect()}
+    aside = {r["reason"]: r["count"] for r in spark.read.parquet(f"{tmp_path}/rejected").groupBy("reason").count().collect()}
+    assert aside == {k: v for k, v in counts.items() if k != "ok"} and aside
+
+
 def test_cursors_never_move_back(spark):
     body = json.dumps([issue(1, "2024-01-02T00:00:00Z"), issue(2, "2024-03-01T00:00:00Z")])
     issues = I.parse_issues(I.ingest_issue_pages(pages(spark, [body])))
