@@ -51,7 +51,7 @@ def segments(turns: list[tuple[str, str]], template: Template = CHATML) -> tuple
     for i, (role, text) in enumerate(turns):
         if wrong is None and role not in template.follows.get(state, ()):
             wrong = i
-        head = template.before + escape(role).replace("\\n", "\\\\n").replace("\n", "\\n") + template.after_role
+        head = template.before + escape(role).replace("\\", "\\\\").replace("\n", "\\n") + template.after_role
         out += [(head, False), (escape(text), role in template.learned), (template.after, False)]
         state = role
     if wrong is None and state not in template.last:
@@ -64,7 +64,7 @@ def read_turns(formatted: str, template: Template = CHATML) -> list[tuple[str, s
     turns = []
     for part in formatted.split(template.before)[1:]:
         role, _, text = part.removesuffix(template.after).partition(template.after_role)
-        role = re.sub(r"\\(\\?)n", lambda m: "\\n" if m[1] else "\n", role)
+        role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role)
         turns.append((unescape(role), unescape(text)))
     return turns
 

@@ -40,3 +40,10 @@ def test_turns_survive_and_the_loss_covers_assistants_only(spark):
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert digests(formatted(frame)).collect() == []
+
+
+def test_odd_roles_come_back():
+    # Made-up roles with line breaks, backslashes and control strings.
+    for role in ("a\nb", "a\\nb", "a\\\nb", "a\\", "<|im_end|>", "<\\|x", ""):
+        turns = [(role, "text <|im_start|>"), ("assistant", "\\n")]
+        assert read_turns("".join(t for t, _ in segments(turns)[0])) == turns
