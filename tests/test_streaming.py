@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from logtide.operators import balances as B
 from logtide.operators import colours as C
 from logtide.operators import documents as D
+from logtide.operators import issues as I
 from logtide.operators import tweets as W
 from logtide.operators import transactions as T
 from logtide.streaming import balances as SB
 from logtide.streaming import colours as SC
+from logtide.streaming import issues as SI
 from logtide.streaming import tweets as ST
 
 
@@ -133,3 +135,28 @@ def test_important_tweets_across_a_restart(spark, odd_tables):
     ST.important_tweets_job(spark, src, sink, ckpt, max_files_per_trigger=1)
     cols = ["key", "value", "partition", "offset", "timestamp"]
     assert rows(spark.read.parquet(sink), cols) == rows(W.important_tweets(W.keyword_tweets(df)), cols)
+
+
+def test_issue_feed_across_restart_equals_one_load(spark, odd_dir):
+    pages, sources, offsets = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("issue_pages", "issue_sources", "issue_offsets"))
+    landed, sink, cursors, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("pages-", "sink-", "cursors-", "ckpt-"))
+    # Made-up settings: all sources of one repository that has pages ask for too much.
+    busiest = pages.groupBy(*I.PAIR).count().orderBy(F.desc("count")).first()
+    is_busiest = (F.col("owner") == busiest["owner"]) & (F.col("repository") == busiest["repository"])
+    sources = sources.withColumn("batch_size", F.when(is_busiest, 101).otherwise(F.col("batch_size"))) \
+        .unionByName(sources.limit(1).withColumns({"owner": F.lit(busiest["owner"]), "repository": F.lit(busiest["repository"]), "batch_size": F.lit(0)}))
+    for part in (0, 1):
+        pages.filter(F.col("page_id") % 2 == part).write.mode("append").parquet(landed)
+        SI.issue_feed_job(spark, landed, sink, cursors, ckpt, sources, offsets)
+
+    allowed = sources.filter("batch_size IS NULL OR batch_size BETWEEN 1 AND 100").select(*I.PAIR).distinct()
+    refused = {tuple(r) for r in sources.select(*I.PAIR).subtract(allowed).collect()}
+    kept = I.issues_since(I.parse_issues(I.ingest_issue_pages(pages)), I.source_starts(sources, offsets))
+    newest = {}
+    for r in kept.collect():
+        key = (r["owner"], r["repository"], r["number"], r["updated_at"])
+        value = (r["page_id"], r["position"], r["title"], r["state"], r["created_at"], r["user_login"], r["pr_url"] is not None)
+        if key[:2] not in refused:
+            newest[key] = max(newest.get(key, value), value, key=lambda v: v[:2])
+    assert (busiest["owner"], busiest["repository"]) in refused and newest
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in SI.loaded_issues(spark, sink).collect()} == {k: v[2:] for k, v in newest.items()}
