@@ -1,9 +1,9 @@
 """Quality rules for documents, with cutoffs whose false rejections are under control.
 
 A document fails on too few words or too much repetition, or when one of its ``MEASURES`` lies above a
-cutoff. Cutoffs are chosen for each stratum (such as a language) from labelled documents: of a fixed grid,
-only those count for which an exact binomial test shows that good documents are rejected
-no more often than allowed, with the level split over all tests made.
+cutoff. Cutoffs are chosen for each stratum (such as a language) from labelled documents: one part of them orders
+combined cutoffs from lax to strict, and an exact binomial test on the other part shows how far
+along that order good documents are rejected no more often than allowed.
 
 Everything here is built from DataFrame functions and runs in the JVM.
 """
@@ -86,32 +86,73 @@ def log_binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.when(k == 0, start).otherwise(F.aggregate(F.sequence(F.lit(1).cast("long"), k), first, add, lambda s: s["total"]))
 
 
+def _rejected(above: Column, limits: Column) -> Column:
+    return reduce(or_, [above[i] > limits[i] for i in range(len(MEASURES))])
+
+
+def _path(cells: Column) -> Column:
+    """Combined limits from lax to strict, each with a place in ``GRID`` for every measure.
+
+    ``cells`` counts ``good`` and ``bad`` documents by how many cutoffs of each measure they lie ``above``. Each
+    step lowers the limit that newly rejects the most bad documents for each good one, while more than ten to one, by way
+    of all limits in between. It ends when no such limit is left."""
+    tries = F.array(*[F.struct(F.lit(m).alias("m"), F.lit(c).alias("c")) for m in range(len(MEASURES)) for c in range(len(GRID))])
+    open_end = F.array(*[F.lit(len(GRID))] * len(MEASURES))
+    nothing = F.struct(F.lit(0).cast("long").alias("good"), F.lit(0).cast("long").alias("bad"))
+
+    def gain(left: Column, t: Column) -> Column:
+        hit = F.filter(left, lambda x: F.get(x["above"], t["m"]) > t["c"])
+        return F.aggregate(hit, nothing, lambda a, x: F.struct((a["good"] + x["good"]).alias("good"), (a["bad"] + x["bad"]).alias("bad")))
+
+    def step(state: Column, _: Column) -> Column:
+        gains = F.transform(tries, lambda t: F.struct(gain(state["left"], t).alias("n"), t["c"].alias("c"), t["m"].alias("m")))
+        worth = F.filter(gains, lambda g: g["n"]["bad"] > 10 * g["n"]["good"])
+        best = F.array_max(F.transform(worth, lambda g: F.struct((g["n"]["bad"] / (g["n"]["good"] + 1)).alias("ratio"), g["c"], g["m"])))
+
+        def lowered(b: Column) -> Column:
+            limits = F.element_at(state["path"], -1)
+            between = F.transform(F.sequence(limits[b["m"]] - 1, b["c"], F.lit(-1)),
+                                  lambda c: F.transform(limits, lambda old, i: F.when(i == b["m"], c).otherwise(old)))
+            return F.struct(F.filter(state["left"], lambda x: F.get(x["above"], b["m"]) <= b["c"]).alias("left"),
+                            F.concat(state["path"], between).alias("path"))
+
+        # A one-element transform names a value, so that it is computed once.
+        done = F.struct(F.slice(state["left"], 1, 0).alias("left"), state["path"].alias("path"))
+        return F.transform(F.array(best), lambda b: F.when(b.isNull(), done).otherwise(lowered(b)))[0]
+
+    start = F.struct(cells.alias("left"), F.array(open_end).alias("path"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(len(MEASURES) * len(GRID))), start, step, lambda s: F.slice(s["path"], 2, len(MEASURES) * len(GRID)))
+
+
 def controlled_cutoffs(labelled: DataFrame, false_rejections: float = 0.02, level: float = 0.05) -> DataFrame:
-    """``stratum`` and a cutoff for each measure, null where none is safe.
+    """``stratum`` and a cutoff for each measure, null where there is none.
+
+    ``labelled`` has ``stratum``, the measures, ``good`` and an id; a hash of the whole row deals it to one of two parts.
+    The first part, a third, gives each stratum a path of combined cutoffs from lax to strict. They are tested
+    in that order on the other part, up to the first failure, and the last that passes is taken. So each test can use the
+    whole rate and the stratum's whole share of ``level``: with probability ``1 - level``, in no stratum do the
+    cutoffs together reject more than ``false_rejections`` of good documents.
 
-    ``labelled`` has ``stratum``, the measures and ``good``. With probability ``1 - level``, in no stratum do
-    the rules together reject more than ``false_rejections`` of good documents: each measure has an equal share
-    of that rate, and ``level`` is split over all strata, measures and cutoffs. Of the cutoffs that pass,
-    the one taken rejects the most bad documents, where a good one counts as ten; ties go to the highest.
-    A stratum with too few good documents gets no cutoff.
+    About 150 good documents in the second part are enough for one stratum, 220 for each of four. A stratum with
+    fewer gets no cutoff.
     """
-    rate = false_rejections / len(MEASURES)
-    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])).alias("v")
-    above = reduce(lambda a, b: a + b, [(F.col("v.value") > c).cast("int") for c in GRID])
-    counts = labelled.filter("good is not null").select("stratum", "good", values) \
-        .groupBy("stratum", "v.measure", above.alias("above")) \
+    above = F.array(*[reduce(lambda a, b: a + b, [(F.col(m) > c).cast("int") for c in GRID]) for m in MEASURES])
+    choosing = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in labelled.columns]), F.lit(3)) == 0
+    counts = labelled.filter("good is not null").groupBy("stratum", choosing.alias("choosing"), above.alias("above")) \
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-    cutoffs = F.posexplode(F.array(*map(F.lit, GRID))).alias("at", "cutoff")
-    rejects = F.col("above") > F.col("at")
-    tested = counts.select("*", cutoffs).groupBy("stratum", "measure", "cutoff").agg(
-        F.sum("good").alias("n"), F.sum(F.when(rejects, F.col("good")).otherwise(0)).alias("k"),
-        F.sum(F.when(rejects, F.col("bad")).otherwise(0)).alias("caught"))
-    strata = tested.select(F.count_distinct("stratum").alias("strata"))
-    bound = F.log(F.lit(level / len(MEASURES) / len(GRID)) / F.col("strata"))
-    safe = tested.join(F.broadcast(strata)).filter((F.col("k") < F.col("n") * rate) & (F.col("caught") > 10 * F.col("k"))) \
-        .filter(log_binomial_tail(F.col("k"), F.col("n"), rate) <= bound)
-    best = safe.groupBy("stratum", "measure").agg(F.max_by("cutoff", F.struct(F.col("caught") - 10 * F.col("k"), "cutoff")).alias("cutoff"))
-    return best.groupBy("stratum").agg(*[F.max(F.when(F.col("measure") == m, F.col("cutoff"))).alias(f"max_{m}") for m in MEASURES])
+    cells = F.collect_list(F.when(F.col("choosing"), F.struct("above", "good", "bad")))
+    tested = F.collect_list(F.when(~F.col("choosing") & (F.col("good") > 0), F.struct("above", "good")))
+    parts = counts.groupBy("stratum").agg(cells.alias("cells"), tested.alias("tested"), F.sum(F.when(F.col("choosing"), 0).otherwise(F.col("good"))).alias("n"))
+    enough = parts.filter(F.col("n") * math.log1p(-false_rejections) <= math.log(level))
+    steps = enough.select("stratum", "n", "tested", F.posexplode(_path(F.col("cells"))).alias("step", "limits"))
+    k = F.aggregate(F.filter("tested", lambda x: _rejected(x["above"], F.col("limits"))), F.lit(0).cast("long"), lambda a, x: a + x["good"])
+    # Each step rejects all that earlier ones do, so none passes after a failure.
+    hits = stored(steps.select("stratum", "n", "step", "limits", k.alias("k")), "cutoff-steps")
+    bound = F.log(F.lit(level) / F.col("strata"))
+    safe = hits.join(F.broadcast(hits.select(F.count_distinct("stratum").alias("strata")))).filter(F.col("k") < F.col("n") * false_rejections) \
+        .filter(log_binomial_tail(F.col("k"), F.col("n"), false_rejections) <= bound)
+    last = safe.groupBy("stratum").agg(F.max_by("limits", "step").alias("limits"))
+    return last.select("stratum", *[F.get(F.array(*map(F.lit, GRID)), F.col("limits")[i]).alias(f"max_{m}") for i, m in enumerate(MEASURES)])
 
 
 def judged(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang",
@@ -119,10 +160,12 @@ def judged(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """``measured`` documents with the verdict ``kept``.
 
     ``labels`` gives ``quality`` (1 good, 0 bad) for some ids. Every text is measured once. Only strata that
-    have cutoffs are broadcast, each backed by hundreds of labelled documents or more."""
+    have cutoffs are broadcast, each backed by hundreds of labelled documents or more. Junk that the base rules reject
+    anyway has no say in the cutoffs."""
     rows = stored(measured(docs, text_col, stratum_col, tuple({id_col: 0} | dict.fromkeys(carry or docs.columns))), "measures")
     good = labels.filter("quality is not null").groupBy(F.col("doc_id").alias("_id")).agg((F.min("quality") == 1).alias("good"))
-    labelled = rows.select(F.col("row")[id_col].alias("_id"), "stratum", *MEASURES).join(good, "_id")
+    labelled = rows.select(F.col("row")[id_col].alias("_id"), "stratum", "base_failed", *MEASURES).join(good, "_id") \
+        .filter(F.col("good") | ~F.col("base_failed"))
     cutoffs = stored(controlled_cutoffs(labelled, false_rejections, level), "cutoffs")
     above = reduce(or_, [F.coalesce(F.col(m) > F.col(f"max_{m}"), F.lit(False)) for m in MEASURES])
     return rows.join(F.broadcast(cutoffs), "stratum", "left").withColumn("kept", ~(F.col("base_failed") | above))

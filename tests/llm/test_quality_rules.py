@@ -58,6 +58,34 @@ def test_cutoffs_only_where_labels_prove_them_safe(spark):
     assert 0.004 <= found["large"]["max_symbols"] < 0.3 and found["large"]["max_capitals"] is None
 
 
+def test_a_few_hundred_labels_are_enough(spark):
+    # Made-up labels for four strata, each with 400 good documents. Capitals of a tenth of the good ones are as high as
+    # those of some junk, so that only symbols and exclamations may be limited.
+    rows = [(s, i, i % 5 > 0, 0.0 if i % 5 else (0.0, 0.1)[i % 2], 0.3 * (i % 10 == 1), 0.0 if i % 5 else (0.1, 0.0)[i % 2])
+            for s in "abcd" for i in range(500)]
+    df = spark.createDataFrame(rows, "stratum string, id int, good boolean, symbols double, capitals double, exclamations double") \
+        .withColumns({"duplicate_lines": F.lit(0.0), "repeated_words": F.lit(0.0)})
+    found = {r["stratum"]: r for r in controlled_cutoffs(df).collect()}
+    assert set(found) == set("abcd")
+    for r in found.values():
+        assert r["max_symbols"] < 0.1 and r["max_exclamations"] < 0.1
+        assert r["max_capitals"] is None or r["max_capitals"] >= 0.3
+
+
+def test_cutoffs_hold_their_rate_on_all_good_documents(spark):
+    rnd = random.Random(6)
+    # Made-up labels: junk has more of everything, but no cutoff parts it from good documents without error.
+    rows = [(f"s{s}", i, i % 3 > 0, *[rnd.expovariate(30 if i % 3 else 4) for _ in MEASURES]) for s in range(6) for i in range(3000)]
+    df = spark.createDataFrame(rows, ["stratum", "id", "good", *MEASURES])
+    found = {r["stratum"]: r for r in controlled_cutoffs(df).collect()}
+    assert len(found) == 6
+    for s, r in found.items():
+        rejected = [any(r[f"max_{m}"] is not None and v > r[f"max_{m}"] for m, v in zip(MEASURES, row[3:], strict=True)) for row in rows if row[0] == s]
+        good = [row[2] for row in rows if row[0] == s]
+        assert sum(a and g for a, g in zip(rejected, good, strict=True)) <= 0.02 * sum(good)
+        assert sum(a and not g for a, g in zip(rejected, good, strict=True)) > 0.3 * (len(good) - sum(good))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
