@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from functools import cache
 
@@ -13,6 +14,9 @@ from tokenizers import Tokenizer
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space of this length is too long for the fast way, whose pattern engine runs out of stack near a million.
+LONG_BLANK = re.compile(r"\s{100000}")
+
 
 def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary.
@@ -29,7 +33,7 @@ def encoder(tokenizer_path: str) -> Callable[[str | None], np.ndarray]:
 
     ``tokenizer_path`` is a byte-level BPE file of the ``tokenizers`` library. Its vocabulary is merged
     by ``tiktoken``, which gives the same ids in a fraction of the time. Texts that spell out one
-    of the vocabulary's special tokens are encoded by ``tokenizers`` itself. A null text is empty."""
+    of the vocabulary's special tokens, or have very long runs of white space, are encoded by ``tokenizers`` itself. A null text is empty."""
     whole = Tokenizer.from_file(tokenizer_path)
     special = [t.content for t in whole.get_added_tokens_decoder().values()]
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -41,7 +45,7 @@ def encoder(tokenizer_path: str) -> Callable[[str | None], np.ndarray]:
     def encode(text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, "<u4")
-        if any(s in text for s in special):
+        if any(s in text for s in special) or len(text) >= 100_000 and LONG_BLANK.search(text):
             return np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
         return np.array(fast.encode_ordinary(text), "<u4")
 

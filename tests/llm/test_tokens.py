@@ -27,6 +27,12 @@ def test_ids_equal_those_of_the_tokenizer(tokenizer_path, docs):
         assert encode(text).tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_very_long_white_space_is_encoded(tokenizer_path):
+    plain, encode = Tokenizer.from_file(tokenizer_path), encoder(tokenizer_path)
+    for text in ("a" + " " * 1_200_000 + "b", "\n" * 1_200_000, "a b " * 50_000 + "\t" * 99_999 + "c"):
+        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_uses_no_more_sequences_than_best_fit_piece_by_piece():
     rnd = random.Random(2)
     for _ in range(60):
