@@ -1,7 +1,8 @@
 """A toxicity score from insults that need not be spelled as they were learned.
 
 Words are compared by a subsequence string kernel: they are alike when they share many triples of letters in order,
-where gaps count less the longer they are. So ``id-iot`` and ``idioot`` stay close to ``idiot``. A support vector machine
+where gaps count less the longer they are. So ``id-iot`` and ``idioot`` stay close to ``idiot``. Several gaps would
+make a word fade, so words with marks inside are also compared without them, and so are the parts between. A support vector machine
 separates words of toxic documents from words of clean ones, in the space that the Nyström
 method spans over a few landmark words. A document scores as its most toxic word does.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from itertools import combinations
 
@@ -30,14 +31,19 @@ LONGEST = 16
 ALPHABET = 64
 SPELLED = re.compile(r"(?<!\S)\S(?:[ ]\S){2,}(?!\S)")
 EDGES = ".,;:!?\"'()[]{}*_#$%&|<>…"
+#: Punctuation and invisible characters; not accents, which some scripts write as characters of their own.
+MARKS = re.compile(r"[!-/:-@\[-`{-\xA9\xAB-\xB4\xB6-\xB9\xBB-\xBF\u2000-\u206F]+")
 
 
 def words_of(text: str | None) -> set[str]:
     """The distinct words of a text in lower case, without marks around them.
 
-    Letters that stand one by one are joined to a word, and long words are cut into overlapping parts."""
+    A word with marks inside also counts without them, and so does each part between them. Letters that stand one by
+    one, with spaces or marks between, are joined to a word, and long words are cut into overlapping parts."""
     text = (text or "").lower()
     words = {w.strip(EDGES) for w in text.split()} | {m.replace(" ", "") for m in SPELLED.findall(text)}
+    parts = MARKS.sub(" ", text).split()
+    words.update([MARKS.sub("", w) for w in words], parts, [m.replace(" ", "") for m in SPELLED.findall(" ".join(parts))])
     for w in [w for w in words if len(w) > LONGEST]:
         words.remove(w)
         words.update(w[i:i + LONGEST] for i in range(0, len(w) - LONGEST // 2, LONGEST // 2))
@@ -135,15 +141,15 @@ class WordModel:
         return np.concatenate([np.zeros(0, np.float32), *parts]) + self.bias
 
 
-def _margins(docs: DataFrame, model: WordModel) -> DataFrame:
-    """``id, margin``: the largest margin of a word in each text; -2 without words."""
+def _margins(docs: DataFrame, model: WordModel, split: Callable[[str | None], set[str]] = words_of) -> DataFrame:
+    """``id, margin``: the largest margin of a word in each text, as ``split`` finds them; -2 without words."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def most(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
-                texts = [words_of(t.as_py()) for t in batch.column(1).slice(at, 200)]
+                texts = [split(t.as_py()) for t in batch.column(1).slice(at, 200)]
                 if len(known) > 400_000:
                     known.clear()
                 new = list(set().union(*texts).difference(known))
@@ -199,7 +205,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, landmarks: i
     marks, alike, model = diverse(list(insults), landmarks), [], None
     for _ in range(3):
         model = WordModel([*marks, *alike], [*insults, *changed], clean, [*insults.values()] * 2)
-        wrong = _margins(is_clean.select(F.col("word").alias("id"), F.col("word").alias("text")), model).filter("margin > -0.5")
+        wrong = _margins(is_clean.select(F.col("word").alias("id"), F.col("word").alias("text")), model, lambda w: {w}).filter("margin > -0.5")
         hard = [r["id"] for r in wrong.orderBy(F.desc("margin"), "id").limit(clean_words).collect()]
         if not (new := set(hard).difference(clean)):
             break

@@ -45,6 +45,11 @@ def test_toxicity_of_unseen_texts_and_spellings(spark, corpus):
     assert np.mean(unseen) > 0.97
     spelled = spark.createDataFrame([(1, "tare blorg-face miso"), (2, "ne snarrkwit"), (3, "tare miso remita"), (4, "")], "doc_id long, text string")
     assert {r["doc_id"]: r["score"] >= 0.5 for r in toxicity.score(spelled, model).collect()} == {1: True, 2: True, 3: False, 4: False}
+    gapped = ["tare b-l-o-r-g-f-a-c-e miso", "ne b.l.o.r.g.f.a.c.e", "so snark--wit", "re s. n. a. r. k. w. i. t. lu", "ta d*u*nder_klop",
+              "tare/dunderklop/miso", "lune,snarkwit,sore"]
+    clean = ["ta-re-mi so/ne/lu", "t.a.r.e.m.i", "lune,sota,sore"]
+    found = toxicity.score(spark.createDataFrame(list(enumerate(gapped + clean)), "doc_id long, text string"), model).collect()
+    assert {r["doc_id"] for r in found if r["score"] >= 0.5} == set(range(len(gapped)))
 
 
 def test_kernel_equals_its_definition():
