@@ -154,10 +154,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays.
-
-    Rows with equal ids count as one document and stay or go together; those with a null id
-    always stay, as they can't be told apart."""
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    copies = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct()
-    return docs.join(copies, F.col(id_col) == F.col("_copy"), "left_anti")
+    """The documents without near copies: of each group one row stays, the first among those with the smallest id.
+
+    Rows are told apart by a key of their own, so repeated ids and null ids are copies like any other. A row
+    with a null id only stays if its whole group has none."""
+    rows = stored(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed")
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_key").alias("key"))
+    groups = near_duplicates(rows.select(order.alias("row"), F.col(text_col).alias("text")), "row", "text", shingle_words, max_bits)
+    copies = groups.filter(F.col("row.key") != F.col("component_id.key")).select(F.col("row.key").alias("_key"))
+    return rows.join(copies, "_key", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

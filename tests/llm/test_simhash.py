@@ -74,7 +74,15 @@ def test_documents_get_the_smallest_reachable_id(spark):
             assert (r["fingerprint"], r["component_id"]) == (f"{prints[r['doc_id']]:016x}", want[r["doc_id"]])
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {None, *want.values()}
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(want.values()))
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Made-up texts: the first is repeated under one id and without any, the second only without.
+    one, two = (" ".join(f"{c}{i}" for i in range(100)) for c in "ab")
+    docs = spark.createDataFrame([(7, one), (7, one), (None, one), (9, one), (None, two), (None, two), (7, "else " + "x y z " * 9)], "doc_id long, text string")
+    kept = [tuple(r) for r in keep_one_per_group(docs.repartition(3)).collect()]
+    assert sorted(kept, key=str) == sorted([(7, one), (None, two), (7, "else " + "x y z " * 9)], key=str)
 
 
 def test_empty_table(spark):
