@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import (decontamination, length_histogram, packing, quality_model, quality_rules, secrets, simhash, toxicity,
-                         warc)
+from logtide.llm import (decontamination, length_histogram, mixing, packing, quality_model, quality_rules, secrets, simhash,
+                         token_alignment, toxicity, warc)
 from logtide.session import scratch_path
 
 
@@ -83,3 +83,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(spark, archives).select(
         F.col("id").alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
         F.coalesce(F.sha2("payload", 256), "digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def source_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a mix half as large again as the corpus takes of every document, with sources weighted 5, 2 and 1 in turn."""
+    return mixing.words_taken(_table(spark, tables_dir, "documents"), weights=(5, 2, 1), share=1.5, max_repeats=2)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a SentencePiece model line up in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.aligned(_table(spark, tables_dir, "documents"), tokenizer_file(), pieces)

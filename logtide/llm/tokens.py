@@ -28,18 +28,30 @@ def _byte_letters() -> dict[str, int]:
 
 
 @cache
-def encoder(tokenizer_path: str) -> Callable[[str | None], np.ndarray]:
+def token_bytes(tokenizer_path: str) -> list[bytes]:
+    """The bytes of every id of a byte-level vocabulary file; special tokens have none."""
+    special = {t.content for t in Tokenizer.from_file(tokenizer_path).get_added_tokens_decoder().values()}
+    with open(tokenizer_path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    letters = _byte_letters()
+    out = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        out[i] = b"" if token in special else bytes(letters[c] for c in token)
+    return out
+
+
+@cache
+def encoder(tokenizer_path: str, special_as_text: bool = False) -> Callable[[str | None], np.ndarray]:
     """A function from a text to its ids, as ``tokenizers`` gives them without added tokens.
 
     ``tokenizer_path`` is a byte-level BPE file of the ``tokenizers`` library. Its vocabulary is merged
     by ``tiktoken``, which gives the same ids in a fraction of the time. Texts that spell out one
-    of the vocabulary's special tokens, or have very long runs of white space, are encoded by ``tokenizers`` itself. A null text is empty."""
+    of the vocabulary's special tokens, or have very long runs of white space, are encoded by ``tokenizers`` itself. With
+    ``special_as_text`` such spellings are text like any other. A null text is empty."""
     whole = Tokenizer.from_file(tokenizer_path)
-    special = [t.content for t in whole.get_added_tokens_decoder().values()]
-    with open(tokenizer_path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
-    letters = _byte_letters()
-    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    whole.encode_special_tokens = special_as_text
+    special = [] if special_as_text else [t.content for t in whole.get_added_tokens_decoder().values()]
+    ranks = {token: i for i, token in enumerate(token_bytes(tokenizer_path)) if token}
     fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str | None) -> np.ndarray:
