@@ -1,17 +1,15 @@
 """JSON typing helpers for schema-on-read of raw record values.
 
-``from_json`` with a ``STRING`` field returns a JSON string unquoted and any other
-JSON value as its JSON text, so a number and a string holding a number both come
-back as digits; booleans come back as ``true``/``false`` and objects as ``{...}``.
-``json_object_keys`` is null unless the whole text is a JSON object, which makes it
-the object test.
+A value is parsed once into Spark's VARIANT type, which keeps the JSON type of every field: a number and a string
+holding that number are told apart, and malformed text never fails a job.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+DECIMAL_PATTERN = r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def _c(col) -> Column:
@@ -44,6 +42,25 @@ def json_has_field(text, name: str) -> Column:
     return F.coalesce(F.array_contains(F.json_object_keys(_c(text)), F.lit(name)), F.lit(False))
 
 
+def json_type(v: Column, path: str) -> Column:
+    """The SQL type of a field, null when it is absent."""
+    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+
+
+def json_string(v: Column, path: str) -> Column:
+    """The field when it is a JSON string, else null."""
+    return F.when(json_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+
+
+def json_integer(v: Column, path: str) -> Column:
+    """A JSON number truncated toward zero, or a string holding a decimal number; null for anything else.
+
+    Numbers written with an exponent or over 38 digits are read as doubles, strings exactly."""
+    t = json_type(v, path)
+    s = F.try_variant_get(v, path, "string")
+    return F.when(t.isin(*NUMERIC_TYPES, "STRING") | t.startswith("DECIMAL"), json_decimal_text(s))
+
+
 def is_decimal_text(text) -> Column:
     """True when the text is a decimal number (optional sign, fraction, exponent)."""
     return F.coalesce(_c(text).rlike(DECIMAL_PATTERN), F.lit(False))
@@ -56,5 +73,13 @@ def json_decimal_text(text) -> Column:
     """
     t = _c(text)
     plain = F.regexp_extract(t, r"^(-?[0-9]+)(\.[0-9]+)?\z", 1)
-    return F.when(is_decimal_text(t), F.when(plain != "", plain.try_cast("bigint"))
-                  .otherwise(t.try_cast("decimal(38,9)").try_cast("bigint")))
+    return F.when(plain != "", plain.try_cast("bigint")).when(is_decimal_text(t), _shifted(t).try_cast("bigint"))
+
+
+def _shifted(text: Column) -> Column:
+    """The integer part of a decimal text with an exponent, which moves the point along the digits."""
+    part = lambda i: F.regexp_extract(text, DECIMAL_PATTERN, i)
+    digits = F.concat(part(2), part(3))
+    point = F.length(part(2)) + F.coalesce(part(4).try_cast("double"), F.lit(0.0))
+    longest = F.length(digits) + 20  # more zeros than fit in a BIGINT
+    return F.concat(part(1), F.when(point <= 0, "0").otherwise(F.rpad(digits, F.least(point, longest).cast("int"), F.lit("0"))))

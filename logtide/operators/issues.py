@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions import parse_z_instant, ws_trim
-from logtide.functions.json import json_whole
+from logtide.functions.json import END_MARK
 from logtide.operators.balances import MICROS_PER_MINUTE, utc_date
-from logtide.operators.common import evaluate_once, quarantine
+from logtide.operators.common import allow_repeated_fields, evaluate_once, quarantine
 from logtide.operators.scans import running_aggregates
 
 DEFAULT_SINCE = "2025-01-01T00:00:00Z"
@@ -29,23 +29,16 @@ CHECK_ORDER = ("url", "html_url", "title", "created_at", "updated_at", "number",
                "user.url", "user.html_url", "user.id", "user.login", "pull_request")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """A per-repository configuration table on the build side of a join.
-
-    No hint and no eager count: adaptive execution measures the table once it is
-    materialised and broadcasts it when it is below
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold``, else keeps a shuffle join."""
-    return df
-
-
 # ---------------------------------------------------------------- ingestion
 
 def _parsed_bodies(pages: DataFrame) -> DataFrame:
-    """Pages with ``_a``: the body's elements as JSON texts, or null when the body is
-    not a JSON array. The body is parsed once."""
-    staged = pages.withColumn("_arr", F.from_json(json_whole("body"), "array<string>"))
-    is_array = F.col("_arr").isNotNull() & F.coalesce(F.col("body").rlike(r"^\s*\["), F.lit(False))
-    return staged.withColumn("_a", F.when(is_array, F.col("_arr"))).drop("_arr")
+    """Pages with ``_a``: the body's elements as JSON texts, or null when the body is not a JSON array.
+
+    Put into an array before a mark, a body is one whole value if the mark comes next. So one parse gives both."""
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit(f',["{END_MARK}"]]'))
+    parsed = evaluate_once(pages, {"_p": F.from_json(wrapped, "array<array<string>>")})
+    whole = (F.size("_p") == 2) & (F.get(F.get("_p", F.lit(1)), F.lit(0)) == END_MARK)
+    return parsed.withColumn("_a", F.when(whole, F.get("_p", F.lit(0)))).drop("_p")
 
 
 def ingest_issue_pages(pages: DataFrame) -> DataFrame:
@@ -85,6 +78,7 @@ def _int(v: Column, path: str, sql_type: str) -> Column:
 
 def validate_issue_elements(elements: DataFrame) -> DataFrame:
     """Typed fields of each element plus ``reason`` (first failed check, or null)."""
+    allow_repeated_fields(elements.sparkSession)
     v = F.col("_v")
     pr_t = _t(v, "$.pull_request")
     fields = {
@@ -221,7 +215,7 @@ def refused_repositories(sources: DataFrame) -> DataFrame:
 def issues_since(issues: DataFrame, starts: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
     """Accepted issues updated at or after their repository's start (inclusive)."""
     default = F.to_timestamp(F.lit(since))
-    joined = accepted_issues(issues).join(_small(starts), PAIR, "left") \
+    joined = accepted_issues(issues).join(starts, PAIR, "left") \
         .withColumn("start", F.coalesce("start", default))
     return joined.filter(F.col("updated_at") >= F.col("start"))
 
@@ -404,7 +398,7 @@ def incremental_replay(pages: DataFrame, starts: DataFrame) -> DataFrame:
     w = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     before = per_day.select(*PAIR, "day", F.max("_m").over(w).alias("_prior"))
     default = F.to_timestamp(F.lit(DEFAULT_SINCE))
-    return (issues.join(before, [*PAIR, "day"]).join(_small(starts), PAIR, "left")
+    return (issues.join(before, [*PAIR, "day"]).join(starts, PAIR, "left")
             .withColumn("start", F.greatest(F.coalesce("start", default), F.col("_prior")))
             .filter(F.col("updated_at") >= F.col("start")).drop("_prior"))
 

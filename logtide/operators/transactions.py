@@ -10,13 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.functions import (
-    iso_millis_text,
-    json_decimal_text,
-    json_is_object,
-    parse_z_instant,
-)
-from logtide.operators.common import evaluate_once
+from logtide.functions import iso_millis_text, parse_z_instant
+from logtide.functions.json import json_integer, json_string
+from logtide.operators.common import evaluate_once, parsed_json
 from logtide.sources.records import RECORD_ID, distinct_records
 
 # Reject reasons, in the order they are tested.
@@ -33,17 +29,10 @@ def decode_transactions(records: DataFrame, dedupe: bool = True) -> DataFrame:
     milliseconds). Rejected records keep their id and key, with ``amount`` and
     ``time`` null and ``error`` naming the first failed check.
     """
-    text = F.col("value").cast("string")
-    src = evaluate_once(records, {"_fields": F.from_json(text, "amount STRING, time STRING")})
-    fields = F.col("_fields")
-    staged = src.select(
-        "topic", "partition", "offset",
-        F.col("key").cast("string").alias("key"),
-        F.col("value").isNotNull().alias("_has_value"),
-        json_is_object(text).alias("_is_object"),
-        json_decimal_text(fields["amount"]).alias("_amount"),
-        parse_z_instant(fields["time"]).alias("_time"),
-    )
+    values = parsed_json(records, F.col("value").cast("string"))
+    typed = evaluate_once(values, {"_amount": json_integer(F.col("_v"), "$.amount"),
+                                   "_time": parse_z_instant(json_string(F.col("_v"), "$.time")), "_is_object": F.col("is_object")})
+    staged = typed.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"), "_amount", "_time", "_is_object")
     error = (F.when(F.col("key").isNull(), F.lit(NULL_KEY))
              .when(~F.col("_is_object"), F.lit(BAD_JSON))
              .when(F.col("_amount").isNull(), F.lit(BAD_AMOUNT))

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions import ws_trim
-from logtide.functions.json import DECIMAL_PATTERN, END_MARK, json_decimal_text, json_in_array
+from logtide.functions.json import NUMERIC_TYPES, json_integer, json_string, json_type
 from logtide.operators.balances import utc_date
-from logtide.operators.common import evaluate_once
+from logtide.operators.common import parsed_json
 from logtide.sources.records import RECORD_ID, distinct_records
 
 # Terms tracked by the feed filter, and the extra term of the music ingest.
@@ -27,29 +27,9 @@ STATUS_TOPIC = "twitter_status_connect"
 DELETE_TOPIC = "twitter_deletes_connect"
 IMPORTANT_TOPIC = "important_tweets"
 ORDER = ("timestamp", "partition", "offset")
-NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
 
 
-def _type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-
-
-def json_string(v: Column, path: str) -> Column:
-    """The field when it is a JSON string, else null."""
-    return F.when(_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
-
-
-def json_integer(v: Column, path: str) -> Column:
-    """A JSON number truncated toward zero, or a string holding a decimal number;
-    null for anything else."""
-    t = _type(v, path)
-    s = F.try_variant_get(v, path, "string")
-    numeric = t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL")
-    ok = numeric | ((t == "STRING") & F.coalesce(s.rlike(DECIMAL_PATTERN), F.lit(False)))
-    return F.when(ok, json_decimal_text(s))
-
-
 def term_pattern(terms: Sequence[str]) -> str:
     """Whole-word, case-insensitive match of any term: no letter, digit or
     underscore directly before or after it."""
@@ -69,12 +49,7 @@ def parse_feed(records: DataFrame, dedupe: bool = True) -> DataFrame:
     Adds ``_v`` (VARIANT or null), ``is_object``, ``is_delete`` (object with a
     top-level ``delete`` field) and ``is_status`` (object without one)."""
     src = distinct_records(records) if dedupe else records
-    text = F.col("value").cast("string")
-    parts = evaluate_once(src, {"_p": F.try_parse_json(json_in_array(text))})
-    whole = F.try_variant_get(F.col("_p"), "$[1]", "string") == END_MARK
-    staged = parts.withColumn("_v", F.when(whole, F.try_variant_get(F.col("_p"), "$[0]", "variant"))).drop("_p")
-    obj = F.col("_v").isNotNull() & F.coalesce(text.rlike(r"^[\s]*\{"), F.lit(False))
-    staged = staged.withColumn("is_object", obj)
+    staged = parsed_json(src, F.col("value").cast("string"))
     deleted = F.col("is_object") & F.try_variant_get(F.col("_v"), "$.delete", "variant").isNotNull()
     return staged.withColumn("is_delete", deleted) \
         .withColumn("is_status", F.col("is_object") & ~F.col("is_delete"))
@@ -136,7 +111,7 @@ def key_by_document_id(records: DataFrame, id_field: str = "id_str", dedupe: boo
     top-level string, or a number written as decimal text; anything else rejects."""
     parsed = parse_feed(records, dedupe)
     path = f"$.{id_field}"
-    t = _type(F.col("_v"), path)
+    t = json_type(F.col("_v"), path)
     usable = F.col("is_object") & ((t == "STRING") | t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL"))
     doc = F.col("value").cast("string")
     error = (F.when(F.col("value").isNull() | (F.length(ws_trim(doc)) == 0), F.lit("blank value"))
@@ -205,7 +180,7 @@ def feed_kinds(records: DataFrame) -> DataFrame:
     """Each distinct record's id and time with its kind: blank, malformed, delete, no_id,
     no_followers or ok (first that applies)."""
     v = F.col("_v")
-    id_t = _type(v, "$.id_str")
+    id_t = json_type(v, "$.id_str")
     id_ok = (id_t == "STRING") | id_t.isin(*NUMERIC_TYPES) | id_t.startswith("DECIMAL")
     text = F.col("value").cast("string")
     kind = (F.when(F.col("value").isNull() | (F.length(ws_trim(text)) == 0), "blank")
