@@ -57,47 +57,56 @@ def shingle_hashes(words: list[bytes], size: int, known: _WordHashes) -> np.ndar
 
 
 class ItemBlock:
-    """A block of items, ready to be searched for in documents."""
+    """A block of items, ready to be searched for in documents.
+
+    ``sizes`` holds one index of sketches for each length of shingles; items with fewer words than ``size`` have shingles of their own length."""
 
     def __init__(self, items: Iterable[tuple[object, str]], size: int, threshold: float):
-        self.size, self.threshold, self.items = size, threshold, []
-        known, where = _WordHashes(), defaultdict(list)
+        self.threshold, self.items = threshold, []
+        known, where = _WordHashes(), defaultdict(lambda: defaultdict(list))
         for item, text in items:
             words = words_of(text)
-            hashes = shingle_hashes(words, size, known)
-            if not len(hashes):
+            if not words:
                 continue
-            shingles = {b" ".join(words[i:i + size]) for i in range(len(hashes))}
-            distinct = np.unique(hashes)
+            length = min(size, len(words))
+            distinct = np.unique(shingle_hashes(words, length, known))
+            shingles = {b" ".join(words[i:i + length]) for i in range(len(words) - length + 1)}
             largest = 1 << len(distinct).bit_length()  # in this item's partition
             missing = math.floor((1 - threshold) * largest)
             sketch = distinct[:2 * missing + 1]
             needed = max(1, len(sketch) - math.floor((1 - threshold) * len(distinct) + 1e-9))
             for value in sketch.tolist():
-                where[value].append(len(self.items))
+                where[length][value].append(len(self.items))
             self.items.append((item, shingles, distinct, needed))
-        self.values = np.array(sorted(where), np.uint64)
-        self.where = [where[v] for v in self.values.tolist()]
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[self.values >> np.uint64(44)] = True
+        self.sizes = []
+        for length, index in where.items():
+            values = np.array(sorted(index), np.uint64)
+            seen = np.zeros(1 << 20, bool)
+            seen[values >> np.uint64(44)] = True
+            self.sizes.append((length, values, [index[v] for v in values.tolist()], seen))
 
     def found_in(self, text: str | None, known: _WordHashes) -> list[tuple[object, int, int]]:
-        """``(item, shared shingles, shingles)`` of every item that the text contains."""
-        words = words_of(text)
-        hashes = shingle_hashes(words, self.size, known)
-        maybe = np.unique(hashes[self.seen[hashes >> np.uint64(44)]])
-        hits: dict[int, int] = defaultdict(int)
-        for at in np.flatnonzero(np.isin(self.values, maybe)) if len(maybe) else ():
-            for i in self.where[at]:
-                hits[i] += 1
-        out = []
-        for i, n in hits.items():
-            item, shingles, distinct, needed = self.items[i]
-            if n >= needed:
-                starts = np.flatnonzero(np.isin(hashes, distinct)).tolist()
-                shared = len(shingles & {b" ".join(words[s:s + self.size]) for s in starts})
-                if shared >= self.threshold * len(shingles):
-                    out.append((item, shared, len(shingles)))
+        """``(item, shared shingles, shingles)`` of every item that the text contains.
+
+        Each shingle is looked up in the sorted values, so the time hardly depends on the number of items."""
+        words, out = words_of(text), []
+        for length, values, where, seen in self.sizes:
+            if len(words) < length:
+                continue
+            hashes = shingle_hashes(words, length, known)
+            maybe = np.unique(hashes[seen[hashes >> np.uint64(44)]])
+            places = np.minimum(np.searchsorted(values, maybe), len(values) - 1)
+            hits: dict[int, int] = defaultdict(int)
+            for at in places[values[places] == maybe].tolist():
+                for i in where[at]:
+                    hits[i] += 1
+            for i, n in hits.items():
+                item, shingles, distinct, needed = self.items[i]
+                if n >= needed:
+                    starts = np.flatnonzero(np.isin(hashes, distinct)).tolist()
+                    shared = len(shingles & {b" ".join(words[s:s + length]) for s in starts})
+                    if shared >= self.threshold * len(shingles):
+                        out.append((item, shared, len(shingles)))
         return out
 
 
@@ -120,8 +129,8 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
                     threshold: float = 0.8) -> DataFrame:
     """``<id_col>, <item_id_col>, shared_shingles, item_shingles, containment`` for every item inside a document.
 
-    Shingles count once, and case and ASCII punctuation are ignored. Texts with fewer words than
-    a shingle are one shingle, so a short item is only found as a whole short document. Null
+    Shingles count once, and case and ASCII punctuation are ignored. An item with fewer words than
+    a shingle is looked for as a whole, in documents of any length. Null
     texts and texts without words hold nothing and are in nothing. Repeated rows are each reported.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -89,8 +89,10 @@ def mixed_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: in
     upto = Window.orderBy("number")
     ledger = both.withColumn("over_end", F.sum("over").over(upto)).withColumn("under_end", F.sum("under").over(upto))
 
+    # Counts are small but stand for many slots, so they are spread over a fixed number of tasks.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = running_aggregates(drawn, ["number"], ["shard"], [F.expr("shard div 4096")], sums={"first": "n"}, inclusive=False) \
-        .withColumn("above", F.sum("n").over(Window.partitionBy("shard").orderBy("number")) - F.col("n"))
+        .repartition(tasks, "shard").withColumn("above", F.sum("n").over(Window.partitionBy("shard").orderBy("number")) - F.col("n"))
     one = numbered.withColumn("plan", _per_source(ledger, "blocks", "quota", "drawn", "over", "over_end", "under", "under_end")) \
         .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i"))
     of = lambda name, number="number": F.get(F.col(f"plan.{name}"), F.col(number))
@@ -139,7 +141,7 @@ def words_taken(docs: DataFrame, weights: Sequence[float] = (1.0,), share: float
     placed, targets = _streams(docs, weights, share, max_repeats, seed, id_col, text_col, source_col, with_text=False)
     uses = mixed_slots(targets, block_words, shard_slots, seed).groupBy("number", "block").agg(F.count(F.lit(1)).alias("uses"))
     same = ["id", "size", "source_size", "target", "number", "start"]
-    counted = _pieces(placed, block_words).join(uses, ["number", "block"], "left").groupBy(*same).agg(
+    counted = _pieces(placed, block_words).join(uses.hint("merge"), ["number", "block"], "left").groupBy(*same).agg(
         F.sum(F.coalesce(F.col("words") * F.col("uses"), F.lit(0))).alias("taken"), F.count(F.lit(1)).alias("rows"))
     # Only documents without words can share a start with one of their own id; each is reported.
     copies = F.when(F.col("size") == 0, F.col("rows").cast("int")).otherwise(1)

@@ -12,13 +12,15 @@ The scan is built from DataFrame functions and runs in the JVM.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtide.session import stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -90,23 +92,47 @@ def candidates(docs: DataFrame, rules: Mapping[str, Rule], id_col: str = "doc_id
     return met.groupBy("id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, as a one-element transform gives it a name."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """The array cut into about as many blocks as each has items. Work that grows with the square of a length then stays small."""
+    size = F.ceil(F.sqrt(F.size(items))).cast("int")
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), size)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.slice(items, i, size))
+
+
+def _before_each(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of these numbers, all earlier ones combined, or 0."""
+    zero, none = F.lit(0), F.array().cast("array<int>")
+
+    def walk(part: Column, start: Column) -> Column:
+        add = lambda s, x: F.struct(combine(s["at"], x).alias("at"), F.concat(s["seen"], F.array(s["at"])).alias("seen"))
+        return F.aggregate(part, F.struct(start.alias("at"), none.alias("seen")), add, lambda s: s["seen"])
+
+    whole = lambda blocks: walk(F.transform(blocks, lambda b: F.aggregate(b, zero, combine)), zero)
+    return _named(_blocks(values), lambda blocks: F.flatten(F.zip_with(blocks, whole(blocks), walk)))
+
+
 def _spans(text: Column, kind: str, order: int, rule: Rule) -> Column:
     """``start, order, end, kind`` of every match, in code points. Texts between matches give the places."""
     pattern = F.lit(rule.pattern)
-    found = F.arrays_zip(
-        F.transform(F.split(text, rule.pattern, -1), lambda t: F.length(t)).alias("before"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda t: F.length(t)).alias("size"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda t: F.length(t)).alias("value"))
+    lengths = lambda texts: F.transform(texts, lambda t: F.length(t))
+    matches = F.arrays_zip(lengths(F.regexp_extract_all(text, pattern, F.lit(0))).alias("size"),
+                           lengths(F.regexp_extract_all(text, pattern, F.lit(rule.group))).alias("value"))
+    found = F.zip_with(matches, lengths(F.split(text, rule.pattern, -1)), lambda m, gap: F.struct(
+        gap.alias("gap"), m["size"].alias("size"), m["value"].alias("value")))
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
 
-    def add(state: Column, m: Column) -> Column:
-        start = state["at"] + m["before"]
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), (start + m["size"]).alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(F.coalesce(start + m["size"], F.lit(0)).alias("at"),
-                        F.when(m["value"] >= rule.min_chars, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def placed(all_found: Column) -> Column:
+        before = _before_each(F.transform(all_found, lambda m: m["gap"] + F.coalesce(m["size"], F.lit(0))), lambda a, b: a + b)
+        spans = F.zip_with(all_found, before, lambda m, at: F.when(m["value"] >= rule.min_chars, F.struct(
+            (at + m["gap"]).alias("start"), F.lit(order).alias("order"), (at + m["gap"] + m["size"]).alias("end"), F.lit(kind).alias("kind"))))
+        return F.filter(spans, lambda s: s.isNotNull())
 
-    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.regexp_like(text, F.lit(_quick(rule))), F.aggregate(found, first, add, lambda s: s["spans"])).otherwise(none)
+    return F.when(F.regexp_like(text, F.lit(_quick(rule))), _named(found, placed)).otherwise(none)
 
 
 def _quick(rule: Rule) -> str:
@@ -124,7 +150,8 @@ def secret_spans(docs: DataFrame, rules: Mapping[str, Rule] = RULES, id_col: str
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("_id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    indexed = candidates(docs, rules, id_col, text_col)
+    # A stored table has a known size, so few candidates are broadcast and the texts stay where they are.
+    indexed = stored(candidates(docs, rules, id_col, text_col), "secret-candidates")
     joined = rows.join(indexed, F.col("_id").eqNullSafe(F.col("id")), "left")
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
     found = []
@@ -144,14 +171,17 @@ def spans_text(spans: Column) -> Column:
 def mask_secrets(docs: DataFrame, rules: Mapping[str, Rule] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with every secret in their text replaced by ``MASK``; spans that overlap give one."""
     text = F.col("row")[text_col]
-
-    def add(state: Column, s: Column) -> Column:
-        parts = F.array(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(MASK))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= state["at"], F.concat(state["parts"], parts)).otherwise(state["parts"]).alias("parts"))
-
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda s: F.array_join(F.concat(s["parts"], F.array(F.substring(text, s["at"] + 1, F.length(text)))), "")
-    masked = F.when(F.size("spans") == 0, text).otherwise(F.aggregate("spans", first, add, rest))
+    ends = _before_each(F.transform("spans", lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    gaps = F.filter(F.zip_with("spans", ends, lambda s, at: F.struct(at.alias("start"), s["start"].alias("end"))), lambda g: g["start"] <= g["end"])
+
+    def clean(block: Column) -> Column:
+        """The texts before some secrets, each with a mask, taken from the part of the text that they span."""
+        first, last = block[0]["start"], F.element_at(block, -1)["end"]
+        cut = lambda part: F.transform(block, lambda g: F.concat(F.substring(part, g["start"] - first + 1, g["end"] - g["start"]), F.lit(MASK)))
+        return F.array_join(_named(F.substring(text, first + 1, last - first), cut), "")
+
+    rest = F.substring(text, F.array_max(F.transform("spans", lambda s: s["end"])) + 1, F.length(text))
+    before = _named(gaps, lambda g: F.array_join(F.transform(_blocks(g), clean), ""))
+    masked = F.when(F.size("spans") == 0, text).otherwise(F.concat(before, rest))
     found = secret_spans(docs, rules, id_col, text_col)
     return found.select(*[masked.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
