@@ -86,13 +86,17 @@ def keyword_tweets(records: DataFrame, terms: Sequence[str] = DEFAULT_TERMS) ->
     return distinct_records(parsed.filter(F.col("is_object") & mentions(status_text(parsed), terms)).select(*RECORD_COLUMNS))
 
 
+def is_important(parsed: DataFrame, terms: Sequence[str] = DEFAULT_TERMS, threshold: int = IMPORTANT_THRESHOLD) -> Column:
+    """Whether a row of :func:`parse_feed` is a status that mentions a term and whose author passes the follower threshold."""
+    return F.col("is_status") & mentions(status_text(parsed), terms) & (followers(parsed) > F.lit(threshold))
+
+
 def important_keyword_tweets(records: DataFrame, terms: Sequence[str] = DEFAULT_TERMS,
                              threshold: int = IMPORTANT_THRESHOLD, dedupe: bool = True) -> DataFrame:
     """Statuses that mention a term and whose author passes the follower threshold,
     re-addressed to the important-tweets topic."""
     parsed = parse_feed(records, dedupe=False)
-    keep = F.col("is_status") & mentions(status_text(parsed), terms) & (followers(parsed) > F.lit(threshold))
-    kept = parsed.filter(keep).select(*RECORD_COLUMNS)
+    kept = parsed.filter(is_important(parsed, terms, threshold)).select(*RECORD_COLUMNS)
     return (distinct_records(kept) if dedupe else kept).withColumn("topic", F.lit(IMPORTANT_TOPIC))
 
 

@@ -48,6 +48,25 @@ def write_records(df: DataFrame, sink: str | None, fmt: str = "parquet", mode: s
     if fmt == "kafka":
         if sink is not None:
             opts.setdefault("topic", sink)
-        df.select("key", "value", *([] if "topic" in opts else ["topic"])).write.format("kafka").options(**opts).save()
+        columns = ["key", "value", *["headers"] * ("headers" in df.columns), *["topic"] * ("topic" not in opts)]
+        df.select(*columns).write.format("kafka").options(**opts).save()
         return
     df.write.mode(mode).option("compression", "snappy").options(**opts).parquet(sink)
+
+
+def with_headers(records: DataFrame, batch_id: int) -> DataFrame:
+    """Records with Kafka headers that stay the same when a micro-batch is published again: its id, and the record's partition and offset
+    if it has any. Consumers recognise repeats by them."""
+    known = {"batch": F.lit(batch_id), **{c: F.col(c) for c in ("partition", "offset") if c in records.columns}}
+    headers = [F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value")) for name, value in known.items()]
+    return records.withColumn("headers", F.array(*headers))
+
+
+def publish_batch(records: DataFrame, sink: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Publish the records of a micro-batch to the topic ``sink``, or to a folder of its own below the folder ``sink``.
+
+    A repeated batch replaces its folder. In a topic its records come again, with equal headers."""
+    if fmt == "parquet":
+        write_records(records, f"{sink.rstrip('/')}/batch_id={batch_id}", mode="overwrite", options=options)
+    else:
+        write_records(with_headers(records, batch_id), sink, fmt, options=options)

@@ -14,6 +14,8 @@ from logtide.sources.sinks import write_records
 from logtide.streaming.common import earlier_batches, start
 
 COLUMNS = [*RECORD_ID, "key", "value", "timestamp", "day"]
+#: Topics and days are folder names, which would otherwise be read as whatever they look like.
+SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp, batch_id bigint, topic string, day date"
 
 
 def topic_archive_job(spark: SparkSession, sources: Sequence[str], archive: str, checkpoint: str, fmt: str = "parquet",
@@ -29,7 +31,7 @@ def topic_archive_job(spark: SparkSession, sources: Sequence[str], archive: str,
         first, last = batch.select(utc_date("timestamp").alias("day")).agg(F.min("day"), F.max("day")).first()
         if first is None:
             return
-        held = earlier_batches(batch.sparkSession, archive, batch_id)
+        held = earlier_batches(batch.sparkSession, archive, batch_id, SCHEMA)
         if held is not None:
             records = records.join(held.filter(F.col("day").between(first, last)).select(*RECORD_ID), RECORD_ID, "left_anti")
         # Ranges keep a day in few files and still split a large one.
@@ -42,7 +44,7 @@ def topic_archive_job(spark: SparkSession, sources: Sequence[str], archive: str,
 
 def archived_records(spark: SparkSession, archive: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
     """Archived records, all or those of a range of days (both ends included)."""
-    records = spark.read.parquet(archive).withColumns({"topic": F.col("topic").cast("string"), "day": F.col("day").cast("date")})
+    records = spark.read.schema(SCHEMA).parquet(archive)
     if first_day:
         records = records.filter(F.col("day") >= F.lit(first_day).cast("date"))
     if last_day:

@@ -1,103 +1,84 @@
 """Streaming account balances: one update per accepted transaction, exactly once.
 
 Redelivered copies are recognised by their record id ``(topic, partition, offset)``, so
-records may land in any order. Per account the state holds ``(count, balance,
-time_ms)``. Each accepted record yields one changelog row, not one per micro-batch.
+records may land in any order. Running values are prefix sums inside the micro-batch, added to the totals that each
+account had before it. A hot account is spread over many tasks, and no state lives outside the stored tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from logtide.operators.balances import balance_update_records
+from logtide.operators.balances import account_balances, balance_changelog, balance_update_records
 from logtide.operators.transactions import decode_transactions
 from logtide.sources.records import RECORD_ID, read_records
-from logtide.streaming.common import read_batches, start, write_batch
+from logtide.sources.sinks import publish_batch
+from logtide.streaming.common import start, write_batch
+from logtide.streaming.tables import BatchTable, SeenRecords
 
-from logtide.operators.shipping import ship_by_value
 
-ship_by_value(__name__)
+def balance_table(spark: SparkSession, folder: str) -> BatchTable:
+    """Running ``count, balance, time`` of every account."""
+    return BatchTable(spark, folder, keys=["key"], newest=["count"])
 
-CHANGELOG_SCHEMA = ("topic string, partition int, offset bigint, key string, count bigint, "
-                    "balance bigint, time timestamp")
-STATE_SCHEMA = "count bigint, balance bigint, time_ms bigint"
 
+def _added(values: DataFrame, totals: DataFrame | None) -> DataFrame:
+    """Values of a micro-batch on top of the accounts' totals before it."""
+    if totals is None:
+        return values
+    before = totals.select("key", F.col("count").alias("_count"), F.col("balance").alias("_balance"), F.col("time").alias("_time"))
+    return values.join(before, "key", "left").withColumns({
+        "count": F.col("count") + F.coalesce("_count", F.lit(0)), "balance": F.col("balance") + F.coalesce("_balance", F.lit(0)),
+        "time": F.greatest("time", "_time")}).select(*values.columns)
 
-def _fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset"])
-    if pdf.empty:
-        return
-    count, balance, time_ms = state.get if state.exists else (0, 0, 0)
-    counts = count + pd.Series(range(1, len(pdf) + 1), index=pdf.index, dtype="int64")
-    balances = balance + pdf["amount"].astype("int64").cumsum()
-    times = pdf["time_ms"].astype("int64").cummax().clip(lower=time_ms)
-    state.update((int(counts.iloc[-1]), int(balances.iloc[-1]), int(times.iloc[-1])))
-    yield pd.DataFrame({
-        "topic": pdf["topic"], "partition": pdf["partition"].astype("int32"), "offset": pdf["offset"],
-        "key": key[0], "count": counts, "balance": balances,
-        "time": pd.to_datetime(times, unit="ms", utc=True),
-    })
 
+def _run(spark: SparkSession, source: str, checkpoint: str, totals_folder: str, publish, max_files_per_trigger, trigger, fmt, options):
+    """Hand the changelog of every micro-batch's new records, and its rejected records, to ``publish``."""
+    records = read_records(spark, source, streaming=True, fmt=fmt, max_per_trigger=max_files_per_trigger, options=options)
 
-def balance_changelog_stream(records: DataFrame) -> DataFrame:
-    """Streaming changelog of running balances (append mode).
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        totals, seen = balance_table(session, totals_folder), SeenRecords(session, f"{checkpoint}/seen")
+        fresh = seen.new_in(batch.distinct(), batch_id).persist()
+        known = totals.read(before=batch_id)
+        publish(_added(balance_changelog(fresh), known), fresh.filter("error IS NOT NULL"), batch_id)
+        totals.write(_added(account_balances(fresh), known), batch_id)
+        seen.add(fresh, batch_id)
+        fresh.unpersist()
 
-    The ids of all records are kept as state, so a RocksDB state store suits long logs."""
-    tx = decode_transactions(records, dedupe=False).filter(F.col("error").isNull())
-    staged = tx.select("topic", "partition", "offset", "key", "amount",
-                       F.unix_millis("time").alias("time_ms")).dropDuplicates(RECORD_ID)
-    return staged.groupBy("key").applyInPandasWithState(
-        _fold, outputStructType=CHANGELOG_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    writer = decode_transactions(records, dedupe=False).writeStream.foreachBatch(handle)
+    return start(writer, f"{checkpoint}/stream", trigger)
 
 
 def stream_balance_changelog(spark: SparkSession, source: str, sink: str, checkpoint: str,
                              max_files_per_trigger: int | None = None, trigger: dict | None = None,
                              fmt: str = "parquet", options: dict | None = None):
-    """Write the running-balance changelog of a landed transaction topic to ``sink``
-    (Parquet, Spark's exactly-once file sink)."""
-    records = read_records(spark, source, streaming=True, fmt=fmt, max_per_trigger=max_files_per_trigger, options=options)
-    writer = balance_changelog_stream(records).writeStream.format("parquet").option("path", sink) \
-        .outputMode("append")
-    return start(writer, checkpoint, trigger)
+    """Write the running-balance changelog of a transaction topic to ``sink``, one folder per micro-batch."""
+
+    def publish(changelog: DataFrame, rejected: DataFrame, batch_id: int) -> None:
+        write_batch(changelog, sink, batch_id)
+
+    return _run(spark, source, checkpoint, f"{checkpoint}/totals", publish, max_files_per_trigger, trigger, fmt, options)
 
 
 def transaction_balance_job(spark: SparkSession, source: str, sink: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                            fmt: str = "parquet", options: dict | None = None):
+                            fmt: str = "parquet", options: dict | None = None,
+                            updates: str | None = None, updates_fmt: str = "parquet", updates_options: dict | None = None):
     """Keep every account's balance current, exactly once.
 
-    Per micro-batch (``foreachBatch``, idempotent on ``batch_id``):
-    ``sink/updates`` gets one published record per accepted transaction (key =
-    account, value = ``{"count","balance","time"}``), ``sink/balances`` the latest
-    row of each account touched, and ``sink/rejects`` the rejected records with
-    their reason. Read the current table with :func:`current_balances`."""
-    records = read_records(spark, source, streaming=True, fmt=fmt, max_per_trigger=max_files_per_trigger, options=options)
-    changelog = balance_changelog_stream(records)
+    Each micro-batch publishes one record per accepted transaction (key = account, value = ``{"count","balance","time"}``) to the topic or
+    folder ``updates``, by default ``sink/updates``. ``sink/balances`` holds the balances, to be read with :func:`current_balances`, and
+    ``sink/rejects`` the rejected records with their reason."""
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(balance_update_records(batch), f"{sink}/updates", batch_id)
-        latest = batch.groupBy("key").agg(F.max_by(F.struct("count", "balance", "time"), "count").alias("_l")) \
-            .select("key", "_l.count", "_l.balance", "_l.time")
-        write_batch(latest, f"{sink}/balances", batch_id)
-        batch.unpersist()
+    def publish(changelog: DataFrame, rejected: DataFrame, batch_id: int) -> None:
+        publish_batch(balance_update_records(changelog), updates or f"{sink}/updates", batch_id, updates_fmt, updates_options)
+        write_batch(rejected.select(*RECORD_ID, "key", F.col("error").alias("reason")), f"{sink}/rejects", batch_id)
 
-    rejects = decode_transactions(records, dedupe=False).filter(F.col("error").isNotNull()) \
-        .select("topic", "partition", "offset", "key", F.col("error").alias("reason"))
-    reject_writer = rejects.writeStream.format("parquet").option("path", f"{sink}/rejects")
-    start(reject_writer, f"{checkpoint}/rejects", trigger, wait=trigger is None)
-    writer = changelog.writeStream.foreachBatch(publish).outputMode("append")
-    return start(writer, f"{checkpoint}/balances", trigger)
+    return _run(spark, source, checkpoint, f"{sink}/balances", publish, max_files_per_trigger, trigger, fmt, options)
 
 
 def current_balances(spark: SparkSession, sink: str) -> DataFrame:
     """The balance table kept by :func:`transaction_balance_job`."""
-    rows = read_batches(spark, f"{sink}/balances")
-    return rows.groupBy("key").agg(F.max_by(F.struct("count", "balance", "time"), "count").alias("_l")) \
-        .select("key", "_l.count", "_l.balance", "_l.time")
+    return balance_table(spark, f"{sink}/balances").read()

@@ -1,138 +1,105 @@
-"""Streaming favourite-colour counts with retractions, and the latest-colour table.
-
-Spark has no retracting aggregates, so a user's move from one colour to another
-is emitted as signed deltas by a per-user stateful step (state: the position and
-colour of the user's latest vote). Votes older than the stored one are ignored,
-so the final counts do not depend on arrival order or redelivery. Each
-micro-batch's deltas are added to the previous batch's totals inside
-``foreachBatch`` and written as a whole ``batch_id=N`` folder, so replays are
-harmless.
+"""Streaming favourite-colour counts with retractions, the latest-colour table and hourly votes.
+
+Each job keeps its results as stored tables that a micro-batch updates. A user's latest vote is the last one by log position, so the
+results depend neither on arrival order nor on redelivery.
 """
 
 from __future__ import annotations
 
-
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logtide.functions import int64_be
-from logtide.operators.colours import ORDER, clean_colour_votes
+from logtide.operators.colours import ORDER, clean_colour_votes, latest_colour_per_user
 from logtide.sources.records import read_records
-from logtide.streaming.common import earlier_batches, read_batches, start, write_batch
+from logtide.sources.sinks import publish_batch
+from logtide.streaming.common import start
+from logtide.streaming.tables import BatchTable, SeenRecords
 
-from logtide.operators.shipping import ship_by_value
 
-ship_by_value(__name__)
+def _latest(spark: SparkSession, folder: str) -> BatchTable:
+    """Each user's latest vote."""
+    return BatchTable(spark, folder, keys=["user"], newest=ORDER)
 
-DELTA_SCHEMA = "colour string, delta bigint"
-STATE_SCHEMA = "ts bigint, partition int, offset bigint, colour string"
 
+def _counts(spark: SparkSession, sink: str) -> BatchTable:
+    """Users per colour, written whole by every micro-batch."""
+    return BatchTable(spark, f"{sink}/counts", keys=[], newest=[])
 
-def _moves(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "partition", "offset"])
-    last = tuple(state.get) if state.exists else None
-    colours, deltas = [], []
-    for ts, part, off, colour in pdf[["ts", "partition", "offset", "colour"]].itertuples(index=False):
-        pos = (int(ts), int(part), int(off))
-        if last is not None and pos <= tuple(last[:3]):
-            colours.append(colour)          # an older or repeated vote: no move,
-            deltas.append(0)                # but its colour exists from now on
-            continue
-        if last is not None:
-            colours.append(last[3])
-            deltas.append(-1)
-        colours.append(colour)
-        deltas.append(1)
-        last = (*pos, colour)
-    state.update(last)
-    yield pd.DataFrame({"colour": colours, "delta": pd.Series(deltas, dtype="int64")})
 
+def _hourly(spark: SparkSession, sink: str) -> BatchTable:
+    """Votes per hour, colour and user."""
+    return BatchTable(spark, sink, keys=["window_start", "colour", "user"], newest=["votes"])
 
-def colour_deltas(votes: DataFrame) -> DataFrame:
-    """Signed per-colour deltas from cleaned votes (append mode)."""
-    staged = votes.select("user", F.unix_micros("timestamp").alias("ts"), "partition", "offset", "colour")
-    return staged.groupBy("user").applyInPandasWithState(
-        _moves, outputStructType=DELTA_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+
+def colour_moves(latest: DataFrame, before: DataFrame | None) -> DataFrame:
+    """``colour, delta``: a user's new latest vote adds one to its colour and takes one from the colour before."""
+    gained = latest.select("colour", F.lit(1).alias("delta"))
+    if before is None:
+        return gained
+    old = before.select("user", F.col("colour").alias("_old"), F.struct(*ORDER).alias("_at"))
+    moved = latest.join(old, "user", "left").filter(F.col("_at").isNull() | (F.struct(*ORDER) > F.col("_at")))
+    both = F.array(F.struct(F.col("colour"), F.lit(1).alias("delta")), F.struct(F.col("_old").alias("colour"), F.lit(-1).alias("delta")))
+    return moved.select(F.inline(both)).filter("colour IS NOT NULL")
 
 
 def favourite_colour_job(spark: SparkSession, source: str, sink: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, trigger: dict | None = None,
-                         fmt: str = "parquet", options: dict | None = None):
+                         fmt: str = "parquet", options: dict | None = None,
+                         updates: str | None = None, updates_fmt: str = "parquet", updates_options: dict | None = None):
     """Count users per favourite colour from a vote topic, across restarts.
 
     Writes ``sink/by_user`` (cleaned votes re-keyed by user, an intermediate
-    topic), ``sink/changes`` (count changes: key colour, value 8-byte big-endian
-    count) and ``sink/counts`` (totals after each batch). Read the totals with
-    :func:`current_colour_counts`."""
+    topic), count changes (key colour, value 8-byte big-endian count) to the topic or folder ``updates``, by default
+    ``sink/changes``, and ``sink/counts``. Read the totals with :func:`current_colour_counts`."""
     records = read_records(spark, source, streaming=True, fmt=fmt, max_per_trigger=max_files_per_trigger, options=options)
-    votes = clean_colour_votes(records, dedupe=False)
-    by_user = votes.select(F.col("user").cast("binary").alias("key"), F.col("colour").cast("binary").alias("value"),
-                           "partition", "offset", "timestamp")
-    start(by_user.writeStream.format("parquet").option("path", f"{sink}/by_user"),
-          f"{checkpoint}/by_user", trigger, wait=trigger is None)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        sums = batch.groupBy("colour").agg(F.sum("delta").alias("delta"))
-        previous = _totals_before(session, sink, batch_id)
-        totals = sums.join(previous, "colour", "full").select(
-            "colour", (F.coalesce("count", F.lit(0)) + F.coalesce("delta", F.lit(0))).alias("count"),
-            F.col("delta").isNotNull().alias("_touched"))
-        totals.persist()
-        write_batch(totals.drop("_touched"), f"{sink}/counts", batch_id)
-        changes = totals.filter("_touched").select(F.col("colour").cast("binary").alias("key"),
-                                                   int64_be("count").alias("value"))
-        write_batch(changes, f"{sink}/changes", batch_id)
+    def publish(votes: DataFrame, batch_id: int) -> None:
+        session = votes.sparkSession
+        votes.persist()
+        by_user = votes.select(F.col("user").cast("binary").alias("key"), F.col("colour").cast("binary").alias("value"),
+                               "partition", "offset", "timestamp")
+        publish_batch(by_user, f"{sink}/by_user", batch_id)
+        known, counts, latest = _latest(session, f"{checkpoint}/latest"), _counts(session, sink), latest_colour_per_user(votes)
+        # A colour that occurs is listed, even if it has no users.
+        moves = colour_moves(latest, known.read(before=batch_id)).unionByName(votes.select("colour", F.lit(0).alias("delta")))
+        deltas = moves.groupBy("colour").agg(F.sum("delta").alias("count"), F.lit(True).alias("_touched"))
+        before = counts.read(before=batch_id)
+        if before is not None:
+            deltas = deltas.unionByName(before.withColumn("_touched", F.lit(False)))
+        totals = deltas.groupBy("colour").agg(F.sum("count").alias("count"), F.bool_or("_touched").alias("_touched")).persist()
+        changes = totals.filter("_touched").select(F.col("colour").cast("binary").alias("key"), int64_be("count").alias("value"))
+        publish_batch(changes, updates or f"{sink}/changes", batch_id, updates_fmt, updates_options)
+        counts.replace(totals.drop("_touched"), batch_id)
+        known.write(latest, batch_id)
         totals.unpersist()
+        votes.unpersist()
 
-    writer = colour_deltas(votes).writeStream.foreachBatch(publish).outputMode("append")
+    writer = clean_colour_votes(records, dedupe=False).writeStream.foreachBatch(publish)
     return start(writer, f"{checkpoint}/counts", trigger)
 
 
-def _totals_before(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
-    rows = earlier_batches(spark, f"{sink}/counts", batch_id)
-    last = None if rows is None else rows.agg(F.max("batch_id").alias("_b")).first()["_b"]
-    if last is None:
-        return spark.createDataFrame([], "colour string, count bigint")
-    return rows.filter(F.col("batch_id") == last).select("colour", "count")
-
-
 def current_colour_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Totals after the last micro-batch of :func:`favourite_colour_job`."""
-    rows = read_batches(spark, f"{sink}/counts")
-    last = rows.agg(F.max("batch_id").alias("_b"))
-    return rows.join(F.broadcast(last), rows["batch_id"] == last["_b"]).select("colour", "count")
+    return _counts(spark, sink).read()
 
 
 def stream_latest_colour(spark: SparkSession, source: str, sink: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, trigger: dict | None = None,
                          fmt: str = "parquet", options: dict | None = None):
-    """Keep each user's latest valid vote as a table: after each micro-batch the
-    changed user rows go to ``sink/batch_id=N``; read with :func:`latest_colour_table`."""
+    """Keep each user's latest valid vote as a table: each micro-batch writes the
+    users it saw; read with :func:`latest_colour_table`."""
     records = read_records(spark, source, streaming=True, fmt=fmt, max_per_trigger=max_files_per_trigger, options=options)
-    votes = clean_colour_votes(records, dedupe=False)
-    pos = F.struct(*[F.col(c) for c in ORDER])
-    latest = votes.groupBy("user").agg(F.max_by(F.struct("colour", *ORDER), pos).alias("_l")) \
-        .select("user", "_l.colour", "_l.timestamp", "_l.partition", "_l.offset")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
+    def publish(votes: DataFrame, batch_id: int) -> None:
+        _latest(votes.sparkSession, sink).write(latest_colour_per_user(votes), batch_id)
 
-    writer = latest.writeStream.foreachBatch(publish).outputMode("update")
-    return start(writer, checkpoint, trigger)
+    return start(clean_colour_votes(records, dedupe=False).writeStream.foreachBatch(publish), checkpoint, trigger)
 
 
 def latest_colour_table(spark: SparkSession, sink: str) -> DataFrame:
     """The latest-colour table kept by :func:`stream_latest_colour`."""
-    rows = read_batches(spark, sink)
-    pos = F.struct(*[F.col(c) for c in ORDER])
-    return rows.groupBy("user").agg(F.max_by(F.struct("colour", *ORDER), pos).alias("_l")) \
-        .select("user", "_l.colour", "_l.timestamp", "_l.partition", "_l.offset")
+    return _latest(spark, sink).read()
 
 
 def stream_colour_votes_hourly(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -141,25 +108,29 @@ def stream_colour_votes_hourly(spark: SparkSession, source: str, sink: str, chec
     """Valid votes per colour in hourly tumbling windows, kept current as votes
     stream in; no vote is dropped as late (no watermark).
 
-    Distinct voters are not a streaming aggregate, so the stream keeps a count per
-    ``(window, colour, user)`` in update mode; each micro-batch's changed groups
-    replace ``sink/batch_id=N``. :func:`hourly_vote_table` folds them into
-    ``window_start, colour, votes, voters``. Redelivered records are dropped by id."""
+    Redelivered records are dropped by id. The table in ``sink`` counts per hour, colour and user;
+    :func:`hourly_vote_table` folds it into ``window_start, colour, votes, voters``."""
     records = read_records(spark, source, streaming=True, fmt=fmt, max_per_trigger=max_files_per_trigger, options=options)
-    votes = clean_colour_votes(records.dropDuplicates(["topic", "partition", "offset"]), dedupe=False)
-    per_user = votes.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "colour", "user") \
-        .agg(F.count(F.lit(1)).alias("votes"))
+    keys = ["window_start", "colour", "user"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
+        table, seen = _hourly(batch.sparkSession, sink), SeenRecords(batch.sparkSession, f"{checkpoint}/seen")
+        fresh = seen.new_in(batch.distinct(), batch_id).persist()
+        counted = clean_colour_votes(fresh, dedupe=False).groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "colour", "user") \
+            .agg(F.count(F.lit(1)).alias("votes"))
+        before = table.read(before=batch_id)
+        if before is not None:
+            counted = counted.join(before.withColumnRenamed("votes", "_votes"), keys, "left") \
+                .select(*keys, (F.col("votes") + F.coalesce("_votes", F.lit(0))).alias("votes"))
+        table.write(counted, batch_id)
+        seen.add(fresh, batch_id)
+        fresh.unpersist()
 
-    writer = per_user.writeStream.foreachBatch(publish).outputMode("update")
-    return start(writer, checkpoint, trigger)
+    return start(records.writeStream.foreachBatch(publish), f"{checkpoint}/stream", trigger)
 
 
 def hourly_vote_table(spark: SparkSession, sink: str) -> DataFrame:
     """Votes and voters per colour and hour from :func:`stream_colour_votes_hourly`."""
-    rows = read_batches(spark, sink)
-    current = rows.groupBy("window_start", "colour", "user").agg(F.max_by("votes", "batch_id").alias("votes"))
+    current = _hourly(spark, sink).read()
     return current.groupBy("window_start", "colour").agg(F.sum("votes").alias("votes"),
                                                          F.count(F.lit(1)).alias("voters"))

@@ -10,6 +10,7 @@ def test_every_record_is_archived_once(spark, odd_dir, tmp_path):
     archive, checkpoint = str(tmp_path / "archive"), str(tmp_path / "checkpoint")
     tables = {t: read_table(spark, odd_dir, t).select("key", "value", "topic", "partition", "offset", "timestamp")
               for t in ("bank_transactions", "colour_votes")}
+    tables["colour_votes"] = tables["colour_votes"].withColumn("topic", F.lit("007"))
     folders = [str(tmp_path / t) for t in tables]
     # Later offsets land first, and the last run only brings records that are archived already.
     for part in ("offset % 5 > 2", "offset % 5 < 4", "offset % 7 = 0"):
