@@ -136,7 +136,7 @@ def colour_counts_as_of(votes: DataFrame, cutoff: str | _dt.datetime = "2025-04-
     return counts_of_latest(votes.filter(F.col("timestamp") < limit))
 
 
-def with_previous_colour(votes: DataFrame, bucket_micros: int = 24 * 3600 * 1_000_000) -> DataFrame:
+def with_previous_colour(votes: DataFrame, bucket_micros: int = MICROS_PER_MINUTE) -> DataFrame:
     """Add ``previous`` = colour of the user's preceding vote (null for the first).
 
     The previous vote is the greatest ``(timestamp, partition, offset, colour)``
