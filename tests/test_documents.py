@@ -65,3 +65,16 @@ def test_any_typed_table_is_exported_with_its_schema(spark):
         ("id", "int32"), ("a.b", "string"), ("at", "int64"), ("day", "int32"), ("parts", "array"), ("ok", "boolean")]
     record = enveloped_table(table, "things", ["id"]).filter("key LIKE '%:1}}'").first()
     assert json.loads(record["value"])["payload"]["a.b"] == rows[0][1] and record["topic"] == "things"
+
+
+def test_lookups_read_the_folders_of_the_ids_only(spark, odd_dir, tmp_path):
+    index = spark.read.parquet(f"{odd_dir}/tweet_index.parquet")
+    folder = str(tmp_path / "by-id")
+    D.write_lookup_table(index, folder, buckets=64)
+    ids = [r["id"] for r in index.select("id").distinct().orderBy("id").limit(3).collect()]
+    found = D.look_up_documents(spark, folder, [*ids, ids[0], "absent"], buckets=64)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, D.read_documents(index, ids).select(*found.columns).collect()))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters"):].split("]")[0]
+    assert "bucket" in filters and "xxhash64" not in filters
+    assert D.look_up_documents(spark, folder, []).collect() == []
