@@ -43,25 +43,31 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
     """Stretches ``(i, j, n)`` of the two rising lists in which ``n`` ends agree one by one, from ``a[i]`` and ``b[j]`` on.
 
     Both lists end at the same offset. Between two stretches lies a group of several tokens, whose common end is the first of the next stretch."""
-    size, raw_a, raw_b = 8, a.astype("<i8").tobytes(), b.astype("<i8").tobytes()
+    one = 4  # bytes of an end
+    # Marks that differ make every comparison past the end fail.
+    raw_a, raw_b = a.astype("<u4").tobytes() + b"mark", b.astype("<u4").tobytes() + b"done"
     ends_a, ends_b = a.tolist(), b.tolist()
     out, i, j = [], 0, 0
     while i < len(ends_a):
-        run, stride, growing = 0, 1, True
-        while stride:
-            p, q = size * (i + run), size * (j + run)
-            same = q + size * stride <= len(raw_b) and p + size * stride <= len(raw_a) \
-                and raw_a[p:p + size * stride] == raw_b[q:q + size * stride]
-            run += stride * same
-            growing = growing and same
-            stride = stride * 2 if growing else stride // 2
-        out.append((i, j, run))
-        i, j = i + run, j + run
-        while i < len(ends_a) and ends_a[i] != ends_b[j]:
-            if ends_a[i] < ends_b[j]:
+        p, q, stride = one * i, one * j, one
+        while raw_a[p:p + stride] == raw_b[q:q + stride]:
+            p, q, stride = p + stride, q + stride, 2 * stride
+        while stride > one:
+            stride //= 2
+            if raw_a[p:p + stride] == raw_b[q:q + stride]:
+                p, q = p + stride, q + stride
+        out.append((i, j, p // one - i))
+        i, j = p // one, q // one
+        if i == len(ends_a):
+            break
+        end_a, end_b = ends_a[i], ends_b[j]
+        while end_a != end_b:
+            if end_a < end_b:
                 i += 1
+                end_a = ends_a[i]
             else:
                 j += 1
+                end_b = ends_b[j]
     return out
 
 
@@ -69,14 +75,15 @@ def groups_text(stretches: list[tuple[int, int, int]], a: list[str], b: list[str
     """The number of groups and their ids as ``a1,a2|b1;a3|b2,b3``."""
     out, i, j, count = [], 0, 0, 0
     for at_a, at_b, run in stretches:
-        first = 0
+        end_a, end_b = at_a + run, at_b + run
         if run and (at_a > i or at_b > j):
-            out.append(f"{','.join(a[i:at_a + 1])}|{','.join(b[j:at_b + 1])}")
-            first = 1
-        if run > first:
-            out.append(";".join(map("|".join, zip(a[at_a + first:at_a + run], b[at_b + first:at_b + run], strict=True))))
-        i, j, count = at_a + run, at_b + run, count + run
-    return count, ";".join(out)
+            at_a, at_b = at_a + 1, at_b + 1
+            out.append(f"{','.join(a[i:at_a])}|{','.join(b[j:at_b])};")
+        pairs = ["|"] * (4 * (end_a - at_a))
+        pairs[::4], pairs[2::4], pairs[3::4] = a[at_a:end_a], b[at_b:end_b], [";"] * (end_a - at_a)
+        out += pairs
+        i, j, count = end_a, end_b, count + run
+    return count, "".join(out)[:-1]
 
 
 def links(ids_a: np.ndarray, ends_a: np.ndarray, ids_b: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
