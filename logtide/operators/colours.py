@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from logtide.functions import int64_be, normalized, ws_trim
 from logtide.operators.balances import utc_date
 from logtide.operators.common import quarantine
-from logtide.operators.scans import running_aggregates
+from logtide.operators.scans import BUCKET_ROWS, even_buckets, running_aggregates
 from logtide.sources.records import distinct_records
 
 # The allow-list of colours a vote may name.
 ALLOWED_COLOURS = ("green", "red", "blue")
 ORDER = ("timestamp", "partition", "offset")
-MICROS_PER_MINUTE = 60_000_000
 
 
 def _position():
@@ -136,17 +135,16 @@ def colour_counts_as_of(votes: DataFrame, cutoff: str | _dt.datetime = "2025-04-
     return counts_of_latest(votes.filter(F.col("timestamp") < limit))
 
 
-def with_previous_colour(votes: DataFrame, bucket_micros: int = MICROS_PER_MINUTE) -> DataFrame:
+def with_previous_colour(votes: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``previous`` = colour of the user's preceding vote (null for the first).
 
     The previous vote is the greatest ``(timestamp, partition, offset, colour)``
-    strictly before the row, found with a bucketed scan so that a prolific user is
-    not sorted in one task."""
+    strictly before the row, found with a scan in buckets of at most ``bucket_rows``
+    votes, so that a prolific user is not sorted in one task."""
     scanned = running_aggregates(
-        votes, keys=["user"], order=list(ORDER),
-        buckets=[F.floor(F.unix_micros("timestamp") / F.lit(bucket_micros))],
+        even_buckets(votes, ["user"], ORDER, bucket_rows), keys=["user"], order=list(ORDER), buckets=["bucket"],
         maxes={"_prev": F.struct(*[F.col(c) for c in ORDER], F.col("colour"))}, inclusive=False)
-    return scanned.withColumn("previous", F.col("_prev.colour")).drop("_prev")
+    return scanned.withColumn("previous", F.col("_prev.colour")).drop("_prev", "bucket")
 
 
 def colour_switches(votes: DataFrame) -> DataFrame:
@@ -156,16 +154,17 @@ def colour_switches(votes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("switches")))
 
 
-def colour_count_changelog(votes: DataFrame, bucket_micros: int = MICROS_PER_MINUTE) -> DataFrame:
+def colour_count_changelog(votes: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Every intermediate count: per vote, step 0 = the previous colour's count
     after the user leaves it (when there was one), step 1 = the new colour's count
     after the user joins it.
 
     Each vote becomes signed deltas; a colour's count is the running sum of its
     deltas in log order. With only a few colours a plain window would put all
-    votes of a colour into one task, so the running sum is bucketed by time.
+    votes of a colour into one task, so the running sum is taken in buckets of
+    at most ``bucket_rows`` deltas, even if all votes come within one minute.
     """
-    prev = with_previous_colour(votes)
+    prev = with_previous_colour(votes, bucket_rows)
     deltas = prev.select(
         *ORDER,
         F.explode(F.array(
@@ -173,8 +172,8 @@ def colour_count_changelog(votes: DataFrame, bucket_micros: int = MICROS_PER_MIN
             F.struct(F.lit(1).alias("step"), F.col("colour").alias("colour"), F.lit(1).alias("delta")),
         )).alias("d")).select(*ORDER, "d.step", "d.colour", "d.delta").filter(F.col("colour").isNotNull())
     counted = running_aggregates(
-        deltas, keys=["colour"], order=[*ORDER, "step"],
-        buckets=[F.floor(F.unix_micros("timestamp") / F.lit(bucket_micros))],
+        even_buckets(deltas, ["colour"], [*ORDER, "step"], bucket_rows),
+        keys=["colour"], order=[*ORDER, "step"], buckets=["bucket"],
         sums={"count": F.col("delta").cast("bigint")})
     return counted.select("partition", "offset", F.col("step").cast("int").alias("step"),
                           "colour", "count")

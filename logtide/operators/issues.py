@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from logtide.functions import parse_z_instant, ws_trim
 from logtide.functions.json import END_MARK
-from logtide.operators.balances import MICROS_PER_MINUTE, utc_date
+from logtide.operators.balances import utc_date
 from logtide.operators.common import allow_repeated_fields, evaluate_once, quarantine
-from logtide.operators.scans import running_aggregates
+from logtide.operators.scans import even_buckets, running_aggregates
 
 DEFAULT_SINCE = "2025-01-01T00:00:00Z"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -230,14 +230,15 @@ def issue_cursors(issues: DataFrame, previous: DataFrame) -> DataFrame:
 
 def paginate_issues(increment: DataFrame, page_size: int = 100) -> DataFrame:
     """Number each repository's increment by ``(updated_at, number)`` and cut it into
-    pages of ``page_size`` (1..100). The running count is bucketed by minute, so a
-    repository with a large share of issues is never numbered in one task."""
+    pages of ``page_size`` (1..100). The running count is taken in buckets of a bounded
+    number of rows, so a repository with a large share of issues, or a burst of
+    updates within a minute, is never numbered in one task."""
     if not isinstance(page_size, int) or not 1 <= page_size <= 100:
         raise ValueError(f"page_size must be within 1..100, got {page_size!r}")
     versions = increment.select(*ISSUE, "updated_at").dropDuplicates([*ISSUE, "updated_at"])
     numbered = running_aggregates(
-        versions, keys=PAIR, order=["updated_at", "number"],
-        buckets=[F.floor(F.unix_micros("updated_at") / F.lit(MICROS_PER_MINUTE))], count="_n")
+        even_buckets(versions, PAIR, ["updated_at", "number"]), keys=PAIR, order=["updated_at", "number"],
+        buckets=["bucket"], count="_n")
     return numbered.select(*ISSUE, "updated_at",
                            (F.floor((F.col("_n") - 1) / F.lit(page_size)) + 1).cast("int").alias("page"))
 
@@ -279,9 +280,9 @@ def issue_close_latency(issues: DataFrame) -> DataFrame:
              .agg(F.min_by(F.struct("updated_at", "created_at"), _version_order()).alias("_f"))
              .select(*ISSUE, ((F.unix_micros("_f.updated_at") - F.unix_micros("_f.created_at"))
                               / F.lit(3_600_000_000.0)).alias("hours")))
-    stats = first.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("closed"), F.max("hours").alias("max_hours"))
-    ranked = running_aggregates(first, keys=PAIR, order=["hours", "number"],
-                                buckets=[F.floor(F.col("hours") / F.lit(24.0))], count="_rank")
+    placed = even_buckets(first, PAIR, ["hours", "number"])
+    stats = placed.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("closed"), F.max("hours").alias("max_hours"))
+    ranked = running_aggregates(placed, keys=PAIR, order=["hours", "number"], buckets=["bucket"], count="_rank")
     median = ranked.join(stats, PAIR).filter(F.col("_rank") == F.ceil(F.col("closed") / F.lit(2))) \
         .select(*PAIR, F.col("hours").alias("median_hours"))
     return stats.join(median, PAIR).select(*PAIR, "closed", "median_hours", "max_hours")

@@ -12,7 +12,9 @@ partition, or an hour of time) and work in two levels:
 2. Per ``(key, bucket)`` again: a window over the bucket's rows, offset by the
    prefix. No window partition is larger than one bucket.
 
-The buckets must be non-decreasing in the row order inside each key.
+The buckets must be non-decreasing in the row order inside each key. Where no column
+bounds how many rows share a bucket (times can pile up in one minute),
+:func:`even_buckets` cuts the rows themselves into buckets of a stated size.
 """
 
 from __future__ import annotations
@@ -22,7 +24,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtide.session import shared_dir
+from logtide.session import stored
+
+#: Rows per bucket where buckets are cut by row count.
+BUCKET_ROWS = 1 << 16
 
 
 def _col(c) -> Column:
@@ -79,6 +84,27 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence, buck
     return joined.select(*out)
 
 
+def _placed(df: DataFrame, order: Sequence, partitions: int | None = None) -> DataFrame:
+    """``df`` in ``order``, with ``_part`` (a range of the order) and ``_pos`` (place in it, from 0).
+
+    Spark samples the rows to choose ranges of about equal size. The places come from task partition ids, which
+    a later read need not repeat, so the rows are stored with them once."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [_col(o) for o in order]
+    numbered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).withColumn("_rid", F.monotonically_increasing_id())
+    return stored(numbered.withColumn("_part", F.shiftright("_rid", 33))
+                  .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1))).drop("_rid"), "ordered-rows")
+
+
+def even_buckets(df: DataFrame, keys: Sequence[str], order: Sequence, rows: int = BUCKET_ROWS, name: str = "bucket") -> DataFrame:
+    """Add a bucket number that never falls in ``order`` within a key, with at most ``rows`` rows in each bucket.
+
+    The bound holds however many rows share a key or a time. ``(*keys, *order)`` should be a total order; rows equal in
+    all of it may land on either side of a boundary. The result is a stored table, so that every reader sees the same buckets."""
+    placed = _placed(df, [*keys, *order])
+    return placed.withColumn(name, F.shiftleft("_part", 33) + F.floor(F.col("_pos") / F.lit(rows))).drop("_part", "_pos")
+
+
 def global_rank(df: DataFrame, order: Sequence, name: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Number all rows 1..n in ``order`` (which must be a total order) without a
@@ -88,21 +114,10 @@ def global_rank(df: DataFrame, order: Sequence, name: str = "rank",
     prefix-summed over the (few) partitions and broadcast back, so the rank is
     ``rows in earlier partitions + position in the partition``.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = [_col(o) for o in order]
-    ordered = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols) \
-        .withColumn("_rid", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_rid", 33)) \
-        .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)))
-    # Positions come from task partition ids, so both uses below must read the
-    # same materialised rows: a reliable checkpoint in the shared folder.
-    shared_dir(spark)
-    ordered = ordered.checkpoint()
+    ordered = _placed(df, order, partitions)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
     # One row per range partition: a bounded broadcast.
     ranked = ordered.join(F.broadcast(starts), "_part")
-    return ranked.withColumn(name, F.col("_start") + F.col("_pos") + 1) \
-        .drop("_rid", "_part", "_pos", "_start")
+    return ranked.withColumn(name, F.col("_start") + F.col("_pos") + 1).drop("_part", "_pos", "_start")

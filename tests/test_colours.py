@@ -82,7 +82,7 @@ def test_latest_counts_and_changelog_brute_force(odd):
     assert got_latest == {u: (v[1], v[2], v[4]) for u, v in latest.items()}
     assert {r["colour"]: r["count"] for r in C.colour_counts(df).collect()} == {c: counts[c] for c in seen}
     got_steps = {(r["partition"], r["offset"], r["step"]): (r["colour"], r["count"])
-                 for r in C.colour_count_changelog(df, bucket_micros=3_600_000_000).collect()}
+                 for r in C.colour_count_changelog(df, bucket_rows=50).collect()}
     assert got_steps == steps
     assert {(r["from_colour"], r["to_colour"]): r["switches"] for r in C.colour_switches(df).collect()} == dict(switches)
 

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logtide.operators.scans import global_rank, running_aggregates
+from logtide.operators.scans import even_buckets, global_rank, running_aggregates
 
 
 def _key(row):
@@ -39,3 +39,25 @@ def test_global_rank_is_a_permutation_in_order(spark):
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in got] == list(range(1, 501))
     assert [(r["k"], r["n"]) for r in got] == expect
+
+
+def test_even_buckets_hold_a_burst(spark):
+    # A third of the rows belong to one key, some keys are null, and all rows share one minute.
+    rnd = random.Random(8)
+    rows = [(rnd.choice(["hot", "hot", "a", "b", None, "c"]), rnd.randrange(60), i, rnd.randint(-5, 9)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, second int, id int, v int")
+    bucketed = even_buckets(df, ["k"], ["second", "id"], rows=100)
+    assert bucketed.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 100
+    got = running_aggregates(bucketed, ["k"], ["second", "id"], ["bucket"], sums={"s": "v"}, count="n")
+    totals, want = {}, set()
+    for k, second, i, v in sorted(rows, key=lambda r: (r[0] or "", r[1], r[2])):
+        n, s = totals.get(k, (0, 0))
+        totals[k] = n + 1, s + v
+        want.add((k, i, s + v, n + 1))
+    assert {(r["k"], r["id"], r["s"], r["n"]) for r in got.collect()} == want
+    assert got.count() == 4000
+
+
+def test_even_buckets_of_no_rows(spark):
+    none = spark.createDataFrame([], "k string, t long")
+    assert running_aggregates(even_buckets(none, ["k"], ["t"]), ["k"], ["t"], ["bucket"], count="n").collect() == []
