@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtide.operators import issues as I
-from logtide.operators import envelope
+from logtide.operators import envelope, history
 from logtide.operators import models
 from logtide.operators.balances import account_balances
 from logtide.operators.transactions import decode_transactions
@@ -135,3 +135,8 @@ def export_enveloped_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = [envelope.table_payloads(balances, "account_balances", ["key"]),
               envelope.table_payloads(read_table(spark, tables_dir, "issue_sources"), "issue_sources", ["source_id"])]
     return tables[0].unionByName(tables[1]).select("source", "key_payload", "value_schema", "value_payload")
+
+
+def issue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every issue's history as periods of validity."""
+    return history.issue_periods(history.issue_versions(_issues(spark, tables_dir)))

@@ -254,3 +254,20 @@ SELECT owner, repository, day, count(*) FILTER (state = 'open' AND NOT is_pr) AS
        count(*) FILTER (state = 'open' AND is_pr) AS open_pull_requests, count(*) FILTER (state = 'closed') AS closed
 FROM latest GROUP BY owner, repository, day
 """
+
+ISSUE_HISTORY_SQL = _ELEMENTS + """
+, versions AS (
+    SELECT owner, repository, number, updated_at, title, state, pr_url IS NOT NULL AS is_pull_request FROM accepted
+    QUALIFY row_number() OVER (PARTITION BY owner, repository, number, updated_at ORDER BY page_id DESC, position DESC) = 1
+), compared AS (
+    SELECT *, coalesce((title, state, is_pull_request) = lag((title, state, is_pull_request)) OVER issue, false) AS same
+    FROM versions WINDOW issue AS (PARTITION BY owner, repository, number ORDER BY updated_at)
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE NOT same) OVER (PARTITION BY owner, repository, number ORDER BY updated_at) AS period
+    FROM compared
+)
+SELECT owner, repository, number, min(updated_at) AS valid_from,
+       lead(min(updated_at)) OVER (PARTITION BY owner, repository, number ORDER BY period) AS valid_to,
+       any_value(title) AS title, any_value(state) AS state, any_value(is_pull_request) AS is_pull_request, count(*) AS versions
+FROM numbered GROUP BY owner, repository, number, period
+"""
