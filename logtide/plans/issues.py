@@ -8,6 +8,7 @@ from logtide.operators import issues as I
 from logtide.operators import envelope, history
 from logtide.operators import models
 from logtide.operators.balances import account_balances
+from logtide.operators.related import related_issues as most_related
 from logtide.operators.transactions import decode_transactions
 from logtide.session import scratch_path, stored
 from logtide.sources.records import read_table
@@ -140,3 +141,8 @@ def export_enveloped_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def issue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every issue's history as periods of validity."""
     return history.issue_periods(history.issue_versions(_issues(spark, tables_dir)))
+
+
+def related_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every open issue, the three issues of its repository with the most similar titles."""
+    return most_related(I.current_issues(_issues(spark, tables_dir)))

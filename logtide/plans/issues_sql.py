@@ -271,3 +271,26 @@ SELECT owner, repository, number, min(updated_at) AS valid_from,
        any_value(title) AS title, any_value(state) AS state, any_value(is_pull_request) AS is_pull_request, count(*) AS versions
 FROM numbered GROUP BY owner, repository, number, period
 """
+
+RELATED_ISSUES_SQL = f"""
+WITH issue AS (
+    SELECT owner, repository, number, state, title FROM ({CURRENT_ISSUES_SQL}) WHERE NOT is_pull_request
+), word AS (
+    SELECT owner, repository, number, state, word, count(*) AS times
+    FROM (SELECT * EXCLUDE title, unnest(regexp_extract_all(lower(title), '[\\p{{L}}\\p{{Nd}}]+')) AS word FROM issue) GROUP BY ALL
+), weighed AS (
+    SELECT *, times * ln((SELECT count(*) FROM issue i WHERE i.owner = w.owner AND i.repository = w.repository)
+                         / count(*) OVER (PARTITION BY owner, repository, word)) AS weight
+    FROM word w
+), vector AS (
+    SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY owner, repository, number)) AS part FROM weighed WHERE weight > 0
+    QUALIFY part > 0
+), pair AS (
+    SELECT a.owner, a.repository, a.number, b.number AS related, round(sum(a.part * b.part), 6) AS similarity
+    FROM vector a JOIN vector b ON a.owner = b.owner AND a.repository = b.repository AND a.word = b.word AND a.number != b.number
+    WHERE a.state = 'open' GROUP BY ALL
+)
+SELECT owner, repository, number, CAST(row_number() OVER (PARTITION BY owner, repository, number ORDER BY similarity DESC, related) AS INTEGER) AS rank,
+       related, similarity
+FROM pair WHERE similarity > 0 QUALIFY rank <= 3
+"""

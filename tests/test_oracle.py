@@ -46,6 +46,7 @@ CASES = {
     "issue_reject_summary": (issues.issue_reject_summary, issues_sql.ISSUE_REJECT_SUMMARY_SQL),
     "current_issues": (issues.current_issues, issues_sql.CURRENT_ISSUES_SQL),
     "issue_history": (issues.issue_history, issues_sql.ISSUE_HISTORY_SQL),
+    "related_issues": (issues.related_issues, issues_sql.RELATED_ISSUES_SQL),
     "issue_state_counts": (issues.issue_state_counts, issues_sql.ISSUE_STATE_COUNTS_SQL),
     "weekly_issue_activity": (issues.weekly_issue_activity, issues_sql.WEEKLY_ISSUE_ACTIVITY_SQL),
     "issue_update_churn": (issues.issue_update_churn, issues_sql.ISSUE_UPDATE_CHURN_SQL),
