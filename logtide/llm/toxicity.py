@@ -174,14 +174,14 @@ def _words(sample: DataFrame) -> DataFrame:
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, landmarks: int = 64, clean_words: int = 6_000,
-        id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> WordModel | None:
+        suspects: int = 2_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> WordModel | None:
     """A model learned from at most about ``max_rows`` labelled documents; None if they show no insults.
 
     Words that stand in toxic documents far more often than chance allows, given how many words were looked at, are
-    suspects. Each toxic document names its strongest suspects, so that words which only come along in copied texts drop
-    out. Words named are learned as insults, also with a mark or a letter put in. Clean examples are a sample of
-    ``clean_words`` words, then as many that a first model takes for insults although they are in clean documents; the
-    closest of these become landmarks too."""
+    suspects; at most ``suspects`` are kept, the most surprising first. Each toxic document names its strongest suspects,
+    so that words which only come along in copied texts drop out. Words named are learned as insults, also with a mark or
+    a letter put in. Clean examples are a sample of ``clean_words`` words, then as many that a first model takes for
+    insults although they are in clean documents; landmarks are also chosen from the ``suspects`` closest of these."""
     sample = stored(labelled_sample(docs, labels, label_col, max_rows, id_col, text_col), "labelled")
     words = stored(_words(sample).groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")), "words")
     n, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
@@ -190,7 +190,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, landmarks: i
     base, seen, rate = toxic / n, words.count(), F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(rate / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - rate) / (1 - base))).otherwise(0)
     strange = words.filter(rate > max(0.5, base)).withColumn("surprise", surprise).filter(F.col("surprise") > math.log(100 * seen))
-    strange = strange.orderBy(F.desc("surprise"), "word").limit(2000)
+    strange = strange.orderBy(F.desc("surprise"), "word").limit(suspects)
     said = _words(sample.filter("label = 1")).join(F.broadcast(strange), "word").groupBy("id") \
         .agg(F.collect_list(F.struct("surprise", "word")).alias("suspects"))
     telling = said.select(F.explode(F.filter("suspects", lambda s: 2 * s["surprise"] >= F.array_max("suspects")["surprise"])).alias("s")).select("s.word")
@@ -210,7 +210,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, landmarks: i
         if not (new := set(hard).difference(clean)):
             break
         clean = sorted({*clean, *new})
-        alike = diverse([*alike, *hard[:2000]], 2 * landmarks)
+        alike = diverse([*alike, *hard[:suspects]], 2 * landmarks)
     known = np.array(_margins(sample, model).join(F.broadcast(sample.select("id", "label")), "id").select("margin", "label").collect(), float)
     model.boundary = boundary(known[:, 0], known[:, 1])
     return model
