@@ -107,14 +107,17 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4, posting_limit: int
         raise ValueError("max_bits must be from 0 to 7")
     same = 8 - max_bits
     spark = distinct.sparkSession
-    postings = distinct.select("fingerprint", F.explode(_masks(same)).alias("mask")) \
+    # The index has many rows per fingerprint, which Spark's size estimates leave out: without the hints it would broadcast
+    # parts of the index through the driver.
+    postings = distinct.repartition(spark.sparkContext.defaultParallelism * 4, "fingerprint") \
+        .select("fingerprint", F.explode(_masks(same)).alias("mask")) \
         .withColumn("bytes", F.col("fingerprint").bitwiseAND(F.col("mask")))
     lengths = postings.groupBy("mask", "bytes").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
-    shared = stored(postings.join(lengths, ["mask", "bytes"]), "postings")
+    shared = stored(postings.join(lengths.hint("merge"), ["mask", "bytes"]), "postings")
 
     short = shared.filter(F.col("length") <= posting_limit)
     a, b = F.col("x.fingerprint"), F.col("y.fingerprint")
-    pairs = short.alias("x").join(short.alias("y"), (F.col("x.mask") == F.col("y.mask"))
+    pairs = short.alias("x").join(short.alias("y").hint("merge"), (F.col("x.mask") == F.col("y.mask"))
                                   & (F.col("x.bytes") == F.col("y.bytes")) & (a < b)
                                   & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)
                                   & (_first_agreeing(a, b, same) == F.col("x.mask"))).select(a.alias("a"), b.alias("b"))
@@ -128,7 +131,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4, posting_limit: int
         .withColumn("middle", F.col("fingerprint").bitwiseXOR(F.col("flipped"))) \
         .withColumn("inner", F.when(F.bit_count("flipped") <= inner, F.col("fingerprint")))
     centres = middles.groupBy("middle").agg(F.min("inner").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1 and a is not null")
-    stars = middles.join(centres, "middle").filter("fingerprint != a").select("a", F.col("fingerprint").alias("b"))
+    stars = middles.join(centres.hint("merge"), "middle").filter("fingerprint != a").select("a", F.col("fingerprint").alias("b"))
     return pairs.unionByName(stars.distinct())
 
 
@@ -144,7 +147,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
+    rooted = distinct.join(groups.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left") \
         .withColumn("root", F.coalesce("component", "fingerprint"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(firsts, "root").select("fingerprint", "component_id")

@@ -1,7 +1,9 @@
 import random
 
 import xxhash
+from logtide.llm import simhash
 from logtide.llm.simhash import fingerprint, fingerprint_links, keep_one_per_group, near_duplicates
+from logtide.operators import components as graphs
 from logtide.operators.components import connected_components
 
 
@@ -56,6 +58,21 @@ def test_links_join_what_is_near_and_nothing_else(spark):
             assert all((of(a) == of(b)) == (want[a] == want[b]) for a in values for b in values)
 
 
+def test_index_and_links_never_pass_through_the_driver(spark, monkeypatch):
+    plans, plain = [], simhash.stored
+
+    def seen(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return plain(df, name)
+
+    for module in (simhash, graphs):
+        monkeypatch.setattr(module, "stored", seen)
+    values = plain(spark.createDataFrame([(1 << n,) for n in range(30)], "fingerprint long"), "values")
+    seen(connected_components(fingerprint_links(values)), "groups")
+    assert sum("Join" in p for p in plans) > 3
+    assert not [p for p in plans if "Broadcast" in p]
+
+
 def test_documents_get_the_smallest_reachable_id(spark):
     rnd = random.Random(5)
     # Made-up texts with exact copies, copies with one word changed, blanks and nulls.
