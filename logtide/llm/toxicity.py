@@ -29,6 +29,8 @@ POWER = 3
 LONGEST = 16
 #: Letters, and places for all other characters.
 ALPHABET = 64
+#: Pairs of a word's triple and a landmark that are held in memory at once.
+LINES = 500_000
 SPELLED = re.compile(r"(?<!\S)\S(?:[ ]\S){2,}(?!\S)")
 EDGES = ".,;:!?\"'()[]{}*_#$%&|<>…"
 #: Punctuation and invisible characters; not accents, which some scripts write as characters of their own.
@@ -77,10 +79,10 @@ class Landmarks:
 
     def __init__(self, words: Sequence[str]):
         self.words = list(words)
-        entries = [(code, i, w) for at, codes, weights in subsequences(self.words) for i, row in zip(at.tolist(), codes.tolist(), strict=True)
-                   for code, w in zip(row, weights.tolist(), strict=True)]
-        entries.sort()
-        codes, marks, weights = (np.array(c) for c in zip(*entries, strict=True)) if entries else (np.zeros(0, np.int64),) * 3
+        entries = [(codes.ravel(), np.repeat(at, codes.shape[1]), np.tile(weights, len(at))) for at, codes, weights in subsequences(self.words)]
+        codes, marks, weights = (np.concatenate(c) for c in zip(*entries, strict=True)) if entries else (np.zeros(0, np.int64),) * 3
+        order = np.lexsort((weights, marks, codes))
+        codes, marks, weights = codes[order], marks[order], weights[order]
         known, first, count = np.unique(codes, return_index=True, return_counts=True)
         self.index = np.zeros(ALPHABET ** 3, np.int32)
         self.index[known] = np.arange(1, len(known) + 1)
@@ -90,17 +92,24 @@ class Landmarks:
     def kernel(self, words: Sequence[str]) -> np.ndarray:
         """The kernel of each word with each landmark, raised to ``POWER`` so that only close words count."""
         out, width = np.zeros((len(words), len(self.words)), np.float32), len(self.words)
+        counts = np.r_[0, self.count]
         for at, codes, weights in subsequences(words):
             found = self.index[codes]
-            row, triple = np.nonzero(found)
-            known = found[row, triple] - 1
-            count = self.count[known]
-            # One line for each landmark that has the triple; most triples are in one or two landmarks.
-            line = np.repeat(np.arange(len(known)), count)
-            entry = np.arange(len(line)) + np.repeat(self.first[known] - np.cumsum(count) + count, count)
-            sums = np.bincount(row[line] * width + self.marks[entry], self.weights[entry] * weights[triple[line]], len(at) * width)
-            out[at] = sums.reshape(len(at), width)
-        return np.prod([out] * POWER, axis=0)
+            # Common triples are in many landmarks, so words are taken together only up to a number of lines.
+            part = np.cumsum(counts[found].sum(axis=1)) // LINES
+            for here in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
+                row, triple = np.nonzero(found[here])
+                known = found[here][row, triple] - 1
+                count = self.count[known]
+                # One line for each landmark that has the triple; most triples are in one or two landmarks.
+                line = np.repeat(np.arange(len(known)), count)
+                entry = np.arange(len(line)) + np.repeat(self.first[known] - np.cumsum(count) + count, count)
+                sums = np.bincount(row[line] * width + self.marks[entry], self.weights[entry] * weights[triple[line]], len(here) * width)
+                out[at[here]] = sums.reshape(len(here), width)
+        power = out.copy()
+        for _ in range(POWER - 1):
+            power *= out
+        return power
 
 
 def diverse(words: Sequence[str], count: int, alike: float = 0.5) -> list[str]:

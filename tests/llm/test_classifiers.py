@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -71,6 +72,18 @@ def test_kernel_equals_its_definition():
             assert kernel[i, j] == pytest.approx(plain(a, b), rel=1e-4, abs=1e-6)
 
 
+def test_memory_for_many_alike_landmarks_is_bounded():
+    rnd = random.Random(4)
+    # Made-up words of few letters, so that most of their triples are in many of the others.
+    words = ["".join(rnd.choice("aeinrst") for _ in range(12)) for _ in range(800)]
+    tracemalloc.start()
+    kernel = toxicity.Landmarks(words).kernel(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(kernel, kernel.T, atol=1e-5) and np.all(kernel.diagonal() > 0.999)
+    assert peak < 120e6
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text here")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
