@@ -4,7 +4,9 @@ import json
 import os
 import random
 import tempfile
+import time
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
@@ -87,6 +89,30 @@ def test_requests_hold_each_id_once_and_repeat_busy_documents():
     assert calls == [["a"], ["a", "b", "c"], ["b"], ["d"]]
 
 
+def test_others_go_on_while_busy_documents_wait():
+    calls, tried = [], set()
+
+    def send(lines):
+        """A made-up service that is busy at the first try of each version of some ids."""
+        asked = [json.loads(line)["index"] for line in lines[::2]]
+        known = [(a["_id"], a["version"]) for a in asked]
+        status = [429 if k[0].endswith("0") and k not in tried else 201 for k in known]
+        tried.update(known)
+        calls.append([k for k, s in zip(known, status) if s == 201])
+        assert 0 < len(asked) <= 10 and len({a["_id"] for a in asked}) == len(asked)
+        return {"items": [{"index": {"status": s}} for s in status]}
+
+    rows = [(f"{i:04}", "{}", v, "external_gte") for i in range(1000) for v in range(2 if i == 500 else 1)]
+    began = time.monotonic()
+    assert list(deliver(iter(rows), send, "tweets", 10, 5, 0.1)) == [None] * len(rows)
+    assert time.monotonic() - began < 3  # a hundred pauses of their own would take ten seconds
+    stored = [k for call in calls for k in call]
+    assert sorted(stored) == [(r[0], r[2]) for r in rows]
+    assert stored.index(("0500", 0)) < stored.index(("0500", 1))
+    with pytest.raises(RuntimeError, match="busy 3 times"):
+        list(deliver(iter(rows), lambda lines: {"items": [{"index": {"status": 503}}] * (len(lines) // 2)}, "tweets", 10, 3, 0.001))
+
+
 def test_every_document_is_stored_or_set_aside(spark, odd_dir):
     tweets = spark.read.parquet(f"{odd_dir}/tweet_records.parquet")
     source, target, checkpoint, busy = (tempfile.mkdtemp(prefix=p) for p in ("src-", "target-", "ckpt-", "busy-"))
