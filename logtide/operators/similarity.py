@@ -44,7 +44,7 @@ def connected_groups(incidence: DataFrame) -> DataFrame:
     many links as it has nodes. The group is named after its smallest node. A node
     that shares no bucket has no row."""
     first = incidence.groupBy("bucket").agg(F.min("node").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    links = incidence.join(first, "bucket").select("node", "_first")
+    links = incidence.join(first.hint("merge"), "bucket").select("node", "_first")
     return connected_components(links).withColumnRenamed("component", "group")
 
 
@@ -58,7 +58,7 @@ def tweet_near_duplicates(records: DataFrame, num_hashes: int = 24, rows_per_ban
         .withColumn("node", F.struct("partition", "offset"))
     groups = connected_groups(minhash_bands(docs, "text", num_hashes, rows_per_band))
     sized = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
-    out = docs.join(groups, "node").join(sized, "group").filter(F.col("group_size") >= 2)
+    out = docs.join(groups.hint("merge"), "node").join(sized.hint("merge"), "group").filter(F.col("group_size") >= 2)
     return out.select(F.concat_ws(":", F.col("group.partition").cast("string"),
                                   F.col("group.offset").cast("string")).alias("group_id"),
                       "group_size", "partition", "offset", "id", "text")
