@@ -2,6 +2,7 @@ import itertools
 import random
 import re
 
+from logtide.operators import components
 from logtide.operators.similarity import connected_groups, minhash_bands
 
 
@@ -46,3 +47,17 @@ def test_long_chains_are_one_group(spark):
     links = [(f"b{i}", n) for i in range(60) for n in (i, i + 1)] + [("x", 100), ("x", 101), ("y", 200)]
     groups = {r["node"]: r["group"] for r in connected_groups(spark.createDataFrame(links, "bucket string, node int")).collect()}
     assert groups == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
+
+
+def test_links_never_pass_through_the_driver(spark, monkeypatch):
+    plans, plain = [], components.stored
+
+    def seen(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return plain(df, name)
+
+    incidence = plain(spark.createDataFrame([(n // 3, n % 20) for n in range(60)], "bucket int, node int"), "incidence")
+    monkeypatch.setattr(components, "stored", seen)
+    connected_groups(incidence)
+    assert "SortMergeJoin" in plans[0]
+    assert not [p for p in plans if "Broadcast" in p]
