@@ -150,8 +150,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rooted = distinct.join(groups.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left") \
         .withColumn("root", F.coalesce("component", "fingerprint"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(firsts, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = rooted.join(firsts.hint("merge"), "root").select("fingerprint", "component_id")
+    # Without the hint, a compressed table of fingerprints looks small enough to be sent through the driver.
+    return prints.join(named.hint("merge"), "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -73,6 +73,13 @@ def test_index_and_links_never_pass_through_the_driver(spark, monkeypatch):
     assert not [p for p in plans if "Broadcast" in p]
 
 
+def test_documents_are_named_without_the_driver(spark):
+    docs = spark.createDataFrame([(n, f"text {n // 2}") for n in range(20)], "doc_id long, text string")
+    plan = near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_documents_get_the_smallest_reachable_id(spark):
     rnd = random.Random(5)
     # Made-up texts with exact copies, copies with one word changed, blanks and nulls.
